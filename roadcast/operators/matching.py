@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from roadcast.functions.keys import MIN_ROAD_KEY_LENGTH, key_substrings, road_key
 
-MATCH_ORDER = (F.length("road").desc(), F.col("incident_count").desc(), F.col("road").asc())
+def match_order():
+    """Most specific first: longest road text, most incidents, then smallest road."""
+    return (F.length("road").desc(), F.col("incident_count").desc(), F.col("road").asc())
 
 
 def road_keys(raw: DataFrame, road_col: str = "road_inc") -> DataFrame:
@@ -52,7 +54,7 @@ def rank_matches(pairs: DataFrame, corridor_col: str = "corridor") -> DataFrame:
     The window partitions by corridor; its rows are that corridor's matching
     roads, at most the number of substrings of its key.
     """
-    w = Window.partitionBy(corridor_col).orderBy(*MATCH_ORDER)
+    w = Window.partitionBy(corridor_col).orderBy(*match_order())
     return pairs.withColumn("match_rank", F.row_number().over(w))
 
 
