@@ -22,7 +22,7 @@ from collections.abc import Callable
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IndexToString, NGram, RegexTokenizer, SQLTransformer, StringIndexer
+from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, SQLTransformer, StringIndexer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +30,7 @@ from roadcast.functions.extract import EXTRACTED_FIELDS, EXTRACTED_TYPE
 from roadcast.functions.numbers import plain_number_text
 from roadcast.functions.rules import CATEGORIES, DEFAULT_CATEGORY, keyword_category, known_category
 from roadcast.operators.reports import top_risk_corridors
+from roadcast.session import ship_package
 
 TextModel = Callable[[pd.Series], pd.Series]
 
@@ -75,8 +76,8 @@ def train_category_model(
     pairs: DataFrame,
     text_col: str = "description",
     label_col: str = "category",
-    num_features: int = 1 << 18,
-    max_iter: int = 100,
+    num_features: int = 1 << 16,
+    max_iter: int = 25,
     reg_param: float = 1e-4,
 ) -> PipelineModel:
     """Fit the incident classifier on (text, label) pairs."""
@@ -84,7 +85,7 @@ def train_category_model(
     data = pairs.where(F.col(text_col).isNotNull()).withColumn("_rule_cat", rule).withColumn(
         label_col, known_category(label_col)
     )
-    indexer = StringIndexer(inputCol=label_col, outputCol="_label", stringOrderType="alphabetAsc", handleInvalid="keep")
+    indexer = StringIndexer(inputCol=label_col, outputCol="_label", stringOrderType="alphabetAsc", handleInvalid="skip")
     lr = LogisticRegression(
         featuresCol="features",
         labelCol="_label",
@@ -103,14 +104,13 @@ def classify_with_model(df: DataFrame, model: PipelineModel, text_col: str = "de
     Runs per row inside the JVM, so equal texts always get equal labels;
     anything outside the six categories becomes ``Other``.
     """
-    indexer = model.stages[0]
-    to_label = IndexToString(inputCol="_pred", outputCol="_pred_label", labels=indexer.labels)
+    labels = F.array(*[F.lit(x) for x in model.stages[0].labels])
     rule = keyword_category(text_col)
-    scored = PipelineModel(stages=model.stages[1:]).transform(df.withColumn("_rule_cat", rule))
-    out = to_label.transform(scored)
+    out = PipelineModel(stages=model.stages[1:]).transform(df.withColumn("_rule_cat", rule))
+    predicted = F.try_element_at(labels, F.col("_pred").cast("int") + 1)
     extra = {"_rule_cat", "_rule_token", "_words", "_pairs", "_tokens", "features", "rawPrediction", "probability", "_pred"}
-    keep = [c for c in out.columns if c not in extra and c != "_pred_label"]
-    return out.select(*keep, known_category("_pred_label").alias("incident_category"))
+    keep = [c for c in out.columns if c not in extra]
+    return out.select(*keep, known_category(predicted).alias("incident_category"))
 
 
 # --------------------------------------------------------------------------
@@ -120,6 +120,7 @@ def classify_with_model(df: DataFrame, model: PipelineModel, text_col: str = "de
 
 def _apply_batches(texts: DataFrame, text_col: str, model: TextModel, out_type: str) -> DataFrame:
     """Run ``model`` over Arrow batches of distinct texts; record failures per batch row."""
+    ship_package()
     schema = f"{text_col} string, _answer {out_type}, _error string"
 
     def run(batches):

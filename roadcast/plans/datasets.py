@@ -255,3 +255,49 @@ def layer_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
             "readings": inputs.reading_lines(spark, tables_dir),
         }
     )
+
+
+# --------------------------------------------------------------- text models
+
+
+def _store_once(df: DataFrame) -> DataFrame:
+    """Materialise a result so later reads do not recompute it (or call its model again).
+
+    Uses a reliable checkpoint in the session's checkpoint folder when one
+    is set; otherwise keeps the result in executor storage.
+    """
+    from roadcast.session import checkpoint_dir
+
+    if checkpoint_dir(df.sparkSession) is not None:
+        return df.checkpoint(eager=True)
+    kept = df.persist()
+    kept.count()
+    return kept
+
+
+def text_classify(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Categories of enriched incidents from a classifier trained on analyst labels.
+
+    Training pairs are each reviewed id's latest label with the descriptions
+    of its raw rows; predictions are stored once so repeated reads do not
+    score again.
+    """
+    from roadcast.operators.text_models import classify_with_model, train_category_model, training_pairs
+
+    raw = inputs.raw_incidents(spark, tables_dir)
+    model = train_category_model(training_pairs(raw, inputs.labels(spark, tables_dir)))
+    enriched = inputs.enriched_incidents(spark, tables_dir).select("incident_id", "description")
+    return _store_once(classify_with_model(enriched, model).select("incident_id", "description", "incident_category"))
+
+
+def text_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Road, direction, severity and emergency involvement extracted from each enriched description."""
+    e = inputs.enriched_incidents(spark, tables_dir)
+    return e.select("incident_id", "description", "extracted_fields.*")
+
+
+def risk_alerts(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
+    """Alerts for the ``k`` riskiest corridors from the offline template generator."""
+    from roadcast.operators.text_models import risk_alerts as _risk_alerts
+
+    return _risk_alerts(corridor_risk(spark, tables_dir), None, k)

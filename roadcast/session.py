@@ -28,3 +28,16 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if jdir.isDefined():
         return jdir.get()
     return spark.conf.get("spark.checkpoint.dir", None)
+
+
+def ship_package() -> None:
+    """Send this package's code with Python tasks instead of importing it there.
+
+    Functions run by ``mapInPandas`` refer to helpers in this package; pickling
+    the package by value means executors need only PySpark, pandas and
+    pyarrow, not an installed copy of this library.
+    """
+    import roadcast
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(roadcast)
