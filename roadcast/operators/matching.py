@@ -65,15 +65,23 @@ def best_road_match(
     keep_unmatched: bool = False,
     min_len: int = MIN_ROAD_KEY_LENGTH,
 ) -> DataFrame:
-    """Each corridor's most specific prior road, with the prior's columns.
-
-    With ``keep_unmatched`` every corridor row appears once and corridors
-    without a match carry NULL prior columns; otherwise they are dropped.
+    """Each corridor row with its most specific prior road and the prior's columns.
+
+    One pass: every corridor row's key substrings (an empty one for a key
+    that is too short) are left-joined to the prior road keys and ranked per
+    corridor, matched roads first.  The corridor rows' own columns are carried
+    through, so the newest readings can be matched directly.  With
+    ``keep_unmatched`` corridors without a match keep NULL prior columns;
+    otherwise they are dropped.
     """
-    best = rank_matches(containment_join(corridors, priors, corridor_col, "road", min_len), corridor_col)
-    best = best.where(F.col("match_rank") == 1).drop("match_rank", "corridor_key", "road_key")
+    prior_cols = [c for c in priors.columns if c not in corridors.columns]
+    subs = corridors.select(
+        "*", F.explode_outer(key_substrings(road_key(corridor_col), min_len)).alias("_sub")
+    )
+    keyed = priors.select(*prior_cols, road_key("road").alias("_road_key")).where(F.length("_road_key") >= min_len)
+    pairs = subs.join(keyed, subs["_sub"] == keyed["_road_key"], "left")
+    w = Window.partitionBy(corridor_col).orderBy(F.col("road").isNull().asc(), *match_order())
+    best = pairs.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
     if not keep_unmatched:
-        return best
-    prior_cols = [c for c in best.columns if c not in corridors.columns]
-    matched = best.select(corridor_col, *prior_cols)
-    return corridors.join(matched, corridor_col, "left")
+        best = best.where(F.col("road").isNotNull())
+    return best.drop("_sub", "_road_key", "_rank")

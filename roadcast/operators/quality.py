@@ -14,33 +14,36 @@ VALUE_COLUMNS = ("lat", "lon", "temp_c", "precip_mm", "wind_kmh", "weather_code"
 REJECT_REASONS = ("malformed", "missing_ts", "unknown_corridor", "bad_code")
 
 
-def reject_reason(line_col: str = "line", known_col: str = "_known") -> F.Column:
+def reject_reason(typed: str = "_typed", obj: str = "_obj", known: str = "_known") -> F.Column:
     """First failing check of a landed line, NULL when it passes all.
 
-    ``known_col`` must be true when the parsed corridor names a monitored
-    corridor exactly (case, spaces and accents count).
+    ``typed`` is the line parsed with the fixed reading schema, ``obj`` the
+    line as a JSON object of raw member texts (NULL when it is not one), and
+    ``known`` is true when the parsed corridor names a monitored corridor
+    exactly (case, spaces and accents count).
     """
-    obj = json_object(line_col)
-    typed = parse_reading(line_col)
-    code_text_present = F.map_contains_key(obj, "weather_code") & obj.getItem("weather_code").isNotNull()
+    o = F.col(obj)
+    t = F.col(typed)
+    code_present = F.map_contains_key(o, "weather_code") & o.getItem("weather_code").isNotNull()
     return (
-        F.when(obj.isNull(), F.lit("malformed"))
-        .when(typed.getField("ts").isNull(), F.lit("missing_ts"))
-        .when(~F.coalesce(F.col(known_col), F.lit(False)), F.lit("unknown_corridor"))
-        .when(code_text_present & typed.getField("weather_code").isNull(), F.lit("bad_code"))
+        F.when(o.isNull(), F.lit("malformed"))
+        .when(t.getField("ts").isNull(), F.lit("missing_ts"))
+        .when(~F.coalesce(F.col(known), F.lit(False)), F.lit("unknown_corridor"))
+        .when(code_present & t.getField("weather_code").isNull(), F.lit("bad_code"))
     )
 
 
 def with_reject_reason(lines: DataFrame, corridors: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``reason`` (NULL for valid lines) to landed lines.
 
-    The known-corridor test is an equi-join against the monitored corridor
-    names, a small dimension the optimizer can broadcast.
+    Each line is parsed once by each parser; the known-corridor test is an
+    equi-join against the monitored corridor names, a small dimension the
+    optimizer can broadcast.
     """
     names = corridors.select(F.col("corridor").alias("_name")).distinct().withColumn("_known", F.lit(True))
-    parsed = lines.withColumn("_corridor", parse_reading(line_col).getField("corridor"))
-    joined = parsed.join(names, parsed["_corridor"] == names["_name"], "left")
-    return joined.withColumn("reason", reject_reason(line_col, "_known")).drop("_corridor", "_name", "_known")
+    parsed = lines.select("*", parse_reading(line_col).alias("_typed"), json_object(line_col).alias("_obj"))
+    joined = parsed.join(names, F.col("_typed.corridor") == names["_name"], "left")
+    return joined.withColumn("reason", reject_reason()).drop("_typed", "_obj", "_name", "_known")
 
 
 def line_rejects(lines: DataFrame, corridors: DataFrame) -> DataFrame:

@@ -54,9 +54,8 @@ def corridor_risk(readings: DataFrame, priors: DataFrame, keep_unmatched: bool =
     they are scored on weather alone.
     """
     latest = latest_per_corridor(readings)
-    matches = corridor_matches(latest, priors, keep_unmatched)
-    how = "left" if keep_unmatched else "inner"
-    return score_readings(latest, matches, how).select(*RISK_COLUMNS)
+    matched = best_road_match(latest, priors.select("road", "incident_count", "avg_duration_min"), keep_unmatched=keep_unmatched)
+    return matched.withColumn("risk_score", score_column()).select(*RISK_COLUMNS)
 
 
 def reading_risk_scores(readings: DataFrame, priors: DataFrame) -> DataFrame:
@@ -74,7 +73,7 @@ def hourly_risk_history(readings: DataFrame, priors: DataFrame) -> DataFrame:
     timed = readings.where(F.col("corridor").isNotNull()).withColumn("_t", parse_iso_utc("ts")).where(F.col("_t").isNotNull())
     timed = timed.withColumn("hour_start", F.date_trunc("hour", "_t"))
     per_hour = latest_per_key(timed, ["corridor", "hour_start"], READING_ORDER)
-    matches = corridor_matches(per_hour, priors)
+    matches = corridor_matches(timed, priors)
     return score_readings(per_hour, matches).select("corridor", "hour_start", "road", "ts", "risk_score")
 
 
