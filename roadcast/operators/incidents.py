@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadcast.functions.extract import extract_fields
@@ -188,8 +188,10 @@ def duration_quantiles(enriched: DataFrame, accuracy: int = 10000) -> DataFrame:
 def category_share(enriched: DataFrame) -> DataFrame:
     """Rows per category and their share of all enriched rows."""
     g = enriched.groupBy("incident_category").agg(F.count(F.lit(1)).alias("n"))
-    total = enriched.agg(F.count(F.lit(1)).alias("_total"))
-    return g.crossJoin(total).select("incident_category", "n", (F.col("n") / F.col("_total")).alias("share"))
+    # The grouped result has one row per category (at most six), so the
+    # total is a window over that small result, not a second pass.
+    total = F.sum("n").over(Window.partitionBy())
+    return g.select("incident_category", "n", (F.col("n") / total).alias("share"))
 
 
 def hour_histogram(enriched: DataFrame) -> DataFrame:

@@ -104,9 +104,11 @@ def precip_timeseries(readings: DataFrame, bucket: str = "1 hour") -> DataFrame:
 def stale_corridors(corridors: DataFrame, readings: DataFrame, max_age: str = "1 hour") -> DataFrame:
     """Monitored corridors whose newest reading is older than ``max_age`` before the newest reading of all."""
     timed = readings.withColumn("_t", parse_iso_utc("ts")).where(F.col("_t").isNotNull())
-    now = timed.agg(F.max("_t").alias("_now"))
-    newest = timed.where(F.col("corridor").isNotNull()).groupBy("corridor").agg(F.max("_t").alias("latest_ts"))
-    joined = corridors.select("corridor").join(newest, "corridor", "left").crossJoin(now)
+    # One row per corridor text (NULL included); "now" is the greatest of
+    # them, a window over that small per-corridor result.
+    newest = timed.groupBy("corridor").agg(F.max("_t").alias("latest_ts"))
+    newest = newest.withColumn("_now", F.max("latest_ts").over(Window.partitionBy())).where(F.col("corridor").isNotNull())
+    joined = corridors.select("corridor").join(newest, "corridor", "left")
     cutoff = F.col("_now") - F.expr(f"INTERVAL {max_age}")
     return joined.where(F.col("latest_ts").isNull() | (F.col("latest_ts") < cutoff)).select(
         "corridor", "latest_ts", minutes_between("_now", "latest_ts").alias("age_minutes")
