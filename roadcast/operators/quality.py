@@ -46,6 +46,12 @@ def with_reject_reason(lines: DataFrame, corridors: DataFrame, line_col: str = "
     return joined.withColumn("reason", reject_reason()).drop("_typed", "_obj", "_name", "_known")
 
 
+def quarantine_lines(lines: DataFrame, corridors: DataFrame, store, table: str = "reading_quarantine") -> DataFrame:
+    """Store every failing landed line with its text, file, line number and reason; return the stored table."""
+    judged = with_reject_reason(lines, corridors).where(F.col("reason").isNotNull())
+    return store.overwrite(judged.select("landed_file", "line_no", "line", "reason"), table)
+
+
 def line_rejects(lines: DataFrame, corridors: DataFrame) -> DataFrame:
     """One row per landed line that fails a check, with the first failing reason."""
     return with_reject_reason(lines, corridors).where(F.col("reason").isNotNull()).select("landed_file", "line_no", "reason")

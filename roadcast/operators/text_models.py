@@ -118,25 +118,44 @@ def classify_with_model(df: DataFrame, model: PipelineModel, text_col: str = "de
 # --------------------------------------------------------------------------
 
 
-def _apply_batches(texts: DataFrame, text_col: str, model: TextModel, out_type: str) -> DataFrame:
-    """Run ``model`` over Arrow batches of distinct texts; record failures per batch row."""
+def _apply_batches(texts: DataFrame, text_col: str, model: TextModel, out_type: str, per_row: bool = False) -> DataFrame:
+    """Run ``model`` over Arrow batches of texts and record failures per row.
+
+    By default each batch is one model call; if that call fails, the batch's
+    texts are retried one at a time, so one bad text cannot sink its
+    neighbours.  With ``per_row`` every text is its own call, so each row is
+    sent at most once and a failure touches only that row.
+    """
     ship_package()
     schema = f"{text_col} string, _answer {out_type}, _error string"
 
+    def call(values: pd.Series):
+        got = pd.Series(list(model(values.reset_index(drop=True))), dtype=object)
+        if len(got) != len(values):
+            raise ValueError(f"model returned {len(got)} answers for {len(values)} texts")
+        return got.to_numpy()
+
+    def one_by_one(values: pd.Series, answers: list, errors: list, positions) -> None:
+        for pos in positions:
+            try:
+                answers[pos] = call(values.iloc[[pos]])[0]
+            except Exception as exc:  # only this text's row records the failure
+                errors[pos] = f"{type(exc).__name__}: {exc}"
+
     def run(batches):
         for pdf in batches:
             values = pdf[text_col]
-            present = values.notna()
-            answers = pd.Series([None] * len(pdf), dtype=object)
-            errors = pd.Series([None] * len(pdf), dtype=object)
-            if present.any():
+            answers: list = [None] * len(pdf)
+            errors: list = [None] * len(pdf)
+            present = [i for i, v in enumerate(values) if v is not None]
+            if present and per_row:
+                one_by_one(values, answers, errors, present)
+            elif present:
                 try:
-                    got = pd.Series(model(values[present].reset_index(drop=True)), dtype=object)
-                    if len(got) != int(present.sum()):
-                        raise ValueError(f"model returned {len(got)} answers for {int(present.sum())} texts")
-                    answers[present.to_numpy()] = got.to_numpy()
-                except Exception as exc:  # one failed call affects only its own rows
-                    errors[present.to_numpy()] = f"{type(exc).__name__}: {exc}"
+                    for pos, ans in zip(present, call(values.iloc[present])):
+                        answers[pos] = ans
+                except Exception:
+                    one_by_one(values, answers, errors, present)
             yield pd.DataFrame({text_col: values, "_answer": answers, "_error": errors})
 
     return texts.mapInPandas(run, schema)
@@ -269,7 +288,7 @@ def risk_alerts(risk: DataFrame, generator: TextModel | None = None, k: int = 8,
     if generator is None:
         out = template_alert(prompts)
     else:
-        answered = _apply_batches(prompts.select("prompt").distinct(), "prompt", generator, "string").select(
+        answered = _apply_batches(prompts.select("prompt").distinct(), "prompt", generator, "string", per_row=True).select(
             "prompt", F.when(F.col("_error").isNull(), F.col("_answer").cast("string")).alias("ai_alert")
         )
         out = prompts.join(answered, "prompt", "left")

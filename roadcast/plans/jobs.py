@@ -18,7 +18,7 @@ from roadcast.functions.scoring import (
     WEATHER_CODE_BANDS,
     WIND_LIMIT_KMH,
 )
-from roadcast.operators.incidents import enrich_incidents, road_priors, type_incidents
+from roadcast.operators.incidents import enrich_incidents, enrich_with_rules, road_priors, type_incidents
 from roadcast.operators.text_models import TextModel, risk_alerts
 from roadcast.session import configure_session
 from roadcast.sources.tables import TableStore, load_incident_csv
@@ -43,18 +43,32 @@ class HistoryBuild:
     row_counts: dict[str, int] = field(default_factory=dict)
 
 
-def build_incident_history(spark: SparkSession, csv_path: str, store: TableStore, enrich=None) -> HistoryBuild:
+def build_incident_history(
+    spark: SparkSession,
+    csv_path: str,
+    store: TableStore,
+    enrich=None,
+    rules_fallback: bool = False,
+) -> HistoryBuild:
     """Incident CSV to raw, typed, enriched and road-priors tables.
 
     Each table is replaced on every run, so a rerun over the same file gives
     the same tables.  The typed table is stored apart from the raw one (a
     table is never overwritten while it is read); each layer is built from
     the stored layer before it and its row count is reported.
+
+    ``enrich`` swaps the enrichment backend (see ``enrich_incidents``).
+    ``rules_fallback`` stores the fallback shape instead: every typed row and
+    column plus the keyword category, replacing the enriched table's columns.
     """
     configure_session(spark)
     raw, n_raw = load_incident_csv(spark, csv_path, store, RAW_TABLE)
     typed = store.overwrite(type_incidents(raw), TYPED_TABLE)
-    enriched = store.overwrite(enrich_incidents(typed) if enrich is None else enrich_incidents(typed, enrich), ENRICHED_TABLE)
+    if rules_fallback:
+        layer = enrich_with_rules(typed)
+    else:
+        layer = enrich_incidents(typed) if enrich is None else enrich_incidents(typed, enrich)
+    enriched = store.overwrite(layer, ENRICHED_TABLE)
     priors = store.overwrite(road_priors(enriched), PRIORS_TABLE)
     counts = {"raw": n_raw, "typed": typed.count(), "enriched": enriched.count(), "priors": priors.count()}
     return HistoryBuild(raw, typed, enriched, priors, counts)
