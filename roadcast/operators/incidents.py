@@ -278,3 +278,20 @@ def rule_label_agreement(raw: DataFrame, labels: DataFrame) -> DataFrame:
         F.count(F.when(F.col("_rule") == F.col("category"), F.lit(1))).alias("n_agree"),
     )
     return g.select("category", "n", "n_agree", (F.col("n_agree") / F.col("n")).alias("agreement"))
+
+
+def latest_versions(typed: DataFrame) -> DataFrame:
+    """One row per incident_id: its latest version, with how many raw rows carried the id.
+
+    Exports repeat rows and re-send an id later with a later end time and a
+    revised description.  The version kept has the greatest end_time, then
+    start_time, then the remaining columns (NULL lowest), so the choice does
+    not depend on row order.  A ``max(struct(...))`` aggregation combines
+    map-side, so a heavily repeated id costs no more than others.
+    """
+    order = ["end_time", "start_time", "description", "duration_min", "hour", "dow",
+             "n_tmc", "direction", "road_inc", "road_tmc", "weather"]
+    g = typed.groupBy("incident_id").agg(
+        F.max(F.struct(*[F.col(c) for c in order])).alias("_v"), F.count(F.lit(1)).alias("n_rows")
+    )
+    return g.select("incident_id", *[F.col(f"_v.{c}").alias(c) for c in TYPED_COLUMNS if c != "incident_id"], "n_rows")

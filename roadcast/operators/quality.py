@@ -152,3 +152,44 @@ def road_name_variants(raw: DataFrame) -> DataFrame:
         .where(F.col("_names") >= 2)
         .select("road_key", "variants", "n_rows")
     )
+
+
+# Landed files are named weather_<epoch seconds of the write>.json.
+LANDED_FILE_EPOCH = r"([0-9]+)\.json$"
+
+
+def landing_lag(readings: DataFrame) -> DataFrame:
+    """Per landed file: when it was written, its line count and how far its newest reading lags the write.
+
+    The write time comes from the file name; readings whose ts does not read
+    as an ISO time are counted but not used for the lag.
+    """
+    written = F.timestamp_seconds(F.regexp_extract("landed_file", LANDED_FILE_EPOCH, 1).cast("long"))
+    timed = readings.withColumn("_t", parse_iso_utc("ts"))
+    g = timed.groupBy("landed_file").agg(F.count(F.lit(1)).alias("n_lines"), F.max("_t").alias("newest_ts"))
+    g = g.withColumn("written_at", written)
+    lag = (F.unix_micros("written_at") - F.unix_micros("newest_ts")).cast("double") / F.lit(1_000_000.0)
+    return g.select("landed_file", "written_at", "n_lines", "newest_ts", lag.alias("lag_seconds"))
+
+
+def reading_gaps(corridors: DataFrame, readings: DataFrame, min_gap_minutes: int = 60) -> DataFrame:
+    """Stretches longer than ``min_gap_minutes`` with no reading, per monitored corridor.
+
+    Readings are first reduced to the first and last time per corridor and
+    bucket of ``min_gap_minutes``: a gap longer than a bucket always runs from
+    one non-empty bucket's last reading to the next non-empty bucket's first.
+    The window that pairs consecutive buckets therefore sees at most one row
+    per corridor and bucket, however many readings a corridor has.
+    """
+    bucket_s = min_gap_minutes * 60
+    names = corridors.select("corridor")
+    timed = readings.withColumn("_t", parse_iso_utc("ts")).where(F.col("_t").isNotNull()).join(names, "corridor")
+    buckets = timed.groupBy("corridor", F.floor(F.unix_seconds("_t") / bucket_s).alias("_b")).agg(
+        F.min("_t").alias("_first"), F.max("_t").alias("_last")
+    )
+    w = Window.partitionBy("corridor").orderBy("_b")
+    paired = buckets.withColumn("gap_end", F.lead("_first").over(w)).where(F.col("gap_end").isNotNull())
+    gap = minutes_between("gap_end", "_last")
+    return paired.where(gap > min_gap_minutes).select(
+        "corridor", F.col("_last").alias("gap_start"), "gap_end", gap.alias("gap_minutes")
+    )

@@ -301,3 +301,18 @@ def risk_alerts(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
     from roadcast.operators.text_models import risk_alerts as _risk_alerts
 
     return _risk_alerts(corridor_risk(spark, tables_dir), None, k)
+
+
+# ------------------------------------------------------------ feed and history health
+
+
+def incidents_latest_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inc.latest_versions(inputs.typed_incidents(spark, tables_dir))
+
+
+def landing_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.landing_lag(inputs.readings(spark, tables_dir))
+
+
+def reading_gaps(spark: SparkSession, tables_dir: str, min_gap_minutes: int = 60) -> DataFrame:
+    return quality.reading_gaps(inputs.corridors(spark, tables_dir), inputs.readings(spark, tables_dir), min_gap_minutes)

@@ -492,3 +492,25 @@ def by_dataset() -> dict[str, str]:
         for name, sql in globals().items()
         if name.endswith("_SQL") and isinstance(sql, str) and not name.startswith("_")
     }
+
+INCIDENTS_LATEST_VERSION_SQL = _with(_TYPED) + """
+SELECT incident_id, n_tmc, direction, road_inc, road_tmc, start_time, end_time, description, weather,
+  duration_min, hour, dow, n_rows FROM (
+  SELECT *, count(*) OVER (PARTITION BY incident_id) AS n_rows,
+    row_number() OVER (PARTITION BY incident_id ORDER BY end_time DESC NULLS LAST, start_time DESC NULLS LAST,
+      description DESC NULLS LAST, duration_min DESC NULLS LAST, hour DESC NULLS LAST, dow DESC NULLS LAST,
+      n_tmc DESC NULLS LAST, direction DESC NULLS LAST, road_inc DESC NULLS LAST, road_tmc DESC NULLS LAST,
+      weather DESC NULLS LAST) AS rn
+  FROM typed) WHERE rn = 1"""
+
+LANDING_LAG_SQL = _with(_READINGS, _TIMED) + """
+SELECT landed_file, to_timestamp(CAST(regexp_extract(landed_file, '([0-9]+)\\.json$', 1) AS BIGINT)) AT TIME ZONE 'UTC' AS written_at,
+  count(*) AS n_lines, max(t) AS newest_ts,
+  (epoch_us(to_timestamp(CAST(regexp_extract(landed_file, '([0-9]+)\\.json$', 1) AS BIGINT)) AT TIME ZONE 'UTC') - epoch_us(max(t))) / 1000000.0 AS lag_seconds
+FROM timed GROUP BY landed_file"""
+
+READING_GAPS_SQL = _with(_READINGS, _TIMED) + """,
+mine AS (SELECT t.corridor, t.t FROM timed t JOIN corridors c USING (corridor) WHERE t.t IS NOT NULL),
+ordered AS (SELECT corridor, t AS gap_start, lead(t) OVER (PARTITION BY corridor ORDER BY t) AS gap_end FROM mine)
+SELECT corridor, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 60000000.0 AS gap_minutes
+FROM ordered WHERE gap_end IS NOT NULL AND (epoch_us(gap_end) - epoch_us(gap_start)) / 60000000.0 > 60"""
