@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, SQLTransformer, StringIndexer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadcast.functions.extract import EXTRACTED_FIELDS, EXTRACTED_TYPE
@@ -41,9 +41,16 @@ TextModel = Callable[[pd.Series], pd.Series]
 
 
 def latest_reviews(labels: DataFrame) -> DataFrame:
-    """Each labelled incident's latest review: greatest reviewed_at, then smallest category."""
-    w = Window.partitionBy("incident_id").orderBy(F.col("reviewed_at").desc(), F.col("category").asc())
-    return labels.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select("incident_id", "category")
+    """Each labelled incident's latest review: greatest reviewed_at, then smallest category.
+
+    Two partial aggregations instead of a window: the latest time per id,
+    then the smallest category among that id's reviews at that time.  An id
+    with very many reviews is combined map-side, and the join between the
+    two can be split by adaptive skew handling.
+    """
+    newest = labels.groupBy("incident_id").agg(F.max("reviewed_at").alias("_at"))
+    at_newest = labels.join(newest, "incident_id").where(F.col("reviewed_at") == F.col("_at"))
+    return at_newest.groupBy("incident_id").agg(F.min("category").alias("category"))
 
 
 def training_pairs(raw: DataFrame, labels: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from roadcast.functions.times import parse_iso_utc
 from roadcast.operators.quality import with_reject_reason
 from roadcast.session import configure_session
 from roadcast.sources.readings import READING_COLUMNS, READING_SCHEMA, parse_reading
@@ -58,17 +59,20 @@ def append_stream_to_table(
     table: str,
     checkpoint: str,
     trigger: str | dict = "availableNow",
+    partition_by: tuple[str, ...] = (),
 ) -> StreamingQuery:
     """Append a stream to a named table under a checkpoint; returns the running query."""
     store.ensure_schema(stream.sparkSession)
-    return (
+    writer = (
         stream.writeStream.format(store.format)
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
         .option("path", store.path(table))
         .trigger(**trigger_options(trigger))
-        .toTable(store.name(table))
     )
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    return writer.toTable(store.name(table))
 
 
 def ingest_readings(
@@ -78,13 +82,25 @@ def ingest_readings(
     checkpoint: str,
     table: str = "weather_live",
     trigger: str | dict = "availableNow",
+    partition_by_date: bool = False,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Stream landed files into the readings table; returns a stoppable handle.
 
     With the default trigger the query drains every file present and stops;
     call ``awaitTermination()`` (or ``drain``) before reading the table.
+
+    ``partition_by_date`` adds ``reading_date`` (the UTC date of ts, NULL
+    when ts does not read as a time) and stores the table partitioned by it,
+    so reads bounded in time skip other days' files.
+    ``max_files_per_trigger`` splits a large backlog into bounded micro-batches.
     """
-    return append_stream_to_table(reading_stream(spark, landing_dir), store, table, checkpoint, trigger)
+    stream = reading_stream(spark, landing_dir, max_files_per_trigger)
+    parts: tuple[str, ...] = ()
+    if partition_by_date:
+        stream = stream.withColumn("reading_date", F.to_date(parse_iso_utc("ts")))
+        parts = ("reading_date",)
+    return append_stream_to_table(stream, store, table, checkpoint, trigger, parts)
 
 
 def drain(query: StreamingQuery) -> StreamingQuery:

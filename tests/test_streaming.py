@@ -113,3 +113,15 @@ def test_quarantine_splits_valid_and_rejected_lines(spark, scratch):
     assert reasons == ["bad_code", "malformed", "missing_ts", "unknown_corridor"]
     drain(ingest_with_quarantine(spark, landing, corridors, f"{scratch}/ok", f"{scratch}/bad", f"{scratch}/chk"))
     assert read_batches(spark, f"{scratch}/ok").count() == 2
+
+
+def test_date_partitioned_ingest_prunes_days(spark, scratch):
+    landing, store = f"{scratch}/landing", TableStore(f"t_{uuid.uuid4().hex[:8]}", f"{scratch}/tables")
+    land(landing, [reading("2024-10-01T10:00:00"), reading("2024-10-02T10:00:00"), reading("not a time")])
+    drain(ingest_readings(spark, landing, store, f"{scratch}/chk", partition_by_date=True, max_files_per_trigger=1))
+    t = store.read(spark, "weather_live")
+    assert t.count() == 3
+    day = t.where(F.col("reading_date") == "2024-10-02")
+    assert day.count() == 1
+    plan = day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(reading_date" in plan
