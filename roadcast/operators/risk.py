@@ -9,7 +9,6 @@ from roadcast.functions.scoring import risk_score, threshold_points, weather_cod
 from roadcast.functions.times import parse_iso_utc
 from roadcast.operators.latest import READING_ORDER, latest_per_corridor, latest_per_key
 from roadcast.operators.matching import best_road_match
-from roadcast.sources.readings import READING_COLUMNS
 
 RISK_COLUMNS = (
     "corridor",
@@ -112,16 +111,3 @@ def threshold_scores(readings: DataFrame) -> DataFrame:
         threshold_points("wind_kmh", "precip_mm", "temp_c").alias("points"),
     )
 
-
-__all__ = [
-    "RISK_COLUMNS",
-    "READING_COLUMNS",
-    "corridor_matches",
-    "corridor_risk",
-    "hourly_risk_history",
-    "reading_risk_scores",
-    "risk_per_refresh",
-    "score_readings",
-    "threshold_scores",
-    "weather_severity",
-]

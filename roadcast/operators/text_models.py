@@ -26,7 +26,7 @@ from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, SQLTransformer,
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadcast.functions.extract import EXTRACTED_FIELDS, EXTRACTED_TYPE
+from roadcast.functions.extract import EXTRACTED_FIELDS, EXTRACTED_TYPE, extract_fields
 from roadcast.functions.numbers import plain_number_text
 from roadcast.functions.rules import CATEGORIES, DEFAULT_CATEGORY, keyword_category, known_category
 from roadcast.operators.reports import top_risk_corridors
@@ -213,8 +213,6 @@ def model_extract(df: DataFrame, model: TextModel, text_col: str = "description"
 
 def model_enrich(classifier: TextModel, extractor: TextModel | None = None) -> Callable[[DataFrame], DataFrame]:
     """An ``enrich`` function for ``enrich_incidents`` backed by user models."""
-    from roadcast.functions.extract import extract_fields
-
     def enrich(described: DataFrame) -> DataFrame:
         base = described.withColumnRenamed("weather", "weather_raw")
         out = model_classify(base, classifier)

@@ -89,7 +89,7 @@ class TableStore:
         )
         return spark.table(self.name(table))
 
-    def replace_from_self(self, build, table: str) -> DataFrame:
+    def replace_from_self(self, spark: SparkSession, build, table: str) -> DataFrame:
         """Replace a table with a query over that same table.
 
         ``build`` maps the current table to its replacement.  The result is
@@ -97,7 +97,6 @@ class TableStore:
         a table cannot be overwritten while it is being read.  Not atomic: a
         failure between the two steps leaves the staging table in place.
         """
-        spark = self._spark_of(build)
         staged = self.overwrite(build(spark.table(self.name(table))), f"{table}__staging")
         return self.overwrite(staged, table)
 
@@ -110,13 +109,6 @@ class TableStore:
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         return spark.table(self.name(table))
 
-    @staticmethod
-    def _spark_of(build) -> SparkSession:
-        active = SparkSession.getActiveSession()
-        if active is None:
-            raise RuntimeError("no active Spark session")
-        return active
-
 
 def load_incident_csv(spark: SparkSession, csv_path: str, store: TableStore, table: str = "incidents_raw") -> tuple[DataFrame, int]:
     """Load the incident export into the raw table, replacing it and its columns.

@@ -48,7 +48,7 @@ def test_overwrite_replaces_columns_and_self_replacement_stages(spark, scratch):
     store.overwrite(spark.range(2).withColumn("y", F.lit("a")), "t")
     t = store.read(spark, "t")
     assert t.columns == ["id", "y"] and t.count() == 2
-    replaced = store.replace_from_self(lambda cur: cur.withColumn("z", F.col("id") * 10), "t")
+    replaced = store.replace_from_self(spark, lambda cur: cur.withColumn("z", F.col("id") * 10), "t")
     assert sorted(r["z"] for r in replaced.collect()) == [0, 10]
     assert store.read(spark, "t").columns == ["id", "y", "z"]
 
