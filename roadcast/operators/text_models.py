@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from roadcast.functions.extract import EXTRACTED_FIELDS, EXTRACTED_TYPE, extract_fields
 from roadcast.functions.numbers import plain_number_text
 from roadcast.functions.rules import CATEGORIES, DEFAULT_CATEGORY, keyword_category, known_category
-from roadcast.operators.reports import top_risk_corridors
+from roadcast.operators.reports import ranked_top, risk_order
 from roadcast.session import ship_package
 
 TextModel = Callable[[pd.Series], pd.Series]
@@ -230,13 +230,13 @@ def model_enrich(classifier: TextModel, extractor: TextModel | None = None) -> C
 DEFAULT_REGION = "local"
 
 
-def alert_prompts(risk: DataFrame, region: str = DEFAULT_REGION) -> DataFrame:
-    """The text-model prompt for each scored corridor.
+def prompt_column(region: str = DEFAULT_REGION):
+    """The text-model prompt built from a scored corridor row's columns.
 
     NULL when precipitation, wind or weather code is NULL; temperature is
     not used; a NULL incident count is written as 0.
     """
-    prompt = F.concat(
+    return F.concat(
         F.lit(f"You are a {region} traffic operations analyst. In one sentence, explain the risk for "),
         F.col("corridor"),
         F.lit(" given risk score "),
@@ -251,7 +251,11 @@ def alert_prompts(risk: DataFrame, region: str = DEFAULT_REGION) -> DataFrame:
         F.coalesce(F.col("incident_count"), F.lit(0).cast("long")).cast("string"),
         F.lit(" historical incidents on this corridor."),
     )
-    return risk.select("corridor", "road", "risk_score", prompt.alias("prompt"))
+
+
+def alert_prompts(risk: DataFrame, region: str = DEFAULT_REGION) -> DataFrame:
+    """The text-model prompt for each scored corridor."""
+    return risk.select("corridor", "road", "risk_score", prompt_column(region).alias("prompt"))
 
 
 def template_alert(risk_with_prompt: DataFrame) -> DataFrame:
@@ -280,21 +284,19 @@ def template_alert(risk_with_prompt: DataFrame) -> DataFrame:
 def risk_alerts(risk: DataFrame, generator: TextModel | None = None, k: int = 8, region: str = DEFAULT_REGION) -> DataFrame:
     """One-sentence alerts for the ``k`` riskiest corridors.
 
-    The top k is taken before any generation.  With a ``generator`` each
-    prompt is sent once per evaluation; callers that read the result more
-    than once should store it (``roadcast.plans`` does).  A failed or NULL
-    prompt gives a NULL alert without affecting other rows.
+    The top k (highest score, then corridor) is taken first, and the prompt
+    and alert are computed on those k rows only.  With a ``generator`` each
+    prompt is sent once per evaluation, one call per row so a failure touches
+    only its row; callers that read the result more than once should store it
+    (``roadcast.plans.jobs.run_traffic_risk`` does).  A NULL prompt gives a
+    NULL alert.
     """
-    top = top_risk_corridors(risk, k).select("corridor", "rank")
-    rows = risk.join(top, "corridor")
-    prompts = alert_prompts(rows, region).join(
-        rows.select("corridor", "precip_mm", "wind_kmh", "weather_code", "incident_count", "rank"), "corridor"
-    )
+    top = ranked_top(risk, risk_order(), k).withColumn("prompt", prompt_column(region))
     if generator is None:
-        out = template_alert(prompts)
+        out = template_alert(top)
     else:
-        answered = _apply_batches(prompts.select("prompt").distinct(), "prompt", generator, "string", per_row=True).select(
+        answered = _apply_batches(top.select("prompt"), "prompt", generator, "string", per_row=True).select(
             "prompt", F.when(F.col("_error").isNull(), F.col("_answer").cast("string")).alias("ai_alert")
         )
-        out = prompts.join(answered, "prompt", "left")
+        out = top.join(answered.where(F.col("prompt").isNotNull()).dropDuplicates(["prompt"]), "prompt", "left")
     return out.select("corridor", "road", "risk_score", "ai_alert")
