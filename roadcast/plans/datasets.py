@@ -313,3 +313,28 @@ def landing_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reading_gaps(spark: SparkSession, tables_dir: str, min_gap_minutes: int = 60) -> DataFrame:
     return quality.reading_gaps(inputs.corridors(spark, tables_dir), inputs.readings(spark, tables_dir), min_gap_minutes)
+
+
+def road_priors_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Road priors counting each incident once, from its latest version.
+
+    Same rules as ``road_priors``, applied to ``incidents_latest_version``
+    restricted to incidents with a description and classified by the keyword
+    rules, so repeated and re-sent rows do not inflate history points.
+    """
+    latest = inc.latest_versions(inputs.typed_incidents(spark, tables_dir))
+    return inc.road_priors(inc.enrich_incidents(latest.drop("n_rows")))
+
+
+def corridor_daily_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents per UTC start date and category on each monitored corridor's best-matching road.
+
+    Incidents are counted per road, date and category first; only those
+    small counts are joined to the one-row-per-corridor matches.
+    """
+    matches = best_road_match(spark, tables_dir).select("corridor", "road")
+    e = inputs.enriched_incidents(spark, tables_dir).where(F.col("road_inc").isNotNull() & F.col("start_time").isNotNull())
+    daily = e.groupBy(F.upper("road_inc").alias("road"), F.to_date("start_time").alias("day"), "incident_category").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return matches.join(daily, "road").select("corridor", "road", "day", "incident_category", "n")

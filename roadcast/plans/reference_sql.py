@@ -514,3 +514,24 @@ mine AS (SELECT t.corridor, t.t FROM timed t JOIN corridors c USING (corridor) W
 ordered AS (SELECT corridor, t AS gap_start, lead(t) OVER (PARTITION BY corridor ORDER BY t) AS gap_end FROM mine)
 SELECT corridor, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 60000000.0 AS gap_minutes
 FROM ordered WHERE gap_end IS NOT NULL AND (epoch_us(gap_end) - epoch_us(gap_start)) / 60000000.0 > 60"""
+
+_LATEST_VERSION_ENRICHED = """
+latest_typed AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY incident_id ORDER BY end_time DESC NULLS LAST, start_time DESC NULLS LAST,
+      description DESC NULLS LAST, duration_min DESC NULLS LAST, hour DESC NULLS LAST, dow DESC NULLS LAST,
+      n_tmc DESC NULLS LAST, direction DESC NULLS LAST, road_inc DESC NULLS LAST, road_tmc DESC NULLS LAST,
+      weather DESC NULLS LAST) AS rn
+    FROM typed) WHERE rn = 1
+)"""
+
+ROAD_PRIORS_DEDUPLICATED_SQL = (
+    _with(_TYPED, _LATEST_VERSION_ENRICHED, _ENRICHED.replace("FROM typed WHERE", "FROM latest_typed WHERE"), _PRIORS)
+    + "SELECT * FROM priors"
+)
+
+CORRIDOR_DAILY_INCIDENTS_SQL = "WITH " + _CORRIDOR_MATCH_CHAIN + """
+SELECT b.corridor, b.road, CAST(e.start_time AS DATE) AS day, e.incident_category, count(*) AS n
+FROM best b JOIN enriched e ON upper(e.road_inc) = b.road
+WHERE e.start_time IS NOT NULL
+GROUP BY 1, 2, 3, 4"""
