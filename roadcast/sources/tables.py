@@ -76,10 +76,13 @@ class TableStore:
         """Replace the table's rows and columns with ``df``; return the stored table.
 
         ``df`` must not read the table it replaces; use ``replace_from_self``
-        for that case.
+        for that case.  Only a table this store registered (or an empty or
+        missing folder) is replaced: files found at the table's folder without
+        a table of that name are left alone and the call fails.
         """
         spark = df.sparkSession
         self.ensure_schema(spark)
+        self._check_replaceable(spark, table)
         (
             df.write.format(self.format)
             .mode("overwrite")
@@ -100,6 +103,15 @@ class TableStore:
         staged = self.overwrite(build(spark.table(self.name(table))), f"{table}__staging")
         return self.overwrite(staged, table)
 
+    def _check_replaceable(self, spark: SparkSession, table: str) -> None:
+        if spark.catalog.tableExists(self.name(table)):
+            return
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.path(table))
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(path) and len(fs.listStatus(path)) > 0:
+            raise FileExistsError(f"{self.path(table)} holds files that are not the table {self.name(table)}; not replacing them")
+
     def append(self, df: DataFrame, table: str) -> DataFrame:
         spark = df.sparkSession
         self.ensure_schema(spark)

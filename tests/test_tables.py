@@ -96,3 +96,16 @@ def test_end_to_end_rerun_adds_no_readings(spark, scratch):
     assert run2.readings.count() == 1
     assert sorted(run2.alerts.collect()) == sorted(alerts)
     assert run2.readings.columns == list(READING_COLUMNS)
+
+
+def test_overwrite_refuses_foreign_files(spark, scratch):
+    store = store_in(scratch)
+    os.makedirs(store.path("t"))
+    with open(os.path.join(store.path("t"), "keep.txt"), "w") as f:
+        f.write("not a table")
+    try:
+        store.overwrite(spark.range(1), "t")
+        raise AssertionError("overwrite replaced files it did not make")
+    except FileExistsError:
+        pass
+    assert os.path.exists(os.path.join(store.path("t"), "keep.txt"))
