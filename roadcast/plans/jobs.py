@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,9 @@ from roadcast.functions.scoring import (
 from roadcast.operators.incidents import enrich_incidents, enrich_with_rules, road_priors, type_incidents
 from roadcast.operators.text_models import TextModel, risk_alerts
 from roadcast.session import configure_session
+from roadcast.sources.fetch import fetch_current_weather, with_response_ids
+from roadcast.sources.landing import write_landing
+from roadcast.sources.readings import flatten_responses
 from roadcast.sources.tables import TableStore, load_incident_csv
 from roadcast.streaming.ingest import drain, ingest_readings
 
@@ -176,3 +180,48 @@ def run_traffic_risk(
 
 def readings_row_count(readings: DataFrame) -> DataFrame:
     return readings.agg(F.count(F.lit(1)).alias("rows_so_far"))
+
+
+@dataclass
+class PollResult:
+    poll_id: str
+    responses: DataFrame
+    readings: DataFrame
+
+
+def poll_once(
+    spark: SparkSession,
+    locations: DataFrame,
+    landing_dir: str,
+    store: TableStore,
+    transport=None,
+    timeout: float = 8.0,
+    parallelism: int | None = None,
+    responses_table: str = "weather_responses",
+) -> PollResult:
+    """One polling cycle: request every location, keep the response log, land the readings.
+
+    The cycle's responses are tagged with a new ``poll_id`` and appended to
+    the stored response log (partitioned by poll_id) before anything reads
+    them, so a recomputation (a lost executor, a second action) never sends
+    the requests again.  Failed requests stay in the log with their error and
+    give no reading; the cycle's readings are appended to the landing folder
+    as new JSON-lines files for the stream to pick up.  Scheduling cycles is
+    left to the caller's scheduler.
+    """
+    configure_session(spark)
+    poll_id = uuid.uuid4().hex
+    fetched = with_response_ids(fetch_current_weather(locations, transport, timeout, parallelism))
+    store.ensure_schema(spark)
+    (
+        fetched.withColumn("poll_id", F.lit(poll_id))
+        .write.format(store.format)
+        .mode("append")
+        .partitionBy("poll_id")
+        .option("path", store.path(responses_table))
+        .saveAsTable(store.name(responses_table))
+    )
+    responses = store.read(spark, responses_table).where(F.col("poll_id") == poll_id).drop("poll_id")
+    readings = flatten_responses(responses)
+    write_landing(readings, landing_dir)
+    return PollResult(poll_id, responses, readings)

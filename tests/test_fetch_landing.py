@@ -51,3 +51,28 @@ def test_landing_round_trip_keeps_nulls_and_appends(spark, scratch):
 def test_recorded_body_shape():
     body = json.loads(recorded_body({"temperature_2m": 1.5, "weather_code": 3}))
     assert body["current"]["temperature_2m"] == 1.5 and body["current"]["precipitation"] is None
+
+
+def test_poll_once_logs_responses_and_lands_readings_once(spark, scratch):
+    import uuid
+
+    from roadcast.plans.jobs import poll_once
+    from roadcast.sources.tables import TableStore
+    from roadcast.streaming.ingest import drain, ingest_readings
+
+    calls = spark.sparkContext.accumulator(0)
+
+    def counting(row, timeout):
+        calls.add(1)
+        return fake_transport(row, timeout)
+
+    store = TableStore(f"t_{uuid.uuid4().hex[:8]}", f"{scratch}/tables")
+    locs = spark.createDataFrame(LOCATIONS, "corridor string, lat double, lon double")
+    first = poll_once(spark, locs, f"{scratch}/landing", store, counting, timeout=0.5)
+    assert first.responses.count() == 4 and first.readings.count() == 2
+    assert calls.value == 4
+    second = poll_once(spark, locs, f"{scratch}/landing", store, counting, timeout=0.5)
+    assert second.responses.count() == 4 and calls.value == 8
+    assert store.read(spark, "weather_responses").count() == 8
+    drain(ingest_readings(spark, f"{scratch}/landing", store, f"{scratch}/chk"))
+    assert store.read(spark, "weather_live").count() == 4
