@@ -41,3 +41,38 @@ def ship_package() -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(roadcast)
+
+
+# Input bytes (compressed, on disk) per shuffle partition: about 64 MB of
+# Parquet expands to a few hundred MB in memory, which fits an executor core.
+INPUT_BYTES_PER_SHUFFLE_PARTITION = 64 * 1024 * 1024
+
+
+def input_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Total size of the files under ``paths``, from file-system metadata only."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            total += fs.getContentSummary(path).getLength()
+    return total
+
+
+def size_shuffles(spark: SparkSession, paths: list[str], bytes_per_partition: int = INPUT_BYTES_PER_SHUFFLE_PARTITION) -> int:
+    """Raise the initial shuffle partition count to fit the inputs; never lower it.
+
+    Adaptive execution then coalesces small partitions, so a generous start
+    costs little on small inputs and keeps partitions within executor memory
+    on large ones.  Returns the initial partition count in effect.
+    """
+    current = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    floor = max(current, int(initial)) if initial else current
+    wanted = -(-input_bytes(spark, paths) // bytes_per_partition)
+    if wanted > floor:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(wanted))
+        return wanted
+    return floor

@@ -109,3 +109,23 @@ def test_overwrite_refuses_foreign_files(spark, scratch):
     except FileExistsError:
         pass
     assert os.path.exists(os.path.join(store.path("t"), "keep.txt"))
+
+
+def test_size_shuffles_only_raises(spark, scratch):
+    from roadcast.session import size_shuffles
+
+    os.makedirs(f"{scratch}/big")
+    with open(f"{scratch}/big/data.bin", "wb") as f:
+        f.write(b"\0" * 3_000_000)
+    key = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    before = spark.conf.get(key, None)
+    try:
+        spark.conf.unset(key)
+        assert size_shuffles(spark, [f"{scratch}/big"], bytes_per_partition=100_000) == 30
+        assert spark.conf.get(key) == "30"
+        assert size_shuffles(spark, [f"{scratch}/big"], bytes_per_partition=10**9) == 30
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
