@@ -178,10 +178,6 @@ def run_traffic_risk(
     return RiskRun(history, readings, view, alerts)
 
 
-def readings_row_count(readings: DataFrame) -> DataFrame:
-    return readings.agg(F.count(F.lit(1)).alias("rows_so_far"))
-
-
 @dataclass
 class PollResult:
     poll_id: str
