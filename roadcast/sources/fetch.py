@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable
@@ -37,16 +38,33 @@ Transport = Callable[[dict[str, Any], float], tuple[int, str]]
 
 
 class HttpTransport:
-    """Plain HTTP GET against the forecast endpoint, one request per location."""
+    """HTTP GET against the forecast endpoint, one request per location.
+
+    Each task works on its own copy of the transport, so the connection
+    session (``requests`` when installed, else the standard library) is
+    opened once per partition and reused for that partition's locations.
+    """
 
     def __init__(self, endpoint: str = DEFAULT_ENDPOINT, fields: str = CURRENT_FIELDS):
         self.endpoint = endpoint
         self.fields = fields
+        self._session = None
+
+    def _params(self, row: dict[str, Any]) -> dict[str, Any]:
+        return {"latitude": row["lat"], "longitude": row["lon"], "current": self.fields, "timezone": "auto"}
 
     def __call__(self, row: dict[str, Any], timeout: float) -> tuple[int, str]:
-        query = urllib.parse.urlencode(
-            {"latitude": row["lat"], "longitude": row["lon"], "current": self.fields, "timezone": "auto"}
-        )
+        try:
+            import requests
+        except ImportError:
+            return self._plain(row, timeout)
+        if self._session is None:
+            self._session = requests.Session()
+        resp = self._session.get(self.endpoint, params=self._params(row), timeout=timeout)
+        return resp.status_code, resp.text
+
+    def _plain(self, row: dict[str, Any], timeout: float) -> tuple[int, str]:
+        query = urllib.parse.urlencode(self._params(row))
         try:
             with urllib.request.urlopen(f"{self.endpoint}?{query}", timeout=timeout) as resp:
                 return resp.status, resp.read().decode("utf-8", errors="replace")

@@ -76,3 +76,16 @@ def test_poll_once_logs_responses_and_lands_readings_once(spark, scratch):
     assert store.read(spark, "weather_responses").count() == 8
     drain(ingest_readings(spark, f"{scratch}/landing", store, f"{scratch}/chk"))
     assert store.read(spark, "weather_live").count() == 4
+
+
+def test_default_transport_records_connection_failures(spark):
+    from roadcast.sources.fetch import HttpTransport
+
+    # Made-up endpoint on a reserved name that never resolves; every request fails fast.
+    transport = HttpTransport(endpoint="http://weather.invalid/v1/forecast")
+    locs = spark.createDataFrame(LOCATIONS[:2], "corridor string, lat double, lon double")
+    fetched = with_response_ids(fetch_current_weather(locs, transport, timeout=1.0, parallelism=2)).checkpoint()
+    rows = fetched.collect()
+    assert len(rows) == 2
+    assert all(r["status"] is None and r["body"] is None and r["error"] for r in rows)
+    assert flatten_responses(fetched).count() == 0
