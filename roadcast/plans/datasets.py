@@ -338,3 +338,29 @@ def corridor_daily_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n")
     )
     return matches.join(daily, "road").select("corridor", "road", "day", "incident_category", "n")
+
+
+def corridor_risk_history_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per matched corridor and UTC day: hours with readings, highest and mean hourly risk score."""
+    hourly = hourly_risk_history(spark, tables_dir)
+    return hourly.groupBy("corridor", "road", F.to_date("hour_start").alias("day")).agg(
+        F.count(F.lit(1)).alias("hours"),
+        F.max("risk_score").cast("int").alias("max_risk"),
+        F.avg("risk_score").alias("mean_risk"),
+    )
+
+
+def label_review_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents reviewed more than once with more than one category, with the categories and reviewers.
+
+    Reviews are first counted per (incident, category, reviewer), so the
+    per-incident sets hold at most the distinct categories and reviewers.
+    """
+    labels = inputs.labels(spark, tables_dir)
+    per = labels.groupBy("incident_id", "category", "reviewer").agg(F.count(F.lit(1)).alias("_n"))
+    g = per.groupBy("incident_id").agg(
+        F.sum("_n").alias("n_reviews"),
+        F.array_sort(F.collect_set("category")).alias("categories"),
+        F.array_sort(F.collect_set("reviewer")).alias("reviewers"),
+    )
+    return g.where(F.size("categories") >= 2)

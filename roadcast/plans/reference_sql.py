@@ -377,7 +377,7 @@ SELECT r.landed_file, r.line_no, r.corridor, b.road, CAST({_score('b.incident_co
 FROM readings r JOIN best b USING (corridor)"""
 )
 
-HOURLY_RISK_HISTORY_SQL = (
+_HOURLY_CHAIN = (
     "WITH "
     + ",".join(
         [
@@ -396,13 +396,17 @@ per_hour AS (
 ),
 names AS (SELECT DISTINCT corridor FROM per_hour)""",
             _matches("names"),
+            f"""
+hourly AS (
+  SELECT h.corridor, h.hour_start, b.road, h.ts, CAST({_score('b.incident_count')} AS INTEGER) AS risk_score
+  FROM per_hour h JOIN best b USING (corridor)
+)""",
         ]
     )
-    + f"""
-SELECT h.corridor, h.hour_start, b.road, h.ts, CAST({_score('b.incident_count')} AS INTEGER) AS risk_score
-FROM per_hour h JOIN best b USING (corridor)"""
 )
 
+HOURLY_RISK_HISTORY_SQL = _HOURLY_CHAIN + "\nSELECT * FROM hourly"
+
 RISK_PER_REFRESH_SQL = (
     "WITH "
     + ",".join(
@@ -535,3 +539,13 @@ SELECT b.corridor, b.road, CAST(e.start_time AS DATE) AS day, e.incident_categor
 FROM best b JOIN enriched e ON upper(e.road_inc) = b.road
 WHERE e.start_time IS NOT NULL
 GROUP BY 1, 2, 3, 4"""
+
+CORRIDOR_RISK_HISTORY_DAILY_SQL = _HOURLY_CHAIN + """
+SELECT corridor, road, CAST(hour_start AS DATE) AS day, count(*) AS hours,
+  CAST(max(risk_score) AS INTEGER) AS max_risk, avg(risk_score) AS mean_risk
+FROM hourly GROUP BY 1, 2, 3"""
+
+LABEL_REVIEW_CONFLICTS_SQL = """
+SELECT incident_id, count(*) AS n_reviews, list_sort(list_distinct(list(category))) AS categories,
+  list_sort(list_distinct(list(reviewer))) AS reviewers
+FROM incident_labels GROUP BY 1 HAVING count(DISTINCT category) >= 2"""
