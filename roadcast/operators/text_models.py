@@ -125,14 +125,25 @@ def classify_with_model(df: DataFrame, model: PipelineModel, text_col: str = "de
 # --------------------------------------------------------------------------
 
 
-def _apply_batches(texts: DataFrame, text_col: str, model: TextModel, out_type: str, per_row: bool = False) -> DataFrame:
+def _apply_batches(
+    texts: DataFrame,
+    text_col: str,
+    model: TextModel,
+    out_type: str,
+    per_row: bool = False,
+    parallelism: int | None = None,
+) -> DataFrame:
     """Run ``model`` over Arrow batches of texts and record failures per row.
 
     By default each batch is one model call; if that call fails, the batch's
     texts are retried one at a time, so one bad text cannot sink its
     neighbours.  With ``per_row`` every text is its own call, so each row is
-    sent at most once and a failure touches only that row.
+    sent at most once and a failure touches only that row.  ``parallelism``
+    spreads the texts over that many partitions, which bounds how many model
+    calls run at once (one per running task).
     """
+    if parallelism:
+        texts = texts.repartition(parallelism)
     ship_package()
     schema = f"{text_col} string, _answer {out_type}, _error string"
 
@@ -174,6 +185,7 @@ def model_classify(
     text_col: str = "description",
     labels=CATEGORIES,
     default: str = DEFAULT_CATEGORY,
+    parallelism: int | None = None,
 ) -> DataFrame:
     """Add ``incident_category`` and ``model_error`` from a user-supplied classifier.
 
@@ -182,7 +194,7 @@ def model_classify(
     leaves the category NULL and fills ``model_error``.
     """
     distinct = df.select(text_col).where(F.col(text_col).isNotNull()).distinct()
-    answered = _apply_batches(distinct, text_col, model, "string").select(
+    answered = _apply_batches(distinct, text_col, model, "string", parallelism=parallelism).select(
         text_col,
         F.when(F.col("_error").isNull(), known_category("_answer", labels, default)).alias("incident_category"),
         F.col("_error").alias("model_error"),
@@ -190,7 +202,7 @@ def model_classify(
     return df.join(answered, text_col, "left")
 
 
-def model_extract(df: DataFrame, model: TextModel, text_col: str = "description") -> DataFrame:
+def model_extract(df: DataFrame, model: TextModel, text_col: str = "description", parallelism: int | None = None) -> DataFrame:
     """Add ``extracted_fields`` from a user-supplied extractor.
 
     The model returns, per text, a mapping with any of the fields road,
@@ -205,7 +217,7 @@ def model_extract(df: DataFrame, model: TextModel, text_col: str = "description"
         return pd.Series(out, dtype=object)
 
     distinct = df.select(text_col).where(F.col(text_col).isNotNull()).distinct()
-    answered = _apply_batches(distinct, text_col, as_record, EXTRACTED_TYPE).select(
+    answered = _apply_batches(distinct, text_col, as_record, EXTRACTED_TYPE, parallelism=parallelism).select(
         text_col, F.col("_answer").alias("extracted_fields"), F.col("_error").alias("extract_error")
     )
     return df.join(answered, text_col, "left")

@@ -129,3 +129,21 @@ def test_size_shuffles_only_raises(spark, scratch):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, before)
+
+
+def test_quarantine_lines_stores_text_and_reason(spark, scratch):
+    from roadcast.operators.quality import quarantine_lines
+
+    store = store_in(scratch)
+    corridors = spark.createDataFrame([("SR-180", 1.0, 2.0)], "corridor string, lat double, lon double")
+    # Made-up landed lines: one valid, one cut off, one unknown corridor.
+    lines = spark.createDataFrame(
+        [("weather_1.json", 1, '{"ts": "2024-10-01T10:00:00", "corridor": "SR-180"}'),
+         ("weather_1.json", 2, '{"ts": "2024-10-01T10:0'),
+         ("weather_2.json", 1, '{"ts": "2024-10-01T10:00:00", "corridor": "sr-180"}')],
+        "landed_file string, line_no int, line string",
+    )
+    stored = quarantine_lines(lines, corridors, store)
+    got = sorted((r["landed_file"], r["line_no"], r["reason"]) for r in stored.collect())
+    assert got == [("weather_1.json", 2, "malformed"), ("weather_2.json", 1, "unknown_corridor")]
+    assert store.read(spark, "reading_quarantine").where(F.col("line").isNotNull()).count() == 2
