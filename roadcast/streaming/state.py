@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from roadcast.functions.scoring import risk_score
 from roadcast.functions.times import parse_iso_utc
@@ -41,14 +42,27 @@ def start_upsert_log(updates: DataFrame, log_path: str, checkpoint: str, trigger
     )
 
 
-def read_upsert_log(spark: SparkSession, log_path: str, keys: Sequence[str]) -> DataFrame:
-    """Current rows of an upsert log: each key's row from the latest batch that changed it."""
+def read_upsert_log(spark: SparkSession, log_path: str, keys: Sequence[str], schema: StructType | None = None) -> DataFrame:
+    """Current rows of an upsert log: each key's row from the latest batch that changed it.
+
+    ``schema`` (the updates stream's schema) lets a log that has no batch yet
+    read as an empty view instead of failing.
+    """
+    if schema is not None and not _has_batches(spark, log_path):
+        return spark.createDataFrame([], schema)
     log = spark.read.parquet(log_path)
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     newest = F.max(F.struct(F.col("batch_id"), *[F.col(c) for c in values])).alias("_v")
     return log.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def _has_batches(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and any(st.getPath().getName().startswith("batch_id=") for st in fs.listStatus(p))
+
+
 def latest_reading_updates(readings: DataFrame) -> DataFrame:
     """Newest reading per corridor (greatest ts as text, then tie-breaks), as a streaming aggregation."""
     latest = (

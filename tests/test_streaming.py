@@ -125,3 +125,12 @@ def test_date_partitioned_ingest_prunes_days(spark, scratch):
     assert day.count() == 1
     plan = day._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(reading_date" in plan
+
+
+def test_empty_landing_reads_as_empty_view(spark, scratch):
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    updates = state.latest_reading_updates(reading_stream(spark, landing))
+    drain(state.start_upsert_log(updates, f"{scratch}/log", f"{scratch}/chk"))
+    view = state.read_upsert_log(spark, f"{scratch}/log", ["corridor"], updates.schema)
+    assert view.count() == 0 and view.columns == updates.columns
