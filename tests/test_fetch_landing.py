@@ -6,6 +6,7 @@ from roadcast.sources.fetch import fetch_current_weather, recorded_body, with_re
 from roadcast.sources.landing import read_landing, write_landing
 from roadcast.sources.readings import flatten_responses
 
+# Made-up monitored locations for the fake provider.
 LOCATIONS = [("I-84 (Eastport)", 41.6, -88.3), ("SR-180", 41.5, -88.1), ("SR-27", 41.8, -88.5), ("US-31 (Bayview)", 41.3, -88.0)]
 
 

@@ -8,7 +8,8 @@ from roadcast.plans import datasets, reference_sql
 from tests.compare import diff, duck_rows, duckdb_over, spark_rows
 from tests.conftest import data_root, tables
 
-SCALES = ["sf0.01"] + (["odd"] if os.path.isdir(os.path.join(os.environ.get("TEST_DATA_DIR", ""), "odd")) else [])
+# The folder of small tables with nulls, repeats and repeated keys sits beside the scale folders when present.
+SCALES = ["sf0.01"] + (["odd"] if os.path.isdir(os.path.join(data_root(), "odd")) else [])
 
 
 @pytest.mark.parametrize("scale", SCALES)
