@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from roadcast.sources.files import total_bytes
+
 # Incident times carry no zone and are read as UTC; reading times are UTC.
 SESSION_TIME_ZONE = "UTC"
 
@@ -24,10 +26,7 @@ def configure_session(spark: SparkSession) -> SparkSession:
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The reliable checkpoint folder the cluster names, if any."""
-    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if jdir.isDefined():
-        return jdir.get()
-    return spark.conf.get("spark.checkpoint.dir", None)
+    return spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
 
 
 def ship_package() -> None:
@@ -48,19 +47,6 @@ def ship_package() -> None:
 INPUT_BYTES_PER_SHUFFLE_PARTITION = 64 * 1024 * 1024
 
 
-def input_bytes(spark: SparkSession, paths: list[str]) -> int:
-    """Total size of the files under ``paths``, from file-system metadata only."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for p in paths:
-        path = jvm.org.apache.hadoop.fs.Path(p)
-        fs = path.getFileSystem(conf)
-        if fs.exists(path):
-            total += fs.getContentSummary(path).getLength()
-    return total
-
-
 def size_shuffles(spark: SparkSession, paths: list[str], bytes_per_partition: int = INPUT_BYTES_PER_SHUFFLE_PARTITION) -> int:
     """Raise the initial shuffle partition count to fit the inputs; never lower it.
 
@@ -71,7 +57,7 @@ def size_shuffles(spark: SparkSession, paths: list[str], bytes_per_partition: in
     current = int(spark.conf.get("spark.sql.shuffle.partitions"))
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     floor = max(current, int(initial)) if initial else current
-    wanted = -(-input_bytes(spark, paths) // bytes_per_partition)
+    wanted = -(-total_bytes(spark, paths) // bytes_per_partition)
     if wanted > floor:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(wanted))
         return wanted

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadcast.sources.files import child_names
+
 # The nine columns the typing step uses; any others in the export are dropped there.
 INCIDENT_COLUMNS = (
     "incident_id",
@@ -106,10 +108,7 @@ class TableStore:
     def _check_replaceable(self, spark: SparkSession, table: str) -> None:
         if spark.catalog.tableExists(self.name(table)):
             return
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if fs.exists(path) and len(fs.listStatus(path)) > 0:
+        if child_names(spark, self.path(table)):
             raise FileExistsError(f"{self.path(table)} holds files that are not the table {self.name(table)}; not replacing them")
 
     def append(self, df: DataFrame, table: str) -> DataFrame:

@@ -23,6 +23,7 @@ from roadcast.functions.times import parse_iso_utc
 from roadcast.operators.latest import READING_ORDER
 from roadcast.operators.matching import best_road_match
 from roadcast.operators.risk import RISK_COLUMNS
+from roadcast.sources.files import child_names
 from roadcast.sources.readings import READING_COLUMNS
 from roadcast.streaming.ingest import trigger_options
 
@@ -57,10 +58,7 @@ def read_upsert_log(spark: SparkSession, log_path: str, keys: Sequence[str], sch
 
 
 def _has_batches(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and any(st.getPath().getName().startswith("batch_id=") for st in fs.listStatus(p))
+    return any(name.startswith("batch_id=") for name in child_names(spark, path))
 
 
 def latest_reading_updates(readings: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def spark():
         .getOrCreate()
     )
     s.sparkContext.setLogLevel("ERROR")
-    if s.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
+    if s.sparkContext.getCheckpointDir() is None:
         s.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield s
 
