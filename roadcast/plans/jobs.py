@@ -36,6 +36,18 @@ READINGS_TABLE = "weather_live"
 RISK_VIEW = "corridor_risk_view"
 
 
+@dataclass(frozen=True)
+class TableNames:
+    """Names of the stored layers, the readings table and the risk view."""
+
+    raw: str = RAW_TABLE
+    typed: str = TYPED_TABLE
+    enriched: str = ENRICHED_TABLE
+    priors: str = PRIORS_TABLE
+    readings: str = READINGS_TABLE
+    risk_view: str = RISK_VIEW
+
+
 @dataclass
 class HistoryBuild:
     """Stored history tables and the row count reported after each load."""
@@ -53,6 +65,7 @@ def build_incident_history(
     store: TableStore,
     enrich=None,
     rules_fallback: bool = False,
+    names: TableNames = TableNames(),
 ) -> HistoryBuild:
     """Incident CSV to raw, typed, enriched and road-priors tables.
 
@@ -66,14 +79,14 @@ def build_incident_history(
     column plus the keyword category, replacing the enriched table's columns.
     """
     configure_session(spark)
-    raw, n_raw = load_incident_csv(spark, csv_path, store, RAW_TABLE)
-    typed = store.overwrite(type_incidents(raw), TYPED_TABLE)
+    raw, n_raw = load_incident_csv(spark, csv_path, store, names.raw)
+    typed = store.overwrite(type_incidents(raw), names.typed)
     if rules_fallback:
         layer = enrich_with_rules(typed)
     else:
         layer = enrich_incidents(typed) if enrich is None else enrich_incidents(typed, enrich)
-    enriched = store.overwrite(layer, ENRICHED_TABLE)
-    priors = store.overwrite(road_priors(enriched), PRIORS_TABLE)
+    enriched = store.overwrite(layer, names.enriched)
+    priors = store.overwrite(road_priors(enriched), names.priors)
     counts = {"raw": n_raw, "typed": typed.count(), "enriched": enriched.count(), "priors": priors.count()}
     return HistoryBuild(raw, typed, enriched, priors, counts)
 
@@ -132,16 +145,16 @@ SELECT corridor, road, ts, temp_c, precip_mm, wind_kmh, weather_code, incident_c
 FROM ranked WHERE match_rank = 1"""
 
 
-def define_corridor_risk_view(spark: SparkSession, store: TableStore, view: str = RISK_VIEW) -> DataFrame:
+def define_corridor_risk_view(spark: SparkSession, store: TableStore, names: TableNames = TableNames()) -> DataFrame:
     """Name the corridor risk over the stored readings and priors tables.
 
     The view stores its SQL, so every read reflects readings appended since,
     without redefining it.
     """
     store.ensure_schema(spark)
-    sql = corridor_risk_sql(store.name(READINGS_TABLE), store.name(PRIORS_TABLE))
-    spark.sql(f"CREATE OR REPLACE VIEW {store.name(view)} AS {sql}")
-    return spark.table(store.name(view))
+    sql = corridor_risk_sql(store.name(names.readings), store.name(names.priors))
+    spark.sql(f"CREATE OR REPLACE VIEW {store.name(names.risk_view)} AS {sql}")
+    return spark.table(store.name(names.risk_view))
 
 
 @dataclass
@@ -160,6 +173,7 @@ def run_traffic_risk(
     checkpoint: str,
     generator: TextModel | None = None,
     k: int = 8,
+    names: TableNames = TableNames(),
 ) -> RiskRun:
     """Whole job: history tables, readings drained from the landing folder, risk view and alerts.
 
@@ -167,11 +181,11 @@ def run_traffic_risk(
     and, on the same checkpoint, adds no readings.  Alerts are generated for
     the ``k`` riskiest corridors only.
     """
-    history = build_incident_history(spark, csv_path, store)
-    drain(ingest_readings(spark, landing_dir, store, checkpoint, READINGS_TABLE))
-    spark.catalog.refreshTable(store.name(READINGS_TABLE))
-    readings = store.read(spark, READINGS_TABLE)
-    view = define_corridor_risk_view(spark, store)
+    history = build_incident_history(spark, csv_path, store, names=names)
+    drain(ingest_readings(spark, landing_dir, store, checkpoint, names.readings))
+    spark.catalog.refreshTable(store.name(names.readings))
+    readings = store.read(spark, names.readings)
+    view = define_corridor_risk_view(spark, store, names)
     alerts = risk_alerts(view, generator, k)
     if generator is not None:
         alerts = store.overwrite(alerts, "risk_alerts")

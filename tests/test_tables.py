@@ -147,3 +147,13 @@ def test_quarantine_lines_stores_text_and_reason(spark, scratch):
     got = sorted((r["landed_file"], r["line_no"], r["reason"]) for r in stored.collect())
     assert got == [("weather_1.json", 2, "malformed"), ("weather_2.json", 1, "unknown_corridor")]
     assert store.read(spark, "reading_quarantine").where(F.col("line").isNotNull()).count() == 2
+
+
+def test_jobs_take_table_names(spark, scratch):
+    from roadcast.plans.jobs import TableNames
+
+    store = store_in(scratch)
+    names = TableNames(raw="raw_x", typed="typed_x", enriched="enriched_x", priors="priors_x")
+    build = build_incident_history(spark, write_csv(f"{scratch}/csv", CSV_LINES * 3), store, names=names)
+    assert build.row_counts["priors"] == 1
+    assert spark.catalog.tableExists(store.name("priors_x")) and not spark.catalog.tableExists(store.name(PRIORS_TABLE))
