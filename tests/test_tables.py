@@ -31,6 +31,14 @@ def store_in(scratch):
     return TableStore(f"t_{uuid.uuid4().hex[:8]}", f"{scratch}/tables")
 
 
+def test_csv_reads_quotes_and_unicode(spark, scratch):
+    # Made-up line: doubled quotes inside a quoted field, a non-breaking space, an en dash, trailing space.
+    line = '9,1,West,US 31,US 31,1/5/2023 6:00,1/5/2023 7:00,"Truck ""jackknifed"",\u00a0lanes 2\u20133","Rain ",Côte'
+    r = read_incident_csv(spark, write_csv(f"{scratch}/csv", [line])).first()
+    assert r["description"] == 'Truck "jackknifed",\u00a0lanes 2\u20133'
+    assert r["weather"] == "Rain " and r["county"] == "Côte"
+
+
 def test_csv_reads_text_keeps_spaces_and_nulls_empty(spark, scratch):
     df = read_incident_csv(spark, write_csv(f"{scratch}/csv", CSV_LINES))
     assert df.columns == HEADER.split(",")
