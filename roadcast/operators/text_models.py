@@ -20,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, SQLTransformer, StringIndexer
@@ -102,7 +103,13 @@ def train_category_model(
         regParam=reg_param,
         elasticNetParam=0.0,
     )
-    return Pipeline(stages=[indexer, *stages, lr]).fit(data)
+    # Label indexing and every optimizer pass read the same pairs: keep them
+    # (memory, spilling to disk) for the fit instead of re-joining each time.
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return Pipeline(stages=[indexer, *stages, lr]).fit(data)
+    finally:
+        data.unpersist()
 
 
 def classify_with_model(df: DataFrame, model: PipelineModel, text_col: str = "description") -> DataFrame:
