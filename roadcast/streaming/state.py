@@ -72,20 +72,22 @@ def latest_reading_updates(readings: DataFrame) -> DataFrame:
 
 
 def corridor_risk_updates(readings: DataFrame, corridors: DataFrame, priors: DataFrame) -> DataFrame:
-    """Corridor risk kept current: stream of readings joined to static matches, newest kept per corridor.
-
-    Each monitored corridor is matched to its best road once, on the static
-    side; readings of corridors that are not monitored or not matched are
-    dropped by the stream-static join.  New priors take effect on restart.
+    """Corridor risk kept current: readings joined to static matches, newest kept per corridor.
+
+    Each monitored corridor is matched to its best road on the static side;
+    readings of corridors that are not monitored or not matched are dropped
+    by the stream-static join.  State holds one row per corridor: the newest
+    reading (greatest ts, then the tie-breaks) with the match values it was
+    joined to.  The static side is read again for every micro-batch, so a
+    refreshed priors table applies to readings that arrive after it.
     """
-    matches = best_road_match(corridors, priors).select("corridor", "road", "incident_count", "avg_duration_min")
+    prior_cols = ("road", "incident_count", "avg_duration_min")
+    matches = best_road_match(corridors, priors).select("corridor", *prior_cols)
     joined = readings.join(matches, "corridor", "inner")
-    latest = joined.groupBy("corridor", "road", "incident_count", "avg_duration_min").agg(
-        F.max(F.struct(*[F.col(c) for c in READING_ORDER])).alias("_n")
-    )
-    flat = latest.select(
-        "corridor", "road", "incident_count", "avg_duration_min", *[F.col(f"_n.{c}").alias(c) for c in READING_ORDER]
+    latest = joined.groupBy("corridor").agg(
+        F.max(F.struct(*[F.col(c) for c in (*READING_ORDER, *prior_cols)])).alias("_n")
     )
+    flat = latest.select("corridor", *[F.col(f"_n.{c}").alias(c) for c in (*READING_ORDER, *prior_cols)])
     scored = flat.withColumn("risk_score", risk_score("incident_count", "weather_code", "wind_kmh", "precip_mm", "temp_c"))
     return scored.select(*RISK_COLUMNS)
 

@@ -134,3 +134,24 @@ def test_empty_landing_reads_as_empty_view(spark, scratch):
     drain(state.start_upsert_log(updates, f"{scratch}/log", f"{scratch}/chk"))
     view = state.read_upsert_log(spark, f"{scratch}/log", ["corridor"], updates.schema)
     assert view.count() == 0 and view.columns == updates.columns
+
+
+def test_risk_stream_keeps_newest_reading_when_priors_change(spark, scratch):
+    corridors = spark.createDataFrame([("I-84 (Eastport)", 41.6, -88.3)], "corridor string, lat double, lon double")
+    schema = "road string, incident_count long, avg_duration_min double, busiest_hour int, observed_categories array<string>"
+    landing = f"{scratch}/landing"
+
+    def drain_with(count):
+        priors = spark.createDataFrame([("I-84", count, 30.0, 7, ["Collision"])], schema)
+        updates = state.corridor_risk_updates(reading_stream(spark, landing), corridors, priors)
+        drain(state.start_upsert_log(updates, f"{scratch}/log", f"{scratch}/chk"))
+        return state.read_upsert_log(spark, f"{scratch}/log", ["corridor"]).collect()
+
+    land(landing, [reading("2024-10-01T11:00:00")])
+    first = drain_with(100)
+    land(landing, [reading("2024-10-01T09:00:00", code=95)])
+    late = drain_with(2000)
+    assert [(r["ts"], r["incident_count"]) for r in late] == [(r["ts"], r["incident_count"]) for r in first] == [("2024-10-01T11:00:00", 100)]
+    land(landing, [reading("2024-10-01T12:00:00")])
+    newer = drain_with(2000)
+    assert [(r["ts"], r["incident_count"], r["risk_score"]) for r in newer] == [("2024-10-01T12:00:00", 2000, 40)]
