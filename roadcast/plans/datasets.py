@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadcast.functions.numbers import rounded_mean_1dp
+from roadcast.functions.scoring import FROST_LIMIT_C, PRECIP_LIMIT_MM, WIND_LIMIT_KMH, weather_code_points
 from roadcast.operators import incidents as inc
 from roadcast.operators import quality, reports, risk
 from roadcast.operators.latest import latest_per_corridor as _latest_per_corridor
@@ -364,3 +366,31 @@ def label_review_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.array_sort(F.collect_set("reviewer")).alias("reviewers"),
     )
     return g.where(F.size("categories") >= 2)
+
+
+def weather_band_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per corridor: readings in each weather-code points band and readings hitting each threshold."""
+    r = inputs.readings(spark, tables_dir).where(F.col("corridor").isNotNull())
+    pts = weather_code_points("weather_code")
+
+    def hits(cond):
+        return F.count(F.when(cond, F.lit(1)))
+
+    return r.groupBy("corridor").agg(
+        F.count(F.lit(1)).alias("n_readings"),
+        *[hits(pts == p).alias(f"points_{p}") for p in (40, 30, 25, 20, 10, 0)],
+        hits(F.col("wind_kmh") > WIND_LIMIT_KMH).alias("high_wind"),
+        hits(F.col("precip_mm") > PRECIP_LIMIT_MM).alias("heavy_precip"),
+        hits(F.col("temp_c") < FROST_LIMIT_C).alias("frost"),
+    )
+
+
+def category_duration_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per incident category and start hour: rows, rows with a duration and exact mean duration (1 decimal)."""
+    e = inputs.enriched_incidents(spark, tables_dir).where(F.col("hour").isNotNull())
+    g = e.groupBy("incident_category", "hour").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count("duration_min").alias("n_with_duration"),
+        F.sum(F.col("duration_min").cast("long")).alias("_s"),
+    )
+    return g.select("incident_category", "hour", "n", "n_with_duration", rounded_mean_1dp("_s", "n_with_duration").alias("avg_duration_min"))

@@ -549,3 +549,24 @@ LABEL_REVIEW_CONFLICTS_SQL = """
 SELECT incident_id, count(*) AS n_reviews, list_sort(list_distinct(list(category))) AS categories,
   list_sort(list_distinct(list(reviewer))) AS reviewers
 FROM incident_labels GROUP BY 1 HAVING count(DISTINCT category) >= 2"""
+
+WEATHER_BAND_MIX_SQL = _with(_READINGS) + """,
+pts AS (
+  SELECT corridor, wind_kmh, precip_mm, temp_c,
+    CASE WHEN weather_code IN (95, 96, 99) THEN 40 WHEN weather_code IN (65, 75, 82, 86) THEN 30
+         WHEN weather_code IN (45, 48) THEN 25 WHEN weather_code IN (63, 73, 81, 85) THEN 20
+         WHEN weather_code IN (51, 53, 55, 61, 71, 80) THEN 10 ELSE 0 END AS p
+  FROM readings WHERE corridor IS NOT NULL
+)
+SELECT corridor, count(*) AS n_readings,
+  count(*) FILTER (WHERE p = 40) AS points_40, count(*) FILTER (WHERE p = 30) AS points_30,
+  count(*) FILTER (WHERE p = 25) AS points_25, count(*) FILTER (WHERE p = 20) AS points_20,
+  count(*) FILTER (WHERE p = 10) AS points_10, count(*) FILTER (WHERE p = 0) AS points_0,
+  count(*) FILTER (WHERE wind_kmh > 40) AS high_wind, count(*) FILTER (WHERE precip_mm > 5) AS heavy_precip,
+  count(*) FILTER (WHERE temp_c < 0) AS frost
+FROM pts GROUP BY 1"""
+
+CATEGORY_DURATION_BY_HOUR_SQL = _with(_TYPED, _ENRICHED) + f"""
+SELECT incident_category, hour, count(*) AS n, count(duration_min) AS n_with_duration,
+  {_mean_1dp('CAST(sum(duration_min) AS BIGINT)', 'count(duration_min)')} AS avg_duration_min
+FROM enriched WHERE hour IS NOT NULL GROUP BY 1, 2"""
