@@ -26,7 +26,11 @@ def configure_session(spark: SparkSession) -> SparkSession:
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The reliable checkpoint folder the cluster names, if any."""
-    return spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        set_on_context = spark.sparkContext.getCheckpointDir()
+    except Exception:  # sessions without a JVM SparkContext only have the setting
+        set_on_context = None
+    return set_on_context or spark.conf.get("spark.checkpoint.dir", None)
 
 
 def ship_package() -> None:
@@ -54,10 +58,18 @@ def size_shuffles(spark: SparkSession, paths: list[str], bytes_per_partition: in
     costs little on small inputs and keeps partitions within executor memory
     on large ones.  Returns the initial partition count in effect.
     """
-    current = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    floor = max(current, int(initial)) if initial else current
-    wanted = -(-total_bytes(spark, paths) // bytes_per_partition)
+    def as_int(value) -> int:
+        return int(value) if value is not None and str(value).isdigit() else 0
+
+    floor = max(
+        as_int(spark.conf.get("spark.sql.shuffle.partitions", None)),
+        as_int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)),
+    )
+    try:
+        size = total_bytes(spark, paths)
+    except Exception:  # no file-system access from this session: keep the configured count
+        return floor
+    wanted = -(-size // bytes_per_partition)
     if wanted > floor:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(wanted))
         return wanted
