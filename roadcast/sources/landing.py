@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadcast.sources.readings import READING_COLUMNS, READING_SCHEMA
+from pyspark.sql import functions as F
+
+from roadcast.sources.readings import READING_COLUMNS, parse_reading_lines
 
 
 def write_landing(readings: DataFrame, landing_dir: str) -> None:
@@ -24,5 +26,9 @@ def write_landing(readings: DataFrame, landing_dir: str) -> None:
 
 
 def read_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Batch read of every file in the landing folder with the fixed reading schema."""
-    return spark.read.schema(READING_SCHEMA).json(landing_dir).select(*READING_COLUMNS)
+    """Batch read of every line in the landing folder, parsed with the fixed reading schema.
+
+    Same line parser as the stream, so batch and stream reads of a folder agree.
+    """
+    lines = spark.read.text(landing_dir).select(F.col("value").alias("line"))
+    return parse_reading_lines(lines, keep=())

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roadcast.functions.times import parse_iso_utc
 from roadcast.operators.quality import with_reject_reason
 from roadcast.session import configure_session
-from roadcast.sources.readings import READING_COLUMNS, READING_SCHEMA, parse_reading
+from roadcast.sources.readings import READING_COLUMNS, parse_reading
 from roadcast.sources.tables import TableStore
 
 
@@ -33,14 +33,15 @@ def trigger_options(trigger: str | dict) -> dict:
 def reading_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The landing folder as a stream of readings with the fixed schema.
 
-    A line that is not JSON gives a row of NULLs; a weather code written as
-    ``61.0`` is NULL while the rest of the line stays.
+    Files are read line by line and each line is parsed with
+    ``roadcast.sources.readings.parse_reading``, the same expression the
+    batch datasets use, so a line gives exactly one row either way: a line
+    that is not a JSON object (blank ones included) gives a row of NULLs, and
+    a weather code written as ``61.0`` is NULL while the rest of the line
+    stays.
     """
-    configure_session(spark)
-    reader = spark.readStream.schema(READING_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.json(landing_dir).select(*READING_COLUMNS)
+    parsed = line_stream(spark, landing_dir, max_files_per_trigger).select(parse_reading("line").alias("_r"))
+    return parsed.select(*[F.col(f"_r.{c}").alias(c) for c in READING_COLUMNS])
 
 
 def line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -85,19 +85,20 @@ reading_keys = st.sampled_from(["ts", "corridor", "lat", "lon", "temp_c", "preci
 
 @settings(max_examples=4, deadline=None)
 @given(st.lists(st.tuples(st.dictionaries(reading_keys, json_value, max_size=9), st.integers(0, 3)), min_size=1, max_size=40))
-def test_line_parser_agrees_with_file_reader(spark, tmp_path_factory, records):
+def test_landing_reader_agrees_with_line_parser(spark, tmp_path_factory, records):
     import json as _json
 
-    from roadcast.sources.readings import READING_COLUMNS, READING_SCHEMA, parse_reading_lines
+    from roadcast.sources.landing import read_landing
+    from roadcast.sources.readings import parse_reading_lines
 
     lines = []
     for rec, cut in records:
         text = _json.dumps(rec)
         # Made-up damage: some lines are cut short, as a partial write would leave them.
-        lines.append(text[: max(1, len(text) - 3)] if cut == 0 else text)
+        lines.append(text[: max(1, len(text) - 3)] if cut == 0 else ("" if cut == 3 and len(lines) % 5 == 0 else text))
     folder = tmp_path_factory.mktemp("lines")
     (folder / "part.json").write_text("\n".join(lines) + "\n", encoding="utf-8")
-    from_files = spark.read.schema(READING_SCHEMA).json(str(folder)).select(*READING_COLUMNS)
+    from_files = read_landing(spark, str(folder))
     df = spark.createDataFrame([(line,) for line in lines], "line string")
     from_lines = parse_reading_lines(df, keep=())
     assert sorted(map(tuple, from_files.collect()), key=repr) == sorted(map(tuple, from_lines.collect()), key=repr)
