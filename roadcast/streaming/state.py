@@ -28,19 +28,45 @@ from roadcast.sources.readings import READING_COLUMNS
 from roadcast.streaming.ingest import trigger_options
 
 
-def start_upsert_log(updates: DataFrame, log_path: str, checkpoint: str, trigger: str | dict = "availableNow") -> StreamingQuery:
-    """Run an aggregating stream in update mode into an upsert log folder."""
+# State of these views is one row per corridor (or corridor and hour): a few
+# state partitions serve it; thousands would add a task per partition to every
+# micro-batch for nothing.
+MAX_STATE_PARTITIONS = 64
+
+
+def start_upsert_log(
+    updates: DataFrame,
+    log_path: str,
+    checkpoint: str,
+    trigger: str | dict = "availableNow",
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Run an aggregating stream in update mode into an upsert log folder.
+
+    ``state_partitions`` sets the state store's partition count for a new
+    checkpoint (default: the session's shuffle partitions, at most
+    ``MAX_STATE_PARTITIONS``); a restarted query keeps the count recorded in
+    its checkpoint.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{log_path.rstrip('/')}/batch_id={batch_id}")
 
-    return (
-        updates.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger_options(trigger))
-        .start()
-    )
+    spark = updates.sparkSession
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    wanted = state_partitions or min(int(before) if str(before).isdigit() else MAX_STATE_PARTITIONS, MAX_STATE_PARTITIONS)
+    spark.conf.set(key, str(wanted))
+    try:
+        return (
+            updates.writeStream.outputMode("update")
+            .foreachBatch(write_batch)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**trigger_options(trigger))
+            .start()
+        )
+    finally:
+        spark.conf.set(key, before)
 
 
 def read_upsert_log(spark: SparkSession, log_path: str, keys: Sequence[str], schema: StructType | None = None) -> DataFrame:

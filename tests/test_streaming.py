@@ -155,3 +155,18 @@ def test_risk_stream_keeps_newest_reading_when_priors_change(spark, scratch):
     land(landing, [reading("2024-10-01T12:00:00")])
     newer = drain_with(2000)
     assert [(r["ts"], r["incident_count"], r["risk_score"]) for r in newer] == [("2024-10-01T12:00:00", 2000, 40)]
+
+
+def test_state_partitions_are_capped_and_session_setting_restored(spark, scratch):
+    landing = f"{scratch}/landing"
+    land(landing, [reading("2024-10-01T10:00:00")])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "500")
+    try:
+        q = state.start_upsert_log(state.readings_per_corridor_updates(reading_stream(spark, landing)), f"{scratch}/log", f"{scratch}/chk")
+        drain(q)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+        stores = [d for d in os.listdir(f"{scratch}/chk/state/0") if d.isdigit()]
+        assert len(stores) == state.MAX_STATE_PARTITIONS
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
