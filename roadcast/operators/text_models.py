@@ -32,6 +32,7 @@ from roadcast.functions.numbers import plain_number_text
 from roadcast.functions.rules import CATEGORIES, DEFAULT_CATEGORY, keyword_category, known_category
 from roadcast.operators.reports import ranked_top, risk_order
 from roadcast.session import ship_package
+from roadcast.sources.files import exists
 
 TextModel = Callable[[pd.Series], pd.Series]
 
@@ -112,6 +113,19 @@ def train_category_model(
         data.unpersist()
 
 
+def fit_or_load_category_model(pairs: DataFrame, model_path: str, **fit_options) -> PipelineModel:
+    """Load the classifier saved at ``model_path``, or fit it on ``pairs`` and save it there.
+
+    Lets a scheduled job train once and score many times.  An existing model
+    is never overwritten; remove or version the path to retrain.
+    """
+    if exists(pairs.sparkSession, model_path):
+        return PipelineModel.load(model_path)
+    model = train_category_model(pairs, **fit_options)
+    model.save(model_path)
+    return model
+
+
 def classify_with_model(df: DataFrame, model: PipelineModel, text_col: str = "description") -> DataFrame:
     """Add ``incident_category`` predicted by a trained classifier.
 

@@ -91,3 +91,19 @@ def test_alerts_limit_before_generation_and_record_failures(spark):
     assert calls.value <= 8
     template = {r["corridor"]: r["ai_alert"] for r in risk_alerts(risk, None, k=8).collect()}
     assert template["CNULL"] is None and template["C11"].startswith("C11 scores 11/100")
+
+
+def test_classifier_is_saved_once_and_reloaded(spark, scratch):
+    from roadcast.operators.text_models import fit_or_load_category_model, training_pairs
+
+    d = tables("sf0.001")
+    pairs = training_pairs(inputs.raw_incidents(spark, d), inputs.labels(spark, d))
+    path = f"{scratch}/category_model"
+    first = fit_or_load_category_model(pairs, path, max_iter=5)
+    again = fit_or_load_category_model(pairs.limit(0), path)
+    texts = inputs.enriched_incidents(spark, d).select("description")
+    from roadcast.operators.text_models import classify_with_model
+
+    a = sorted(r[0] for r in classify_with_model(texts, first).select("incident_category").collect())
+    b = sorted(r[0] for r in classify_with_model(texts, again).select("incident_category").collect())
+    assert a == b
