@@ -21,10 +21,11 @@ CURRENT_TYPED = "struct<temperature_2m:double,precipitation:double,wind_speed_10
 def parse_reading(line: ColumnOrName) -> Column:
     """Struct of the eight reading fields parsed from one JSON line.
 
-    Same rules as the JSON file reader with the fixed schema: absent or null
-    gives NULL; an integer in a double field is that number; a weather code
-    not written as an integer (``61.0``) is NULL while the other fields stay;
-    a line that is not a JSON object gives all NULLs.
+    The one parser for landed lines, used by batch datasets and streams
+    alike: absent or null gives NULL; an integer in a double field is that
+    number; a weather code not written as an integer (``61.0``) is NULL while
+    the other fields stay; a line that is not a JSON object (blank included)
+    gives all NULLs.
     """
     return F.from_json(col(line), READING_SCHEMA)
 
