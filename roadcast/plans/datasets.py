@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from roadcast.functions.numbers import rounded_mean_1dp
 from roadcast.functions.scoring import FROST_LIMIT_C, PRECIP_LIMIT_MM, WIND_LIMIT_KMH, weather_code_points
+from roadcast.functions.times import parse_iso_utc
 from roadcast.operators import incidents as inc
+from roadcast.operators.latest import READING_ORDER, latest_per_key
 from roadcast.operators import quality, reports, risk
 from roadcast.operators.latest import latest_per_corridor as _latest_per_corridor
 from roadcast.operators.matching import best_road_match as _best_road_match
@@ -394,3 +396,48 @@ def category_duration_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame
         F.sum(F.col("duration_min").cast("long")).alias("_s"),
     )
     return g.select("incident_category", "hour", "n", "n_with_duration", rounded_mean_1dp("_s", "n_with_duration").alias("avg_duration_min"))
+
+
+def incident_revision_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents re-sent with a different end time: first and last end time and how the duration moved.
+
+    Per incident_id, over rows with a parsed end time: the earliest and the
+    latest end time (each with its row's duration, the greatest duration on
+    ties), kept when the two differ.  Partial aggregations, so a heavily
+    repeated id is combined map-side.
+    """
+    t = inputs.typed_incidents(spark, tables_dir).where(F.col("end_time").isNotNull())
+    g = t.groupBy("incident_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.min("end_time").alias("first_end_time"),
+        F.max(F.struct("end_time", "duration_min")).alias("_last"),
+    )
+    first = t.join(g.select("incident_id", "first_end_time"), "incident_id").where(F.col("end_time") == F.col("first_end_time"))
+    first = first.groupBy("incident_id").agg(F.max("duration_min").alias("first_duration_min"))
+    changed = g.where(F.col("_last.end_time") > F.col("first_end_time"))
+    out = changed.join(first, "incident_id").select(
+        "incident_id",
+        "n_rows",
+        "first_end_time",
+        F.col("_last.end_time").alias("last_end_time"),
+        ((F.unix_seconds(F.col("_last.end_time")) - F.unix_seconds("first_end_time")) / F.lit(60)).alias("end_shift_minutes"),
+        "first_duration_min",
+        F.col("_last.duration_min").alias("last_duration_min"),
+    )
+    return out
+
+
+def corridor_weather_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per monitored corridor and UTC day: hours with readings, and hours per weather-code points band.
+
+    Each hour is judged by its newest reading (as in the hourly risk
+    history), so a corridor-hour counts once whatever its number of lines.
+    """
+    r = inputs.readings(spark, tables_dir).join(inputs.corridors(spark, tables_dir).select("corridor"), "corridor")
+    timed = r.withColumn("_t", parse_iso_utc("ts")).where(F.col("_t").isNotNull()).withColumn("hour_start", F.date_trunc("hour", "_t"))
+    per_hour = latest_per_key(timed, ["corridor", "hour_start"], READING_ORDER)
+    pts = weather_code_points("weather_code")
+    return per_hour.groupBy("corridor", F.to_date("hour_start").alias("day")).agg(
+        F.count(F.lit(1)).alias("hours"),
+        *[F.count(F.when(pts == p, F.lit(1))).alias(f"hours_{p}") for p in (40, 30, 25, 20, 10, 0)],
+    )

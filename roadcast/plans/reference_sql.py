@@ -570,3 +570,36 @@ CATEGORY_DURATION_BY_HOUR_SQL = _with(_TYPED, _ENRICHED) + f"""
 SELECT incident_category, hour, count(*) AS n, count(duration_min) AS n_with_duration,
   {_mean_1dp('CAST(sum(duration_min) AS BIGINT)', 'count(duration_min)')} AS avg_duration_min
 FROM enriched WHERE hour IS NOT NULL GROUP BY 1, 2"""
+
+INCIDENT_REVISION_DELTA_SQL = _with(_TYPED) + """,
+timed_rows AS (SELECT * FROM typed WHERE end_time IS NOT NULL),
+g AS (
+  SELECT incident_id, count(*) AS n_rows, min(end_time) AS first_end_time, max(end_time) AS last_end_time
+  FROM timed_rows GROUP BY 1
+)
+SELECT g.incident_id, g.n_rows, g.first_end_time, g.last_end_time,
+  (epoch(g.last_end_time) - epoch(g.first_end_time)) / 60.0 AS end_shift_minutes,
+  (SELECT max(duration_min) FROM timed_rows f WHERE f.incident_id = g.incident_id AND f.end_time = g.first_end_time) AS first_duration_min,
+  (SELECT max(duration_min) FROM timed_rows l WHERE l.incident_id = g.incident_id AND l.end_time = g.last_end_time) AS last_duration_min
+FROM g WHERE g.last_end_time > g.first_end_time"""
+
+CORRIDOR_WEATHER_EXPOSURE_SQL = _with(_READINGS, _TIMED) + """,
+per_hour AS (
+  SELECT * FROM (
+    SELECT *, date_trunc('hour', t) AS hour_start, row_number() OVER (PARTITION BY corridor, date_trunc('hour', t)
+      ORDER BY ts DESC NULLS LAST, temp_c DESC NULLS LAST, precip_mm DESC NULLS LAST, wind_kmh DESC NULLS LAST,
+      weather_code DESC NULLS LAST, lat DESC NULLS LAST, lon DESC NULLS LAST) AS rn
+    FROM timed WHERE t IS NOT NULL AND corridor IN (SELECT corridor FROM corridors)) WHERE rn = 1
+),
+pts AS (
+  SELECT corridor, hour_start,
+    CASE WHEN weather_code IN (95, 96, 99) THEN 40 WHEN weather_code IN (65, 75, 82, 86) THEN 30
+         WHEN weather_code IN (45, 48) THEN 25 WHEN weather_code IN (63, 73, 81, 85) THEN 20
+         WHEN weather_code IN (51, 53, 55, 61, 71, 80) THEN 10 ELSE 0 END AS p
+  FROM per_hour
+)
+SELECT corridor, CAST(hour_start AS DATE) AS day, count(*) AS hours,
+  count(*) FILTER (WHERE p = 40) AS hours_40, count(*) FILTER (WHERE p = 30) AS hours_30,
+  count(*) FILTER (WHERE p = 25) AS hours_25, count(*) FILTER (WHERE p = 20) AS hours_20,
+  count(*) FILTER (WHERE p = 10) AS hours_10, count(*) FILTER (WHERE p = 0) AS hours_0
+FROM pts GROUP BY 1, 2"""
