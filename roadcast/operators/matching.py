@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from roadcast.functions.keys import MIN_ROAD_KEY_LENGTH, key_substrings, road_key
 
+
 def match_order():
     """Most specific first: longest road text, most incidents, then smallest road."""
     return (F.length("road").desc(), F.col("incident_count").desc(), F.col("road").asc())
@@ -25,7 +26,8 @@ def match_order():
 
 def road_keys(raw: DataFrame, road_col: str = "road_inc") -> DataFrame:
     """Each distinct non-NULL road name and its matching key."""
-    return raw.where(F.col(road_col).isNotNull()).select(road_col).distinct().select(road_col, road_key(road_col).alias("road_key"))
+    names = raw.where(F.col(road_col).isNotNull()).select(road_col).distinct()
+    return names.select(road_col, road_key(road_col).alias("road_key"))
 
 
 def containment_join(

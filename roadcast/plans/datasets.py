@@ -395,7 +395,8 @@ def category_duration_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame
         F.count("duration_min").alias("n_with_duration"),
         F.sum(F.col("duration_min").cast("long")).alias("_s"),
     )
-    return g.select("incident_category", "hour", "n", "n_with_duration", rounded_mean_1dp("_s", "n_with_duration").alias("avg_duration_min"))
+    mean = rounded_mean_1dp("_s", "n_with_duration").alias("avg_duration_min")
+    return g.select("incident_category", "hour", "n", "n_with_duration", mean)
 
 
 def incident_revision_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -412,7 +413,8 @@ def incident_revision_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min("end_time").alias("first_end_time"),
         F.max(F.struct("end_time", "duration_min")).alias("_last"),
     )
-    first = t.join(g.select("incident_id", "first_end_time"), "incident_id").where(F.col("end_time") == F.col("first_end_time"))
+    first = t.join(g.select("incident_id", "first_end_time"), "incident_id")
+    first = first.where(F.col("end_time") == F.col("first_end_time"))
     first = first.groupBy("incident_id").agg(F.max("duration_min").alias("first_duration_min"))
     changed = g.where(F.col("_last.end_time") > F.col("first_end_time"))
     out = changed.join(first, "incident_id").select(
