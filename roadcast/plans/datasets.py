@@ -23,7 +23,7 @@ from roadcast.operators.matching import containment_join as _containment_join
 from roadcast.operators.matching import rank_matches as _rank_matches
 from roadcast.operators.matching import road_keys
 from roadcast.operators.text_models import alert_prompts as _alert_prompts
-from roadcast.operators.text_models import classify_with_model, train_category_model, training_pairs
+from roadcast.operators.text_models import classify_with_model, latest_reviews, train_category_model, training_pairs
 from roadcast.operators.text_models import risk_alerts as _risk_alerts
 from roadcast.plans import inputs
 from roadcast.session import checkpoint_dir
@@ -443,3 +443,20 @@ def corridor_weather_exposure(spark: SparkSession, tables_dir: str) -> DataFrame
         F.count(F.lit(1)).alias("hours"),
         *[F.count(F.when(pts == p, F.lit(1))).alias(f"hours_{p}") for p in (40, 30, 25, 20, 10, 0)],
     )
+
+
+def reviewer_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per analyst: reviews given, how many match the incident's latest review, and the share.
+
+    The latest review per incident (greatest reviewed_at, then the smallest
+    category) is the reference; an analyst's own latest review counts as
+    agreeing with itself.
+    """
+    labels = inputs.labels(spark, tables_dir)
+    latest = latest_reviews(labels).withColumnRenamed("category", "_latest")
+    j = labels.join(latest, "incident_id")
+    g = j.groupBy("reviewer").agg(
+        F.count(F.lit(1)).alias("n_reviews"),
+        F.count(F.when(F.col("category") == F.col("_latest"), F.lit(1))).alias("n_agree"),
+    )
+    return g.select("reviewer", "n_reviews", "n_agree", (F.col("n_agree") / F.col("n_reviews")).alias("agreement"))

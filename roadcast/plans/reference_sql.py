@@ -603,3 +603,14 @@ SELECT corridor, CAST(hour_start AS DATE) AS day, count(*) AS hours,
   count(*) FILTER (WHERE p = 25) AS hours_25, count(*) FILTER (WHERE p = 20) AS hours_20,
   count(*) FILTER (WHERE p = 10) AS hours_10, count(*) FILTER (WHERE p = 0) AS hours_0
 FROM pts GROUP BY 1, 2"""
+
+REVIEWER_AGREEMENT_SQL = """
+WITH latest_label AS (
+  SELECT incident_id, category AS latest FROM (
+    SELECT *, row_number() OVER (PARTITION BY incident_id ORDER BY reviewed_at DESC, category ASC) AS rn
+    FROM incident_labels) WHERE rn = 1
+)
+SELECT reviewer, count(*) AS n_reviews, count(*) FILTER (WHERE category = latest) AS n_agree,
+  count(*) FILTER (WHERE category = latest) / count(*) AS agreement
+FROM incident_labels JOIN latest_label USING (incident_id)
+GROUP BY 1"""
