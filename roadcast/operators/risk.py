@@ -76,14 +76,14 @@ def hourly_risk_history(readings: DataFrame, priors: DataFrame) -> DataFrame:
     return score_readings(per_hour, matches).select("corridor", "hour_start", "road", "ts", "risk_score")
 
 
-def risk_per_refresh(readings: DataFrame, priors: DataFrame) -> DataFrame:
-    """Replay landed files in order; emit a corridor's new score when a file brings a newer reading.
+def refresh_rows(readings: DataFrame, priors: DataFrame) -> DataFrame:
+    """Replay landed files in order; one scored row whenever a file brings a corridor a newer reading.
 
     For each file and matched corridor the file's newest line is compared with
     the newest line of all earlier files (a running maximum over files,
     partitioned by corridor, on one row per file and corridor).  Late and
     repeated lines give no row; the last row per corridor equals its
-    ``corridor_risk`` row.
+    ``corridor_risk`` row.  Rows carry the reading, the match and the score.
     """
     lines = readings.where(F.col("corridor").isNotNull())
     per_file = lines.groupBy("landed_file", "corridor").agg(
@@ -93,8 +93,12 @@ def risk_per_refresh(readings: DataFrame, priors: DataFrame) -> DataFrame:
     ranked = per_file.withColumn("_before", F.max("_best").over(w))
     fresh = ranked.where(F.col("_before").isNull() | (F.col("_best") > F.col("_before")))
     fresh = fresh.select("landed_file", "corridor", *[F.col(f"_best.{c}").alias(c) for c in READING_ORDER])
-    matches = corridor_matches(lines, priors)
-    return score_readings(fresh, matches).select("landed_file", "corridor", "road", "ts", "risk_score")
+    return score_readings(fresh, corridor_matches(lines, priors))
+
+
+def risk_per_refresh(readings: DataFrame, priors: DataFrame) -> DataFrame:
+    """Each corridor's new score whenever a landed file brings it a newer reading."""
+    return refresh_rows(readings, priors).select("landed_file", "corridor", "road", "ts", "risk_score")
 
 
 def weather_severity(readings: DataFrame) -> DataFrame:

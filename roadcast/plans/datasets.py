@@ -23,6 +23,7 @@ from roadcast.operators.matching import containment_join as _containment_join
 from roadcast.operators.matching import rank_matches as _rank_matches
 from roadcast.operators.matching import road_keys
 from roadcast.operators.text_models import alert_prompts as _alert_prompts
+from roadcast.operators.text_models import prompt_column
 from roadcast.operators.text_models import classify_with_model, latest_reviews, train_category_model, training_pairs
 from roadcast.operators.text_models import risk_alerts as _risk_alerts
 from roadcast.plans import inputs
@@ -460,3 +461,9 @@ def reviewer_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.when(F.col("category") == F.col("_latest"), F.lit(1))).alias("n_agree"),
     )
     return g.select("reviewer", "n_reviews", "n_agree", (F.col("n_agree") / F.col("n_reviews")).alias("agreement"))
+
+
+def corridor_alert_history(spark: SparkSession, tables_dir: str, region: str = "local") -> DataFrame:
+    """The alert prompt each matched corridor would have had at every refresh that changed its reading."""
+    rows = risk.refresh_rows(inputs.readings(spark, tables_dir), inputs.priors(spark, tables_dir))
+    return rows.select("landed_file", "corridor", "road", "ts", "risk_score", prompt_column(region).alias("prompt"))

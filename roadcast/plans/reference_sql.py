@@ -407,7 +407,7 @@ hourly AS (
 
 HOURLY_RISK_HISTORY_SQL = _HOURLY_CHAIN + "\nSELECT * FROM hourly"
 
-RISK_PER_REFRESH_SQL = (
+_REFRESH_CHAIN = (
     "WITH "
     + ",".join(
         [
@@ -442,11 +442,27 @@ fresh AS (
 )""",
         ]
     )
-    + f"""
-SELECT f.landed_file, f.corridor, b.road, f.ts, CAST({_score('b.incident_count')} AS INTEGER) AS risk_score
-FROM fresh f JOIN best b USING (corridor)"""
+    + f""",
+refreshed AS (
+  SELECT f.landed_file, f.corridor, b.road, f.ts, f.precip_mm, f.wind_kmh, f.weather_code, b.incident_count,
+    CAST({_score('b.incident_count')} AS INTEGER) AS risk_score
+  FROM fresh f JOIN best b USING (corridor)
+)"""
 )
 
+RISK_PER_REFRESH_SQL = _REFRESH_CHAIN + "\nSELECT landed_file, corridor, road, ts, risk_score FROM refreshed"
+
+CORRIDOR_ALERT_HISTORY_SQL = _REFRESH_CHAIN + """
+SELECT landed_file, corridor, road, ts, risk_score,
+  'You are a local traffic operations analyst. In one sentence, explain the risk for ' || corridor
+  || ' given risk score ' || CAST(risk_score AS VARCHAR) || '/100, '
+  || CAST(precip_mm AS VARCHAR) || 'mm precip, ' || CAST(wind_kmh AS VARCHAR) || 'km/h wind, weather code '
+  || CAST(weather_code AS VARCHAR) || ', and ' || CAST(coalesce(incident_count, 0) AS VARCHAR)
+  || ' historical incidents on this corridor.' AS prompt
+FROM refreshed"""
+
+
+
 RISK_LEADERBOARD_SQL = "WITH " + _RISK_CHAIN + """
 SELECT corridor, road, risk_score, weather_code, temp_c, precip_mm, wind_kmh, incident_count,
   CAST(row_number() OVER (ORDER BY risk_score DESC, corridor ASC) AS INTEGER) AS rank
