@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadcast.llm.texts import shared_folder
+
 TURN_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 
 
@@ -28,14 +30,13 @@ def order_turns(turns: DataFrame) -> DataFrame:
     return placed.withColumn("begun", F.struct(*(value.alias(f"h{n}") for n, value in enumerate(rolling))))
 
 
-def maximal_conversations(turns: DataFrame) -> DataFrame:
+def maximal_conversations(placed: DataFrame) -> DataFrame:
     """The distinct conversations that no longer one begins with: conv_id (the smallest of equal ones), n_turns, n_copies, n_snapshots.
 
     n_copies: conversations with the same turns, itself included; n_snapshots:
-    shorter logged conversations, copies included, that it continues.  Turns
-    without conv_id belong to no conversation and are left out.
+    shorter logged conversations, copies included, that it continues.  `placed`
+    comes from order_turns.
     """
-    placed = order_turns(turns.where("conv_id IS NOT NULL"))
     whole = placed.groupBy("conv_id").agg(F.max("place").alias("n_turns"), F.max_by("begun", "place").alias("begun"))
     distinct = whole.groupBy("begun", "n_turns").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
     # Only one of equal conversations lends its beginnings, so a frequent first turn comes from distinct conversations alone.
@@ -53,9 +54,11 @@ def format_conversations(turns: DataFrame, template: str = TURN_TEMPLATE) -> Dat
     """Chat text of every maximal conversation: conv_id, n_turns, n_copies, n_snapshots, text.
 
     `template` is a format string for one turn that takes role and text; a NULL
-    role reads as `user`, a NULL text as empty.  An empty table gives no rows.
+    role reads as `user`, a NULL text as empty.  Turns without conv_id belong to no
+    conversation and are left out; an empty table gives no rows.
     """
-    placed = order_turns(turns.where("conv_id IS NOT NULL"))
+    shared_folder(turns.sparkSession)
+    placed = order_turns(turns.where("conv_id IS NOT NULL")).checkpoint()
     rendered = F.format_string(template, F.coalesce("role", F.lit("user")), F.coalesce("text", F.lit("")))
     texts = placed.groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("place", rendered.alias("text")))).alias("turns"))
-    return maximal_conversations(turns).join(texts, "conv_id").select("conv_id", "n_turns", "n_copies", "n_snapshots", F.array_join("turns.text", "").alias("text"))
+    return maximal_conversations(placed).join(texts, "conv_id").select("conv_id", "n_turns", "n_copies", "n_snapshots", F.array_join("turns.text", "").alias("text"))

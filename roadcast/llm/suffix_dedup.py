@@ -20,23 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadcast.llm.shared_windows import least_in_reach, minimizers, shared_windows, starts_by_id
-from roadcast.llm.texts import in_pieces, mix, shared_folder, spread, utf8
+from roadcast.llm.texts import eight_bytes, in_pieces, mix, shared_folder, spread, utf8
 
 ANCHOR = 16
 #: Suffixes that a task sorts at a time, if no single anchor has more.
 SORTED_AT_ONCE = 200_000
 
 
-def eight_bytes(data: np.ndarray) -> np.ndarray:
-    """The big-endian number in the eight bytes from each place on; zeros follow the end."""
-    padded = np.concatenate([data, np.zeros(16 - len(data) % 8, np.uint8)])
-    out = np.empty(len(padded) - 8, np.uint64)
-    for shift in range(8):
-        part = np.frombuffer(padded[shift : shift + (len(out) - shift + 7) // 8 * 8].tobytes(), ">u8")
-        out[shift::8] = part
-    return out[: len(data)]
-
-
 def anchor_hashes(data: np.ndarray) -> np.ndarray:
     """A hash of the ANCHOR bytes from each place on."""
     words = eight_bytes(data)

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from roadcast.session import checkpoint_dir, configure_session, ship_package
 from roadcast.sources.tables import read_parquet_table
 
+#: Rows that Spark hands to a task at a time; texts are long.
+ROWS_PER_BATCH = 2000
 #: Bytes of text that a task turns into arrays at a time.
 PIECE_BYTES = 2_000_000
 
@@ -21,6 +23,7 @@ def corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One input table, after pinning the session settings and making task code available."""
     configure_session(spark)
     ship_package()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_PER_BATCH))
     return read_parquet_table(spark, tables_dir, name)
 
 
@@ -60,6 +63,16 @@ def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(total, dtype=np.int64) + np.repeat(starts - (ends - lengths), lengths)
 
 
+def eight_bytes(data: np.ndarray) -> np.ndarray:
+    """The big-endian number in the eight bytes from each place on; zeros follow the end."""
+    padded = np.concatenate([data, np.zeros(16 - len(data) % 8, np.uint8)])
+    out = np.empty(len(padded) - 8, np.uint64)
+    for shift in range(8):
+        part = np.frombuffer(padded[shift : shift + (len(out) - shift + 7) // 8 * 8].tobytes(), ">u8")
+        out[shift::8] = part
+    return out[: len(data)]
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """A well-spread 64-bit value for each 64-bit value (multiply, shift and xor)."""
     values = values * np.uint64(0x9E3779B97F4A7C15)
