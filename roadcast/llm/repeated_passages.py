@@ -65,7 +65,7 @@ def remove_repeated_passages(docs: DataFrame, passage_words: int = 50, first_wor
         return _gathered(found)
 
     length = min(first_words, passage_words)
-    repeated = shared_windows(known, sampled, smaller_only=False)
+    repeated = shared_windows(known, sampled, smaller_only=length == passage_words)
     while length < passage_words:
         shorter, length = length, min(2 * length, passage_words)
         repeated = shared_windows(known.join(starts_by_id(repeated), "id"), _extended(shorter, length, passage_words), smaller_only=length == passage_words)
