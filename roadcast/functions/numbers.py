@@ -31,10 +31,14 @@ def plain_number_text(value: ColumnOrName) -> Column:
 
     Doubles print with at least one fractional digit (5.0, 0.4, 12.35).  Very
     large or small magnitudes, which the JVM prints in E-notation, are
-    expanded to plain decimals.
+    expanded by moving the decimal point, so no digit is lost.
     """
-    v = col(value)
-    as_text = v.cast("string")
-    plain = F.regexp_replace(F.format_string("%.10f", v), r"(\.[0-9]*?)0+$", "$1")
-    plain = F.regexp_replace(plain, r"\.$", ".0")
-    return F.when(as_text.contains("E"), plain).otherwise(as_text)
+    text = col(value).cast("string")
+    sign, lead, rest, exponent = (F.regexp_extract(text, r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$", part) for part in range(1, 5))
+    places = exponent.try_cast("int")
+    digits = F.when(rest == "0", "").otherwise(rest)
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -places - 1), lead, digits)
+    whole = F.substring(F.rpad(digits, F.greatest(places, F.length(digits)), "0"), F.lit(1), places)
+    fraction = F.substring(digits, places + 1, F.length(digits))
+    large = F.concat(sign, lead, whole, F.lit("."), F.when(fraction == "", "0").otherwise(fraction))
+    return F.when(places < 0, small).when(places >= 0, large).otherwise(text)

@@ -14,7 +14,7 @@ INCIDENT_TIME_FORMAT = "M/d/yyyy H:mm"
 INCIDENT_TIME_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$"
 
 # Reading clocks are ISO 8601 in UTC without offset, with an optional fraction.
-ISO_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$"
+ISO_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
 
 
 def parse_incident_time(text: ColumnOrName) -> Column:
@@ -45,9 +45,12 @@ def duration_minutes(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 
 def parse_iso_utc(text: ColumnOrName) -> Column:
-    """Timestamp from ISO ``yyyy-MM-ddTHH:mm:ss[.fraction]`` text, else NULL."""
+    """Timestamp from ISO ``yyyy-MM-ddTHH:mm:ss[.fraction]`` text, else NULL.
+
+    A fraction may have any length; digits beyond microseconds are dropped.
+    """
     t = col(text)
-    return F.when(t.rlike(ISO_TIME_SHAPE), F.try_to_timestamp(t))
+    return F.when(t.rlike(ISO_TIME_SHAPE), F.try_to_timestamp(F.regexp_replace(t, r"(\.[0-9]{6})[0-9]+$", "$1")))
 
 
 def minutes_between(later: ColumnOrName, earlier: ColumnOrName) -> Column:

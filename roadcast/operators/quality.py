@@ -155,16 +155,17 @@ def road_name_variants(raw: DataFrame) -> DataFrame:
 
 
 # Landed files are named weather_<epoch seconds of the write>.json.
-LANDED_FILE_EPOCH = r"([0-9]+)\.json$"
+LANDED_FILE_EPOCH = r"^weather_([0-9]+)\.json$"
 
 
 def landing_lag(readings: DataFrame) -> DataFrame:
     """Per landed file: when it was written, its line count and how far its newest reading lags the write.
 
-    The write time comes from the file name; readings whose ts does not read
+    The write time comes from the file name, NULL (as is the lag) for a file
+    named otherwise; readings whose ts does not read
     as an ISO time are counted but not used for the lag.
     """
-    written = F.timestamp_seconds(F.regexp_extract("landed_file", LANDED_FILE_EPOCH, 1).cast("long"))
+    written = F.timestamp_seconds(F.regexp_extract("landed_file", LANDED_FILE_EPOCH, 1).try_cast("long"))
     timed = readings.withColumn("_t", parse_iso_utc("ts"))
     g = timed.groupBy("landed_file").agg(F.count(F.lit(1)).alias("n_lines"), F.max("_t").alias("newest_ts"))
     g = g.withColumn("written_at", written)

@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadcast.operators.incidents import enrich_incidents, road_priors, type_incidents
-from roadcast.session import configure_session, size_shuffles
+from roadcast.session import configure_session
 from roadcast.sources.readings import parse_reading_lines
 from roadcast.sources.tables import read_parquet_table
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one input table, after pinning session settings and sizing shuffles to its size."""
+    """Read one input table, after pinning session settings."""
     configure_session(spark)
-    size_shuffles(spark, [f"{tables_dir.rstrip('/')}/{name}.parquet"])
     return read_parquet_table(spark, tables_dir, name)
 
 

@@ -4,20 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from roadcast.sources.files import total_bytes
-
 # Incident times carry no zone and are read as UTC; reading times are UTC.
 SESSION_TIME_ZONE = "UTC"
 
 
-def configure_session(spark: SparkSession) -> SparkSession:
+def configure_session(spark: SparkSession, shuffle_partitions: int | None = None) -> SparkSession:
     """Pin the settings that change results.
 
     Only the session time zone changes answers: times without a zone are read
     in it, and hour, weekday and durations across a clock change depend on
     it.  Adaptive execution is switched on so joins against small derived
     tables (priors, corridor matches) are re-planned from runtime sizes.
+    ``shuffle_partitions`` sets the session's number of shuffle partitions;
+    the session keeps its own by default.
     """
+    if shuffle_partitions is not None:
+        spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark.conf.set("spark.sql.session.timeZone", SESSION_TIME_ZONE)
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -45,32 +47,3 @@ def ship_package() -> None:
 
     cloudpickle.register_pickle_by_value(roadcast)
 
-
-# Input bytes (compressed, on disk) per shuffle partition: about 64 MB of
-# Parquet expands to a few hundred MB in memory, which fits an executor core.
-INPUT_BYTES_PER_SHUFFLE_PARTITION = 64 * 1024 * 1024
-
-
-def size_shuffles(spark: SparkSession, paths: list[str], bytes_per_partition: int = INPUT_BYTES_PER_SHUFFLE_PARTITION) -> int:
-    """Raise the initial shuffle partition count to fit the inputs; never lower it.
-
-    Adaptive execution then coalesces small partitions, so a generous start
-    costs little on small inputs and keeps partitions within executor memory
-    on large ones.  Returns the initial partition count in effect.
-    """
-    def as_int(value) -> int:
-        return int(value) if value is not None and str(value).isdigit() else 0
-
-    floor = max(
-        as_int(spark.conf.get("spark.sql.shuffle.partitions", None)),
-        as_int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)),
-    )
-    try:
-        size = total_bytes(spark, paths)
-    except Exception:  # no file-system access from this session: keep the configured count
-        return floor
-    wanted = -(-size // bytes_per_partition)
-    if wanted > floor:
-        spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(wanted))
-        return wanted
-    return floor

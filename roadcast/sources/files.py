@@ -1,4 +1,4 @@
-"""File-system metadata (existence, listings, sizes) for any store Spark can read.
+"""File-system metadata (existence, listings) for any store Spark can read.
 
 Goes through the session's Hadoop file system, so the same calls work for
 local folders, HDFS and object stores.  Only metadata is touched.
@@ -26,13 +26,3 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [st.getPath().getName() for st in fs.listStatus(p)]
-
-
-def total_bytes(spark: SparkSession, paths: list[str]) -> int:
-    """Total size of the files under ``paths``."""
-    total = 0
-    for path in paths:
-        fs, p = _fs_path(spark, path)
-        if fs.exists(p):
-            total += fs.getContentSummary(p).getLength()
-    return total

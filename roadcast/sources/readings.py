@@ -14,6 +14,9 @@ READING_SCHEMA = (
 )
 READING_COLUMNS = ("ts", "corridor", "lat", "lon", "temp_c", "precip_mm", "wind_kmh", "weather_code")
 
+# Only what the JSON standard allows: double quotes, and no NaN or Infinity.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 # Provider response: the fields read from the ``current`` object.
 CURRENT_TYPED = "struct<temperature_2m:double,precipitation:double,wind_speed_10m:double,weather_code:int>"
 
@@ -27,7 +30,7 @@ def parse_reading(line: ColumnOrName) -> Column:
     the other fields stay; a line that is not a JSON object (blank included)
     gives all NULLs.
     """
-    return F.from_json(col(line), READING_SCHEMA)
+    return F.when(json_object(line).isNotNull(), F.from_json(col(line), READING_SCHEMA, STRICT_JSON))
 
 
 def parse_reading_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("landed_file", "line_no")) -> DataFrame:
@@ -38,8 +41,19 @@ def parse_reading_lines(lines: DataFrame, line_col: str = "line", keep: tuple[st
 
 
 def json_object(text: ColumnOrName) -> Column:
-    """The text as a JSON object of raw member texts, NULL when it is not one."""
-    return F.from_json(col(text), "map<string,string>")
+    """The text as a JSON object of raw member texts, NULL when it is not exactly one valid object.
+
+    A parser stops after the first object of a text.  Read as the elements of
+    an array, anything that follows the object is an error or a second element.
+    """
+    elements = F.from_json(F.concat(F.lit("["), col(text), F.lit("]")), "array<map<string,string>>", STRICT_JSON)
+    return F.when(F.size(elements) == 1, F.element_at(elements, 1))
+
+
+def current_members(body: ColumnOrName) -> Column:
+    """Raw member texts of a response's object member ``current``; NULL without one or if the body is not a JSON object."""
+    members = F.from_json(col(body), "struct<current:map<string,string>>", STRICT_JSON).getField("current")
+    return F.when(json_object(body).isNotNull(), members)
 
 
 def flatten_responses(responses: DataFrame) -> DataFrame:
@@ -53,8 +67,8 @@ def flatten_responses(responses: DataFrame) -> DataFrame:
     absent or null; weather_code is 0 when absent and NULL when null or not an
     integer.
     """
-    typed = F.from_json("body", f"struct<current:{CURRENT_TYPED}>").getField("current")
-    present = F.from_json("body", "struct<current:map<string,string>>").getField("current")
+    typed = F.from_json("body", f"struct<current:{CURRENT_TYPED}>", STRICT_JSON).getField("current")
+    present = current_members("body")
     zero = F.lit(0.0)
     out = responses.select(
         "response_id",
@@ -89,7 +103,7 @@ def response_outcome(status: ColumnOrName = "status", body: ColumnOrName = "body
     unusable.
     """
     s = col(status)
-    has_current = F.from_json(col(body), "struct<current:map<string,string>>").getField("current").isNotNull()
+    has_current = current_members(body).isNotNull()
     return (
         F.when(s.isNull(), F.lit("timeout"))
         .when(s != 200, F.lit("http_error"))

@@ -129,13 +129,3 @@ def load_incident_csv(spark: SparkSession, csv_path: str, store: TableStore, tab
     """
     stored = store.overwrite(read_incident_csv(spark, csv_path), table)
     return stored, stored.count()
-
-
-def define_view(spark: SparkSession, sql_body: str, name: str) -> DataFrame:
-    """Create or replace a named view from SQL text.
-
-    The view stores the query, not its result, so every read reflects rows
-    appended to the underlying tables since it was defined.
-    """
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {sql_body}")
-    return spark.table(name)

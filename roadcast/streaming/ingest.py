@@ -45,13 +45,13 @@ def reading_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
 
 
 def line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landing folder as a stream of raw lines with their file path."""
+    """The landing folder as a stream of raw lines with their file name."""
     configure_session(spark)
     reader = spark.readStream.format("text")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.load(landing_dir)
-    return raw.select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("landed_file"))
+    return raw.select(F.col("value").alias("line"), F.col("_metadata.file_name").alias("landed_file"))
 
 
 def append_stream_to_table(
@@ -112,23 +112,50 @@ def drain(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
+def stream_id(batch: DataFrame) -> str:
+    """Id of the streaming query that a micro-batch belongs to; it stays with the query's checkpoint."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
+def replace_batch(batch: DataFrame, batch_id: int, store: TableStore, table: str) -> None:
+    """Put a micro-batch's rows in a named table in place of an earlier attempt at the same batch.
+
+    The table is partitioned by the streaming query's id and the batch number,
+    so only a replay of a batch replaces rows: another stream, or a new
+    checkpoint, that writes to the table adds its own.
+    """
+    spark = batch.sparkSession
+    rows = batch.withColumns({"stream_id": F.lit(stream_id(batch)), "batch_id": F.lit(batch_id).cast("long")})
+    if not spark.catalog.tableExists(store.name(table)):
+        store.ensure_schema(spark)
+        empty = rows.limit(0).write.format(store.format).mode("append").partitionBy("stream_id", "batch_id")
+        empty.option("path", store.path(table)).saveAsTable(store.name(table))
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    # Replace only the partitions that the rows belong to, not the table.
+    spark.conf.set(key, "dynamic")
+    try:
+        rows.write.insertInto(store.name(table), overwrite=True)
+    finally:
+        spark.conf.set(key, before)
+
+
 def ingest_with_quarantine(
     spark: SparkSession,
     landing_dir: str,
     corridors: DataFrame,
-    readings_path: str,
-    quarantine_path: str,
+    store: TableStore,
     checkpoint: str,
+    table: str = "weather_live",
+    quarantine_table: str = "reading_quarantine",
     trigger: str | dict = "availableNow",
 ) -> StreamingQuery:
-    """Stream landed lines: valid ones to the readings folder, invalid ones to the quarantine.
+    """Stream landed lines: valid ones to the readings table, invalid ones to the quarantine table.
 
     Each line is judged by ``roadcast.operators.quality.reject_reason``
     (malformed, missing_ts, unknown_corridor, bad_code) against the monitored
-    corridors, a static table joined to every micro-batch.  Each micro-batch
-    is written to its own ``batch_id=<n>`` folder in both outputs with
-    overwrite, so a batch replayed after a failure replaces its earlier
-    attempt instead of duplicating it.
+    corridors, a static table joined to every micro-batch.  A batch replayed
+    after a failure replaces its earlier attempt in both tables.
     """
     lines = line_stream(spark, landing_dir)
 
@@ -136,9 +163,9 @@ def ingest_with_quarantine(
         judged = with_reject_reason(batch, corridors).persist()
         try:
             parsed = judged.where(F.col("reason").isNull()).select(parse_reading("line").alias("_r")).select("_r.*")
-            parsed.write.mode("overwrite").parquet(f"{readings_path.rstrip('/')}/batch_id={batch_id}")
+            replace_batch(parsed, batch_id, store, table)
             rejects = judged.where(F.col("reason").isNotNull()).select("landed_file", "line", "reason")
-            rejects.write.mode("overwrite").parquet(f"{quarantine_path.rstrip('/')}/batch_id={batch_id}")
+            replace_batch(rejects, batch_id, store, quarantine_table)
         finally:
             judged.unpersist()
 
@@ -148,8 +175,3 @@ def ingest_with_quarantine(
         .trigger(**trigger_options(trigger))
         .start()
     )
-
-
-def read_batches(spark: SparkSession, path: str, columns=READING_COLUMNS) -> DataFrame:
-    """Read a folder of ``batch_id=<n>`` outputs as one table."""
-    return spark.read.parquet(path).select(*columns)

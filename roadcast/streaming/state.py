@@ -2,10 +2,10 @@
 
 Each view is a streaming aggregation whose state holds one row per key
 (corridor, or corridor and hour).  Changed rows are emitted in update mode
-and appended by micro-batch to an upsert log (``batch_id=<n>`` folders,
-overwritten on replay, so a retried batch is not counted twice);
-``read_upsert_log`` merges the log into the current view by taking each
-key's row from its latest batch.  Restarting on the same checkpoint
+and appended by micro-batch to an upsert log (a folder for each streaming
+query and batch, overwritten on replay, so a retried batch is not counted
+twice); ``read_upsert_log`` merges the log into the current view by taking
+each key's row from the batch written last.  Restarting on the same checkpoint
 restores the state and reads only files not yet processed.
 """
 
@@ -25,13 +25,10 @@ from roadcast.operators.matching import best_road_match
 from roadcast.operators.risk import RISK_COLUMNS
 from roadcast.sources.files import child_names
 from roadcast.sources.readings import READING_COLUMNS
-from roadcast.streaming.ingest import trigger_options
+from roadcast.streaming.ingest import stream_id, trigger_options
 
-
-# State of these views is one row per corridor (or corridor and hour): a few
-# state partitions serve it; thousands would add a task per partition to every
-# micro-batch for nothing.
-MAX_STATE_PARTITIONS = 64
+# What a match adds to a reading.
+MATCH_COLUMNS = ("road", "incident_count", "avg_duration_min")
 
 
 def start_upsert_log(
@@ -44,19 +41,20 @@ def start_upsert_log(
     """Run an aggregating stream in update mode into an upsert log folder.
 
     ``state_partitions`` sets the state store's partition count for a new
-    checkpoint (default: the session's shuffle partitions, at most
-    ``MAX_STATE_PARTITIONS``); a restarted query keeps the count recorded in
-    its checkpoint.
+    checkpoint (default: the session's shuffle partitions); a restarted query
+    keeps the count recorded in its checkpoint.  A stream with a new checkpoint
+    on an existing log adds to it, and its rows win over older ones.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log_path.rstrip('/')}/batch_id={batch_id}")
+        rows = batch.withColumn("_written_at", F.current_timestamp())
+        rows.write.mode("overwrite").parquet(f"{log_path.rstrip('/')}/stream_id={stream_id(batch)}/batch_id={batch_id}")
 
     spark = updates.sparkSession
     key = "spark.sql.shuffle.partitions"
     before = spark.conf.get(key)
-    wanted = state_partitions or min(int(before) if str(before).isdigit() else MAX_STATE_PARTITIONS, MAX_STATE_PARTITIONS)
-    spark.conf.set(key, str(wanted))
+    if state_partitions:
+        spark.conf.set(key, str(state_partitions))
     try:
         return (
             updates.writeStream.outputMode("update")
@@ -78,13 +76,13 @@ def read_upsert_log(spark: SparkSession, log_path: str, keys: Sequence[str], sch
     if schema is not None and not _has_batches(spark, log_path):
         return spark.createDataFrame([], schema)
     log = spark.read.parquet(log_path)
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    newest = F.max(F.struct(F.col("batch_id"), *[F.col(c) for c in values])).alias("_v")
+    values = [c for c in log.columns if c not in (*keys, "_written_at", "stream_id", "batch_id")]
+    newest = F.max(F.struct(F.col("_written_at"), F.col("batch_id"), *[F.col(c) for c in values])).alias("_v")
     return log.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
 def _has_batches(spark: SparkSession, path: str) -> bool:
-    return any(name.startswith("batch_id=") for name in child_names(spark, path))
+    return any(name.startswith("stream_id=") for name in child_names(spark, path))
 
 
 def latest_reading_updates(readings: DataFrame) -> DataFrame:
@@ -97,23 +95,30 @@ def latest_reading_updates(readings: DataFrame) -> DataFrame:
     return latest.select(*[F.col(f"_n.{c}").alias(c) if c != "corridor" else F.col("corridor") for c in READING_COLUMNS])
 
 
-def corridor_risk_updates(readings: DataFrame, corridors: DataFrame, priors: DataFrame) -> DataFrame:
+def corridor_matches(corridors: DataFrame, priors: DataFrame) -> DataFrame:
+    """Each monitored corridor's best road and that road's history.
+
+    Store it, one row per corridor, before starting the risk stream: every
+    micro-batch reads the static side again.
+    """
+    return best_road_match(corridors, priors).select("corridor", *MATCH_COLUMNS)
+
+
+def corridor_risk_updates(readings: DataFrame, matches: DataFrame) -> DataFrame:
     """Corridor risk kept current: readings joined to static matches, newest kept per corridor.
 
-    Each monitored corridor is matched to its best road on the static side;
-    readings of corridors that are not monitored or not matched are dropped
-    by the stream-static join.  State holds one row per corridor: the newest
+    ``matches`` is what ``corridor_matches`` returns, best read from a stored
+    table; readings of corridors that are not monitored or not matched are
+    dropped by the stream-static join.  State holds one row per corridor: the newest
     reading (greatest ts, then the tie-breaks) with the match values it was
     joined to.  The static side is read again for every micro-batch, so a
-    refreshed priors table applies to readings that arrive after it.
+    refreshed table applies to readings that arrive after it.
     """
-    prior_cols = ("road", "incident_count", "avg_duration_min")
-    matches = best_road_match(corridors, priors).select("corridor", *prior_cols)
     joined = readings.join(matches, "corridor", "inner")
     latest = joined.groupBy("corridor").agg(
-        F.max(F.struct(*[F.col(c) for c in (*READING_ORDER, *prior_cols)])).alias("_n")
+        F.max(F.struct(*[F.col(c) for c in (*READING_ORDER, *MATCH_COLUMNS)])).alias("_n")
     )
-    flat = latest.select("corridor", *[F.col(f"_n.{c}").alias(c) for c in (*READING_ORDER, *prior_cols)])
+    flat = latest.select("corridor", *[F.col(f"_n.{c}").alias(c) for c in (*READING_ORDER, *MATCH_COLUMNS)])
     scored = flat.withColumn("risk_score", risk_score("incident_count", "weather_code", "wind_kmh", "precip_mm", "temp_c"))
     return scored.select(*RISK_COLUMNS)
 

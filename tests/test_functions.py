@@ -9,7 +9,9 @@ from roadcast.functions.keys import key_substrings, road_key
 from roadcast.functions.numbers import plain_number_text, rounded_mean_1dp
 from roadcast.functions.rules import keyword_category
 from roadcast.functions.scoring import risk_score
+from roadcast.functions.times import parse_iso_utc
 from roadcast.operators.incidents import type_incidents
+from roadcast.operators.quality import landing_lag
 from roadcast.sources.readings import flatten_responses
 
 RAW_COLS = "incident_id string, n_tmc string, direction string, road_inc string, road_tmc string, start_time string, end_time string, description string, weather string"
@@ -101,7 +103,7 @@ def test_rounded_mean_half_away_from_zero(spark, total, n, want):
     assert df.select(rounded_mean_1dp("s", "n")).first()[0] == want
 
 
-@pytest.mark.parametrize("v,text", [(5.0, "5.0"), (0.4, "0.4"), (12.35, "12.35"), (1e7, "10000000.0"), (0.0001, "0.0001"), (0.0, "0.0")])
+@pytest.mark.parametrize("v,text", [(5.0, "5.0"), (0.4, "0.4"), (12.35, "12.35"), (1e7, "10000000.0"), (0.0001, "0.0001"), (0.0, "0.0"), (0.000123456789012345, "0.000123456789012345"), (-2e-11, "-0.00000000002"), (1.25e20, "125000000000000000000.0"), (12345678.25, "12345678.25")])
 def test_plain_number_text(spark, v, text):
     df = spark.createDataFrame([(v,)], "v double")
     assert df.select(plain_number_text("v")).first()[0] == text
@@ -157,3 +159,15 @@ def test_typed_times_are_utc(spark):
     df = spark.createDataFrame([("1", None, None, None, None, "3/13/2016 1:30", "3/13/2016 3:30", "x", None)], RAW_COLS)
     r = type_incidents(df).first()
     assert r["start_time"] == dt.datetime(2016, 3, 13, 1, 30)
+
+
+def test_iso_times_take_fractions_of_any_length(spark):
+    texts = ["2024-10-01T10:00:00", "2024-10-01T10:00:00.5", "2024-10-01T10:00:00.123456789012"]
+    df = spark.createDataFrame([(text,) for text in texts], "t string")
+    assert [r[0] for r in df.select(F.date_format(parse_iso_utc("t"), "HH:mm:ss.SSSSSS")).collect()] == ["10:00:00.000000", "10:00:00.500000", "10:00:00.123456"]
+
+
+def test_landing_lag_without_a_write_time_in_the_name(spark):
+    rows = [("weather_1727776800.json", "2024-10-01T09:59:50"), ("part-0001.txt", "2024-10-01T09:59:50"), ("weather_x.json", None)]
+    got = landing_lag(spark.createDataFrame(rows, "landed_file string, ts string")).collect()
+    assert {r["landed_file"]: r["lag_seconds"] for r in got} == {"weather_1727776800.json": 10.0, "part-0001.txt": None, "weather_x.json": None}

@@ -12,7 +12,7 @@ from roadcast.operators.risk import corridor_risk
 from roadcast.sources.readings import READING_COLUMNS, parse_reading_lines
 from roadcast.sources.tables import TableStore
 from roadcast.streaming import state
-from roadcast.streaming.ingest import drain, ingest_readings, ingest_with_quarantine, read_batches, reading_stream
+from roadcast.streaming.ingest import drain, ingest_readings, ingest_with_quarantine, reading_stream
 
 
 def reading(ts, corridor="I-84 (Eastport)", temp=5.0, precip=0.0, wind=10.0, code=1):
@@ -77,7 +77,7 @@ def test_stateful_views_equal_batch_after_every_prefix(spark, scratch):
         land(landing, files[k - 1][1])
         for label, build, keys in [
             ("latest", state.latest_reading_updates, ["corridor"]),
-            ("risk", lambda s: state.corridor_risk_updates(s, corridors, priors), ["corridor"]),
+            ("risk", lambda s: state.corridor_risk_updates(s, state.corridor_matches(corridors, priors)), ["corridor"]),
             ("precip", state.precip_timeseries_updates, ["corridor", "bucket_start"]),
             ("counts", state.readings_per_corridor_updates, ["corridor"]),
         ]:
@@ -107,12 +107,25 @@ def test_quarantine_splits_valid_and_rejected_lines(spark, scratch):
         reading("2024-10-01T10:00:00", code=61.0),
         reading("2024-10-01T10:00:00", code=None),
     ])
-    drain(ingest_with_quarantine(spark, landing, corridors, f"{scratch}/ok", f"{scratch}/bad", f"{scratch}/chk"))
-    assert read_batches(spark, f"{scratch}/ok").count() == 2
-    reasons = sorted(r["reason"] for r in spark.read.parquet(f"{scratch}/bad").collect())
-    assert reasons == ["bad_code", "malformed", "missing_ts", "unknown_corridor"]
-    drain(ingest_with_quarantine(spark, landing, corridors, f"{scratch}/ok", f"{scratch}/bad", f"{scratch}/chk"))
-    assert read_batches(spark, f"{scratch}/ok").count() == 2
+    store = TableStore(f"t_{uuid.uuid4().hex[:8]}", f"{scratch}/tables")
+
+    def run(folder, checkpoint):
+        drain(ingest_with_quarantine(spark, folder, corridors, store, checkpoint))
+        return store.read(spark, "weather_live").count()
+
+    assert run(landing, f"{scratch}/chk") == 2
+    rejects = store.read(spark, "reading_quarantine").collect()
+    assert sorted(r["reason"] for r in rejects) == ["bad_code", "malformed", "missing_ts", "unknown_corridor"]
+    assert {r["landed_file"] for r in rejects} == set(os.listdir(landing))
+    assert run(landing, f"{scratch}/chk") == 2
+    # Another folder under a new checkpoint starts again at batch 0 and adds its rows.
+    land(f"{scratch}/other", [reading("2024-10-01T12:00:00")])
+    assert run(f"{scratch}/other", f"{scratch}/chk2") == 3
+    # A batch whose commit was lost runs again and replaces itself.
+    os.remove(f"{scratch}/chk2/commits/0")
+    if os.path.exists(f"{scratch}/chk2/commits/.0.crc"):
+        os.remove(f"{scratch}/chk2/commits/.0.crc")
+    assert run(f"{scratch}/other", f"{scratch}/chk2") == 3
 
 
 def test_date_partitioned_ingest_prunes_days(spark, scratch):
@@ -143,7 +156,7 @@ def test_risk_stream_keeps_newest_reading_when_priors_change(spark, scratch):
 
     def drain_with(count):
         priors = spark.createDataFrame([("I-84", count, 30.0, 7, ["Collision"])], schema)
-        updates = state.corridor_risk_updates(reading_stream(spark, landing), corridors, priors)
+        updates = state.corridor_risk_updates(reading_stream(spark, landing), state.corridor_matches(corridors, priors))
         drain(state.start_upsert_log(updates, f"{scratch}/log", f"{scratch}/chk"))
         return state.read_upsert_log(spark, f"{scratch}/log", ["corridor"]).collect()
 
@@ -157,16 +170,34 @@ def test_risk_stream_keeps_newest_reading_when_priors_change(spark, scratch):
     assert [(r["ts"], r["incident_count"], r["risk_score"]) for r in newer] == [("2024-10-01T12:00:00", 2000, 40)]
 
 
-def test_state_partitions_are_capped_and_session_setting_restored(spark, scratch):
+def test_state_partitions_follow_the_argument(spark, scratch):
     landing = f"{scratch}/landing"
     land(landing, [reading("2024-10-01T10:00:00")])
     before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", "500")
-    try:
-        q = state.start_upsert_log(state.readings_per_corridor_updates(reading_stream(spark, landing)), f"{scratch}/log", f"{scratch}/chk")
-        drain(q)
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
-        stores = [d for d in os.listdir(f"{scratch}/chk/state/0") if d.isdigit()]
-        assert len(stores) == state.MAX_STATE_PARTITIONS
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
+    for wanted, stores in ((3, 3), (None, int(before))):
+        updates = state.readings_per_corridor_updates(reading_stream(spark, landing))
+        drain(state.start_upsert_log(updates, f"{scratch}/log{wanted}", f"{scratch}/chk{wanted}", state_partitions=wanted))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == before
+        assert len([d for d in os.listdir(f"{scratch}/chk{wanted}/state/0") if d.isdigit()]) == stores
+
+
+def test_new_checkpoint_on_an_existing_log_wins(spark, scratch):
+    for part, times in enumerate((["2024-10-01T10:00:00", "2024-10-01T11:00:00"], ["2024-10-01T12:00:00"])):
+        for time in times:
+            land(f"{scratch}/landing{part}", [reading(time)])
+            updates = state.latest_reading_updates(reading_stream(spark, f"{scratch}/landing{part}"))
+            drain(state.start_upsert_log(updates, f"{scratch}/log", f"{scratch}/chk{part}"))
+    assert [r["ts"] for r in state.read_upsert_log(spark, f"{scratch}/log", ["corridor"]).collect()] == ["2024-10-01T12:00:00"]
+
+
+def test_lines_that_are_not_one_json_object_give_nulls(spark, scratch):
+    good = json.dumps(reading("2024-10-01T10:00:00"))
+    # Deliberately damaged lines, made up for this test.
+    bad = [good + " trailing", good + good, f"{good},{good}", good.replace('"', "'"), good.replace("5.0", "NaN"), "", "[1]", f"[{good}]"]
+    batch = parse_reading_lines(_lines_df(spark, [("weather_1.json", [good, *bad])])).orderBy("line_no").collect()
+    assert [r["ts"] for r in batch] == ["2024-10-01T10:00:00"] + [None] * len(bad)
+    assert all(r[c] is None for r in batch[1:] for c in READING_COLUMNS)
+    land(f"{scratch}/landing", [good, *bad])
+    store = TableStore(f"t_{uuid.uuid4().hex[:8]}", f"{scratch}/tables")
+    drain(ingest_readings(spark, f"{scratch}/landing", store, f"{scratch}/chk"))
+    assert sorted(str(r["ts"]) for r in store.read(spark, "weather_live").collect()) == ["2024-10-01T10:00:00"] + ["None"] * len(bad)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadcast.plans.jobs import PRIORS_TABLE, READINGS_TABLE, build_incident_history, define_corridor_risk_view, run_traffic_risk
 from roadcast.operators.risk import corridor_risk
+from roadcast.session import configure_session
 from roadcast.sources.readings import READING_COLUMNS
 from roadcast.sources.tables import TableStore, read_incident_csv
 
@@ -119,24 +120,15 @@ def test_overwrite_refuses_foreign_files(spark, scratch):
     assert os.path.exists(os.path.join(store.path("t"), "keep.txt"))
 
 
-def test_size_shuffles_only_raises(spark, scratch):
-    from roadcast.session import size_shuffles
-
-    os.makedirs(f"{scratch}/big")
-    with open(f"{scratch}/big/data.bin", "wb") as f:
-        f.write(b"\0" * 3_000_000)
-    key = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
-    before = spark.conf.get(key, None)
+def test_shuffle_partitions_are_an_explicit_argument(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
-        spark.conf.unset(key)
-        assert size_shuffles(spark, [f"{scratch}/big"], bytes_per_partition=100_000) == 30
-        assert spark.conf.get(key) == "30"
-        assert size_shuffles(spark, [f"{scratch}/big"], bytes_per_partition=10**9) == 30
+        configure_session(spark)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == before
+        configure_session(spark, shuffle_partitions=5)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "5"
     finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+        spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 def test_quarantine_lines_stores_text_and_reason(spark, scratch):
