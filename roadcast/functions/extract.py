@@ -14,7 +14,6 @@ from roadcast.functions.common import ColumnOrName, col
 
 # Field names of the extracted record, in order.
 EXTRACTED_FIELDS = ("road", "direction", "severity", "involves_emergency_vehicles")
-EXTRACTED_TYPE = "struct<road:string,direction:string,severity:string,involves_emergency_vehicles:string>"
 
 # Numbered routes: interstate, US, state, county and similar prefixes.
 ROAD_PATTERN = r"\b((?:i|us|sr|cr|md|rt|route)[- ]?[0-9]+)\b"

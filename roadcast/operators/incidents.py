@@ -98,9 +98,11 @@ def enrich_incidents(
     Empty and blank descriptions stay; repeats stay.  ``enrich`` maps the
     described typed rows to the enriched columns; the default uses keyword
     rules and regular expressions, and
-    ``roadcast.operators.text_models.model_enrich`` plugs in a text model.
+    ``roadcast.operators.text_models.model_enrich`` plugs in a text model, whose
+    failures stay in the columns ``model_error`` and ``extract_error``.
     """
-    return enrich(typed.where(F.col("description").isNotNull())).select(*ENRICHED_COLUMNS)
+    enriched = enrich(typed.where(F.col("description").isNotNull()))
+    return enriched.select(*ENRICHED_COLUMNS, *[c for c in ("model_error", "extract_error") if c in enriched.columns])
 
 
 def enrich_with_rules(typed: DataFrame) -> DataFrame:

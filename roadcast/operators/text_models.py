@@ -17,7 +17,7 @@ Three kinds of text work run here:
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import pandas as pd
 from pyspark import StorageLevel
@@ -27,7 +27,7 @@ from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, SQLTransformer,
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadcast.functions.extract import EXTRACTED_FIELDS, EXTRACTED_TYPE, extract_fields
+from roadcast.functions.extract import EXTRACTED_FIELDS, extract_fields
 from roadcast.functions.numbers import plain_number_text
 from roadcast.functions.rules import CATEGORIES, DEFAULT_CATEGORY, keyword_category, known_category
 from roadcast.operators.reports import ranked_top, risk_order
@@ -223,35 +223,44 @@ def model_classify(
     return df.join(answered, text_col, "left")
 
 
-def model_extract(df: DataFrame, model: TextModel, text_col: str = "description", parallelism: int | None = None) -> DataFrame:
-    """Add ``extracted_fields`` from a user-supplied extractor.
+def model_extract(
+    df: DataFrame,
+    model: TextModel,
+    text_col: str = "description",
+    parallelism: int | None = None,
+    fields: Sequence[str] = EXTRACTED_FIELDS,
+) -> DataFrame:
+    """Add ``extracted_fields`` and ``extract_error`` from a user-supplied extractor.
 
-    The model returns, per text, a mapping with any of the fields road,
-    direction, severity and involves_emergency_vehicles; values become text.
+    The model returns, per text, a mapping with any of ``fields``; values
+    become text.  A failed call leaves the fields NULL and fills the error.
     """
+    record_type = f"struct<{','.join(f'`{f}`:string' for f in fields)}>"
 
     def as_record(texts: pd.Series) -> pd.Series:
         out = []
         for rec in model(texts):
             rec = rec or {}
-            out.append({f: (None if rec.get(f) is None else str(rec.get(f))) for f in EXTRACTED_FIELDS})
+            out.append({f: (None if rec.get(f) is None else str(rec.get(f))) for f in fields})
         return pd.Series(out, dtype=object)
 
     distinct = df.select(text_col).where(F.col(text_col).isNotNull()).distinct()
-    answered = _apply_batches(distinct, text_col, as_record, EXTRACTED_TYPE, parallelism=parallelism).select(
+    answered = _apply_batches(distinct, text_col, as_record, record_type, parallelism=parallelism).select(
         text_col, F.col("_answer").alias("extracted_fields"), F.col("_error").alias("extract_error")
     )
     return df.join(answered, text_col, "left")
 
 
-def model_enrich(classifier: TextModel, extractor: TextModel | None = None) -> Callable[[DataFrame], DataFrame]:
+def model_enrich(
+    classifier: TextModel, extractor: TextModel | None = None, fields: Sequence[str] = EXTRACTED_FIELDS
+) -> Callable[[DataFrame], DataFrame]:
     """An ``enrich`` function for ``enrich_incidents`` backed by user models."""
     def enrich(described: DataFrame) -> DataFrame:
         base = described.withColumnRenamed("weather", "weather_raw")
         out = model_classify(base, classifier)
         if extractor is None:
             return out.withColumn("extracted_fields", extract_fields("description"))
-        return model_extract(out, extractor)
+        return model_extract(out, extractor, fields=fields)
 
     return enrich
 

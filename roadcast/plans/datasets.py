@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadcast.functions.keys import road_key
 from roadcast.functions.numbers import rounded_mean_1dp
 from roadcast.functions.scoring import FROST_LIMIT_C, PRECIP_LIMIT_MM, WIND_LIMIT_KMH, weather_code_points
 from roadcast.functions.times import parse_iso_utc
@@ -107,8 +108,7 @@ def road_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distinct_road_estimate(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimate of distinct non-empty road keys (relative error about ``rsd``)."""
-    keys = road_keys(inputs.raw_incidents(spark, tables_dir)).where(F.col("road_key") != "")
-    # Distinct raw names were taken first; the sketch then merges map-side.
+    keys = inputs.raw_incidents(spark, tables_dir).select(road_key("road_inc").alias("road_key")).where(F.col("road_key") != "")
     return keys.agg(F.approx_count_distinct("road_key", rsd).cast("long").alias("roads_estimate"))
 
 
@@ -411,23 +411,19 @@ def incident_revision_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = inputs.typed_incidents(spark, tables_dir).where(F.col("end_time").isNotNull())
     g = t.groupBy("incident_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.min("end_time").alias("first_end_time"),
+        F.min(F.struct("end_time", F.col("duration_min").isNull().alias("unknown"), (-F.col("duration_min")).alias("shortened"))).alias("_first"),
         F.max(F.struct("end_time", "duration_min")).alias("_last"),
     )
-    first = t.join(g.select("incident_id", "first_end_time"), "incident_id")
-    first = first.where(F.col("end_time") == F.col("first_end_time"))
-    first = first.groupBy("incident_id").agg(F.max("duration_min").alias("first_duration_min"))
-    changed = g.where(F.col("_last.end_time") > F.col("first_end_time"))
-    out = changed.join(first, "incident_id").select(
+    first_end = F.col("_first.end_time")
+    return g.where(F.col("_last.end_time") > first_end).select(
         "incident_id",
         "n_rows",
-        "first_end_time",
+        first_end.alias("first_end_time"),
         F.col("_last.end_time").alias("last_end_time"),
-        ((F.unix_seconds(F.col("_last.end_time")) - F.unix_seconds("first_end_time")) / F.lit(60)).alias("end_shift_minutes"),
-        "first_duration_min",
+        ((F.unix_seconds(F.col("_last.end_time")) - F.unix_seconds(first_end)) / F.lit(60)).alias("end_shift_minutes"),
+        (-F.col("_first.shortened")).alias("first_duration_min"),
         F.col("_last.duration_min").alias("last_duration_min"),
     )
-    return out
 
 
 def corridor_weather_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -174,14 +174,16 @@ def run_traffic_risk(
     generator: TextModel | None = None,
     k: int = 8,
     names: TableNames = TableNames(),
+    enrich=None,
 ) -> RiskRun:
     """Whole job: history tables, readings drained from the landing folder, risk view and alerts.
 
     A rerun over the same inputs replaces the history tables with equal ones
     and, on the same checkpoint, adds no readings.  Alerts are generated for
-    the ``k`` riskiest corridors only.
+    the ``k`` riskiest corridors only.  ``enrich`` swaps the enrichment backend
+    (see ``enrich_incidents``).
     """
-    history = build_incident_history(spark, csv_path, store, names=names)
+    history = build_incident_history(spark, csv_path, store, enrich, names=names)
     drain(ingest_readings(spark, landing_dir, store, checkpoint, names.readings))
     spark.catalog.refreshTable(store.name(names.readings))
     readings = store.read(spark, names.readings)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadcast.plans.jobs import PRIORS_TABLE, READINGS_TABLE, build_incident_history, define_corridor_risk_view, run_traffic_risk
 from roadcast.operators.risk import corridor_risk
+from roadcast.operators.text_models import model_enrich
 from roadcast.session import configure_session
 from roadcast.sources.readings import READING_COLUMNS
 from roadcast.sources.tables import TableStore, read_incident_csv
@@ -107,6 +108,29 @@ def test_end_to_end_rerun_adds_no_readings(spark, scratch):
     assert run2.readings.columns == list(READING_COLUMNS)
 
 
+def test_whole_job_keeps_failed_model_calls_visible(spark, scratch):
+    csv, store, landing = f"{scratch}/incidents.csv", store_in(scratch), f"{scratch}/landing"
+    os.makedirs(landing)
+    with open(csv, "w") as f:
+        f.write("\n".join([HEADER, *CSV_LINES]) + "\n")
+
+    # Made-up models: one fails on a single text, the other returns fields of the caller's choice.
+    def classify(texts):
+        if texts.str.contains("Stalled").any():
+            raise ValueError("no answer")
+        return texts.map(lambda text: "Collision")
+
+    def extract(texts):
+        return texts.map(lambda text: {"lanes": len(text)})
+
+    run = run_traffic_risk(spark, csv, landing, store, f"{scratch}/chk", enrich=model_enrich(classify, extract, ["lanes"]))
+    rows = {r["description"]: r for r in run.history.enriched.collect()}
+    failed = rows["Stalled truck"]
+    assert failed["incident_category"] is None and "no answer" in failed["model_error"] and failed["extract_error"] is None
+    crash = rows["Crash on I-84, police on scene"]
+    assert (crash["incident_category"], crash["model_error"], crash["extracted_fields"].asDict()) == ("Collision", None, {"lanes": "30"})
+
+
 def test_overwrite_refuses_foreign_files(spark, scratch):
     store = store_in(scratch)
     os.makedirs(store.path("t"))
