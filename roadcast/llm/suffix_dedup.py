@@ -6,8 +6,9 @@ hash: equal suffixes have equal anchors, so neighbouring suffixes of one anchor
 travel as one fragment of text.  Spark samples the splitters; a task sorts its
 suffixes by multikey sort, eight bytes at a time, and compares equal neighbours.
 An anchor whose fragments fall on both sides of a splitter is settled afterwards
-by a grouped minimum.  Anchors that stand in one document alone cannot belong to
-a repeated suffix and are left out before anything is moved.
+by a minimum over equal suffixes.  Before any text is moved, hashes settle what
+needs no sorting: of equal fragments only the one with the smallest id goes on,
+and anchors that then stand in one document alone cannot belong to a repeated suffix.
 """
 
 from __future__ import annotations
@@ -16,15 +17,20 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadcast.llm.shared_windows import least_in_reach, minimizers, shared_windows, starts_by_id
-from roadcast.llm.texts import eight_bytes, in_pieces, mix, shared_folder, spread, utf8
+from roadcast.llm.shared_windows import BATCH_BYTES, minimizers
+from roadcast.llm.texts import eight_bytes, in_pieces, mix, spread, utf8
 
 ANCHOR = 16
 #: Suffixes that a task sorts at a time, if no single anchor has more.
 SORTED_AT_ONCE = 200_000
+#: Bytes of text that a task hashes at a time, if no single text has more.
+HASHED_AT_ONCE = 500_000
+#: Fragments in a batch that a task sends on.
+CUT_AT_ONCE = 20_000
 
 
 def anchor_hashes(data: np.ndarray) -> np.ndarray:
@@ -74,26 +80,100 @@ def _binary(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Arr
     return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[spread(starts, lengths)])])
 
 
-def _fragments(text: bytes, survivors: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First place, size and anchor (counted from there) of the fragments around surviving anchors."""
-    hashes = anchor_hashes(np.frombuffer(text, np.uint8))
+def _fragments(data: np.ndarray, begin: np.ndarray, lengths: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Anchors of the texts' suffixes, each with the fragment that its suffixes make up.
+
+    Returns the anchors' hashes, hashes of the whole fragments, their texts,
+    first places, numbers of suffixes and the anchors' places in them.
+    """
     reach = length - ANCHOR + 1
-    least = least_in_reach(hashes, reach)
-    survivors = survivors[survivors < len(hashes)]
-    near = np.zeros(len(least) + reach, np.int64)
-    np.add.at(near, np.maximum(survivors - reach + 1, 0), 1)
-    np.add.at(near, np.minimum(survivors + 1, len(least)), -1)
-    windows = np.flatnonzero(np.cumsum(near)[: len(least)] > 0)
-    # The leftmost place of a window's least hash.
-    anchors = minimizers(hashes, reach)
-    at = np.searchsorted(anchors, windows)
-    while (off := np.flatnonzero(hashes[anchors[at]] != least[windows])).size:
-        at[off] += 1
-    kept = np.isin(anchors[at], survivors)
-    windows, places = windows[kept], anchors[at[kept]]
-    first = np.flatnonzero(np.concatenate([[True], places[1:] != places[:-1]])) if len(places) else places
-    sizes = np.diff(np.append(first, len(places))) + length - 1
-    return windows[first], sizes, places[first] - windows[first]
+    hashes = anchor_hashes(data)
+    at = minimizers(hashes, reach)
+    found = hashes[at]
+    # An anchor takes over when it comes into reach, if its hash is less than the last one's, or else when that one is out of reach.
+    first = np.concatenate([[0], np.where(found[1:] < found[:-1], at[1:] - reach + 1, at[:-1] + 1)])
+    end = np.minimum.accumulate(np.append(first[1:], len(data) - length + 1)[::-1])[::-1]
+    text = np.searchsorted(begin, at, side="right") - 1
+    first, end = np.maximum(first, begin[text]), np.minimum(end, begin[text] + lengths[text] - length + 1)
+    used = end > first
+    found, first, end, text, at = (values[used] for values in (found, first, end, text, at))
+    # The first and the last suffix together hold every byte of a fragment.
+    whole = mix(found + (end - first).astype(np.uint64))
+    for suffix in (first, end - 1):
+        for place in (*range(0, length - ANCHOR, ANCHOR), length - ANCHOR):
+            whole = mix(whole + hashes[suffix + place])
+    return found, whole, text, first - begin[text], end - first, at - first
+
+
+def _told_by_hash(anchors: np.ndarray, wholes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fragments that a smaller id has too, and those of the others whose anchor several ids have."""
+    gone, open_ = np.zeros(len(ids), bool), np.zeros(len(ids), bool)
+    if len(ids):
+        order, _ = multikey_order([anchors, wholes, ids])
+        anchor, whole, own = anchors[order], wholes[order], ids[order]
+        begins = np.concatenate([[True], anchor[1:] != anchor[:-1]])
+        alike = np.flatnonzero(begins | np.concatenate([[True], whole[1:] != whole[:-1]]))
+        gone[order] = own > np.repeat(own[alike], np.diff(np.append(alike, len(own))))
+        left = order[~gone[order]]
+        group = np.cumsum(begins)[~gone[order]]
+        at = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
+        several = np.minimum.reduceat(ids[left], at) != np.maximum.reduceat(ids[left], at)
+        open_[left] = np.repeat(several, np.diff(np.append(at, len(left))))
+    return gone, open_
+
+
+def _open_fragments(docs: DataFrame, length: int) -> DataFrame:
+    """id and `fragments`: what is left to do for its text, as numbers that `_unpacked` reads.
+
+    Whole fragments are compared by two hashes first, within a batch of texts
+    and then in ranges of hashes, so that of copied text nothing but these moves.
+    """
+    parts = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    small = np.uint8 if length < 256 else np.uint16
+    names = {"anchors": np.uint64, "wholes": np.uint64, "ids": np.int64, "starts": np.int32, "counts": small, "places": small}
+
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_pieces(batches, "text", BATCH_BYTES):
+            found = []
+            texts = utf8(batch["text"])
+            rows = np.array([row for row, text in enumerate(texts) if len(text) >= length], np.int64)
+            sizes = np.cumsum([len(texts[row]) for row in rows])
+            for some in np.split(rows, np.flatnonzero(np.diff(sizes // HASHED_AT_ONCE)) + 1):
+                if len(some):
+                    anchors, wholes, text, *where = _fragments(*_texts_as_one([texts[row] for row in some]), length)
+                    found.append((anchors, wholes, batch["id"].to_numpy()[some[text]], *where))
+            if not found:
+                continue
+            columns = [np.concatenate(column).astype(kind) for column, kind in zip(zip(*found), names.values())]
+            anchors, wholes, ids = columns[:3]
+            gone, _ = _told_by_hash(anchors, wholes, ids)
+            key = 2 * np.where(gone, ids % parts, (anchors >> np.uint64(32)).astype(np.int64) * parts >> 32) + gone
+            order = np.argsort(key, kind="stable")
+            out = []
+            for own in np.split(order, np.flatnonzero(np.diff(key[order])) + 1):
+                hashes = [b"", b""] if gone[own[0]] else [anchors[own].tobytes(), wholes[own].tobytes()]
+                out.append((int(key[own[0]] // 2), *hashes, *(column[own].tobytes() for column in columns[2:])))
+            yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*out), [pa.int32(), *[pa.binary()] * 6])], ["part", *names])
+
+    def compare(group: pa.Table) -> pa.Table:
+        rows = group.to_pylist()
+        known, unknown = [row for row in rows if not row["anchors"]], [row for row in rows if row["anchors"]]
+        told = {name: np.frombuffer(b"".join(row[name] for row in known), kind) for name, kind in names.items()}
+        rest = {name: np.frombuffer(b"".join(row[name] for row in unknown), kind) for name, kind in names.items()}
+        gone, open_ = _told_by_hash(rest["anchors"], rest["wholes"], rest["ids"])
+        ids = np.concatenate([told["ids"], rest["ids"][gone], rest["ids"][open_]])
+        start, count, place = (np.concatenate([told[name], rest[name][gone], rest[name][open_]]).astype(np.int64) for name in ("starts", "counts", "places"))
+        is_open = np.arange(len(ids)) >= len(ids) - np.count_nonzero(open_)
+        return pa.table({"id": ids, "fragment": start << 32 | count << 17 | place << 1 | is_open})
+
+    sent = docs.mapInArrow(send, "part int, anchors binary, wholes binary, ids binary, starts binary, counts binary, places binary")
+    found = sent.groupBy("part").applyInArrow(compare, "id long, fragment long")
+    return found.groupBy("id").agg(F.collect_list("fragment").alias("fragments"))
+
+
+def _unpacked(fragments: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First place, number of suffixes and anchor of fragments, and whether other documents' text must settle them."""
+    return fragments >> 32, fragments >> 17 & 0x7FFF, fragments >> 1 & 0xFFFF, (fragments & 1).astype(bool)
 
 
 def _settle(fragments: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
@@ -101,17 +181,8 @@ def _settle(fragments: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
     data, begin, sizes = _texts_as_one(fragments["fragment"].to_pylist())
     ids, starts, anchors = (fragments[name].to_numpy().astype(np.int64) for name in ("id", "start", "anchor"))
     words = eight_bytes(data)
-    # Fragments in suffix order of their anchors; equal ones are told apart by their first document alone.
-    columns = [words[begin + anchors], words[begin + anchors + 8], sizes * 1000 + anchors]
-    padded = np.concatenate([words, np.zeros(2 * length, np.uint64)])
-    columns += [np.where(at < sizes, padded[begin + at] >> (np.clip(8 - sizes + at, 0, 7) * 8).astype(np.uint64), 0) for at in range(0, int(sizes.max()), 8)]
-    order, begins = multikey_order(columns)
-    least = _least_by_run(order, begins, ids)
-    gone = ids > least
-    yield _spans(ids[gone], starts[gone], starts[gone] + sizes[gone])
-
-    order = order[~gone[order]]
-    group = np.cumsum(np.concatenate([[True], (columns[0][order][1:] != columns[0][order][:-1]) | (columns[1][order][1:] != columns[1][order][:-1])]))
+    order, begins = multikey_order([words[begin + anchors], words[begin + anchors + 8]])
+    group = np.cumsum(begins)
     counts = sizes[order] - length + 1
     block = np.cumsum(counts) // SORTED_AT_ONCE
     # A block ends only where an anchor does.
@@ -133,6 +204,11 @@ def _settle(fragments: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
             yield _spans(ids[row[outer]], start[outer], start[outer] + length, _binary(data, places, np.full(len(places), length)))
 
 
+def _fragment_rows(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray, anchors: np.ndarray, fragments: pa.Array) -> pa.RecordBatch:
+    numbers = [pa.array(column.astype(np.int32)) for column in (starts, ends, anchors)]
+    return pa.RecordBatch.from_arrays([pa.array(ids), *numbers, fragments], ["id", "start", "end", "anchor", "fragment"])
+
+
 def _spans(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray, suffixes: pa.Array | None = None) -> pa.RecordBatch:
     suffixes = pa.nulls(len(ids), pa.binary()) if suffixes is None else suffixes
     return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(starts.astype(np.int32)), pa.array(ends.astype(np.int32)), suffixes], ["id", "start", "end", "suffix"])
@@ -141,55 +217,53 @@ def _spans(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray, suffixes: pa.A
 def remove_repeated_bytes(docs: DataFrame, length: int = 50, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """id, n_bytes, removed (array of first and end byte of each removed span) and kept (binary: the other bytes).
 
-    A byte is removed if it lies in a stretch of `length` bytes (24 at least) of its
+    A byte is removed if it lies in a stretch of `length` bytes (24 to 32,000) of its
     document that a document with a smaller id has too; all stretches are judged
     on the input.  ids are longs, each of one document; repeated rows give repeated
     results, and a row without an id is kept whole and removes nothing from others.
     NULL and empty texts have no bytes.
     """
-    shared_folder(docs.sparkSession)
     chosen = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    # Dealt by id once, for both joins.
     known = chosen.where("id IS NOT NULL")
-
-    def sampled(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
-        texts = utf8(batch["text"])
-        rows = np.array([row for row, text in enumerate(texts) if len(text) >= length], np.int64)
-        sizes = np.cumsum([len(texts[row]) for row in rows])
-        for some in np.split(rows, np.flatnonzero(np.diff(sizes // 500_000)) + 1):
-            if len(some):
-                data, begin, lengths = _texts_as_one([texts[row] for row in some])
-                hashes = anchor_hashes(data)
-                at = minimizers(hashes, length - ANCHOR + 1)
-                text = np.searchsorted(begin, at, side="right") - 1
-                inside = at + ANCHOR <= begin[text] + lengths[text]
-                at, text = at[inside], text[inside]
-                found.append((hashes[at], some[text], at - begin[text]))
-        return tuple(map(np.concatenate, zip(*found)))
-
-    anchors = starts_by_id(shared_windows(known, sampled, smaller_only=False))
+    by_id = known.repartition("id")
 
     def cut_fragments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_pieces(batches, "text"):
-            for id_, text, starts in zip(batch["id"].to_pylist(), utf8(batch["text"]), batch["starts"].to_pylist()):
-                first, sizes, anchor = _fragments(text, np.unique(starts), length)
-                if len(first):
-                    columns = [pa.array(np.full(len(first), id_)), pa.array(first.astype(np.int32)), pa.array(anchor.astype(np.int32)), _binary(np.frombuffer(text, np.uint8), first, sizes)]
-                    yield pa.RecordBatch.from_arrays(columns, ["id", "start", "anchor", "fragment"])
-
-    fragments = known.join(anchors, "id").mapInArrow(cut_fragments, "id long, start int, anchor int, fragment binary")
+            data, begin, _ = _texts_as_one(utf8(batch["text"]))
+            ids, lists = batch["id"].to_numpy(), batch["fragments"]
+            row = np.repeat(np.arange(len(ids)), lists.value_lengths().to_numpy())
+            packed = lists.flatten().to_numpy()
+            order = np.lexsort((packed, row))
+            row = row[order]
+            first, counts, anchor, is_open = _unpacked(packed[order])
+            end = first + counts + length - 1
+            # Spans known to go are joined where they touch.
+            own, a, b = row[~is_open], first[~is_open], end[~is_open]
+            edges = np.flatnonzero(np.concatenate([[True], (own[1:] != own[:-1]) | (a[1:] > b[:-1])])) if len(own) else own
+            last = np.append(edges[1:], len(own))[: len(edges)] - 1
+            yield _fragment_rows(ids[own[edges]], a[edges], b[last], np.zeros(len(edges)), pa.nulls(len(edges), pa.binary()))
+            own, a, b = row[is_open], first[is_open], end[is_open]
+            for some in np.split(np.arange(len(own)), range(CUT_AT_ONCE, len(own), CUT_AT_ONCE)):
+                yield _fragment_rows(ids[own[some]], a[some], b[some], anchor[is_open][some], _binary(data, begin[own[some]] + a[some], (b - a)[some]))
+
+    fragments = by_id.join(_open_fragments(known, length), "id").mapInArrow(cut_fragments, "id long, start int, end int, anchor int, fragment binary")
     ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = fragments.repartitionByRange(ranges, F.substring("fragment", F.col("anchor") + 1, F.lit(ANCHOR)), "id")
 
     def settle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [batch for batch in batches if batch.num_rows]
-        if held:
+        held = []
+        for batch in batches:
+            known_to_go = batch.filter(pc.is_null(batch["fragment"]))
+            yield _spans(*(known_to_go[name].to_numpy() for name in ("id", "start", "end")))
+            held.append(batch.filter(pc.is_valid(batch["fragment"])))
+        if sum(batch.num_rows for batch in held):
             yield from _settle(pa.Table.from_batches(held), length)
 
-    found = dealt.mapInArrow(settle, "id long, start int, end int, suffix binary").checkpoint()
-    across = found.where("suffix IS NOT NULL")
-    least = across.groupBy("suffix").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most").select("suffix", "least")
-    spans = found.where("suffix IS NULL").select("id", "start", "end").unionByName(across.join(least, "suffix").where("id > least").select("id", "start", "end"))
+    found = dealt.mapInArrow(settle, "id long, start int, end int, suffix binary")
+    # A range keeps a suffix only for the smallest id that has it there; a span without one stands alone.
+    alike = Window.partitionBy("suffix", *(F.when(F.isnull("suffix"), F.col(name)) for name in ("id", "start")))
+    spans = found.withColumn("least", F.min("id").over(alike)).where("suffix IS NULL OR id > least")
     spans = spans.groupBy("id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,5 +280,6 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, id_column: str = "d
             columns = [batch["id"], pa.array([len(text) for text in texts], pa.int64()), pa.array(removed, pa.list_(pa.list_(pa.int32()))), pa.array(kept, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["id", "n_bytes", "removed", "kept"])
 
-    marked = known.join(spans, "id", "left").unionByName(chosen.where("id IS NULL"), allowMissingColumns=True)
-    return marked.mapInArrow(cut, "id long, n_bytes long, removed array<array<int>>, kept binary").withColumnRenamed("id", id_column)
+    without_id = chosen.where("id IS NULL").select("*", *(F.lit(None).cast("array<int>").alias(name) for name in ("starts", "ends")))
+    cut_up = "id long, n_bytes long, removed array<array<int>>, kept binary"
+    return by_id.join(spans, "id", "left").mapInArrow(cut, cut_up).union(without_id.mapInArrow(cut, cut_up)).withColumnRenamed("id", id_column)
