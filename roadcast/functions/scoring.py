@@ -5,6 +5,8 @@ risk_score = min(100, history + weather-code points + threshold points)
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,30 +31,45 @@ HISTORY_CAP = 40
 SCORE_CAP = 100
 
 
-def weather_code_points(code: ColumnOrName) -> Column:
+@dataclass(frozen=True)
+class RiskRules:
+    """Every value of the scoring rule; the defaults are the ones in use."""
+
+    code_bands: tuple[tuple[int, tuple[int, ...]], ...] = WEATHER_CODE_BANDS
+    wind_limit_kmh: float = WIND_LIMIT_KMH
+    wind_points: int = THRESHOLD_POINTS
+    precip_limit_mm: float = PRECIP_LIMIT_MM
+    precip_points: int = THRESHOLD_POINTS
+    frost_limit_c: float = FROST_LIMIT_C
+    frost_points: int = THRESHOLD_POINTS
+    incidents_per_point: int = INCIDENTS_PER_POINT
+    history_cap: int = HISTORY_CAP
+    score_cap: int = SCORE_CAP
+
+
+DEFAULT_RULES = RiskRules()
+
+
+def weather_code_points(code: ColumnOrName, rules: RiskRules = DEFAULT_RULES) -> Column:
     c = col(code)
-    expr = None
-    for points, codes in WEATHER_CODE_BANDS:
-        hit = c.isin(list(codes))
-        expr = F.when(hit, F.lit(points)) if expr is None else expr.when(hit, F.lit(points))
-    return expr.otherwise(F.lit(0)).cast("int")
+    bands = [F.when(c.isin(list(codes)), F.lit(points)) for points, codes in rules.code_bands]
+    return F.coalesce(*bands, F.lit(0)).cast("int")
 
 
-def threshold_points(wind_kmh: ColumnOrName, precip_mm: ColumnOrName, temp_c: ColumnOrName) -> Column:
-    """10 points per strict test that holds; a NULL input fails its test."""
-    pts = F.lit(THRESHOLD_POINTS)
+def threshold_points(wind_kmh: ColumnOrName, precip_mm: ColumnOrName, temp_c: ColumnOrName, rules: RiskRules = DEFAULT_RULES) -> Column:
+    """Points of each strict test that holds; a NULL input fails its test."""
     zero = F.lit(0)
     return (
-        F.when(col(wind_kmh) > WIND_LIMIT_KMH, pts).otherwise(zero)
-        + F.when(col(precip_mm) > PRECIP_LIMIT_MM, pts).otherwise(zero)
-        + F.when(col(temp_c) < FROST_LIMIT_C, pts).otherwise(zero)
+        F.when(col(wind_kmh) > rules.wind_limit_kmh, F.lit(rules.wind_points)).otherwise(zero)
+        + F.when(col(precip_mm) > rules.precip_limit_mm, F.lit(rules.precip_points)).otherwise(zero)
+        + F.when(col(temp_c) < rules.frost_limit_c, F.lit(rules.frost_points)).otherwise(zero)
     ).cast("int")
 
 
-def history_points(incident_count: ColumnOrName) -> Column:
-    """floor(count / 50), at most 40; NULL counts as 0."""
+def history_points(incident_count: ColumnOrName, rules: RiskRules = DEFAULT_RULES) -> Column:
+    """One point per ``incidents_per_point`` incidents, rounded down and capped; NULL counts as 0."""
     n = F.coalesce(col(incident_count).cast("long"), F.lit(0).cast("long"))
-    return F.least(F.lit(HISTORY_CAP).cast("long"), F.floor(n / F.lit(INCIDENTS_PER_POINT))).cast("int")
+    return F.least(F.lit(rules.history_cap).cast("long"), F.floor(n / F.lit(rules.incidents_per_point))).cast("int")
 
 
 def risk_score(
@@ -61,11 +78,12 @@ def risk_score(
     wind_kmh: ColumnOrName,
     precip_mm: ColumnOrName,
     temp_c: ColumnOrName,
+    rules: RiskRules = DEFAULT_RULES,
 ) -> Column:
-    """0-100 score; never falls when ``incident_count`` grows."""
+    """Score from 0 to the cap; never falls when ``incident_count`` grows."""
     total = (
-        history_points(incident_count)
-        + weather_code_points(weather_code)
-        + threshold_points(wind_kmh, precip_mm, temp_c)
+        history_points(incident_count, rules)
+        + weather_code_points(weather_code, rules)
+        + threshold_points(wind_kmh, precip_mm, temp_c, rules)
     )
-    return F.least(F.lit(SCORE_CAP), total).cast("int")
+    return F.least(F.lit(rules.score_cap), total).cast("int")

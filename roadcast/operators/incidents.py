@@ -295,3 +295,43 @@ def latest_versions(typed: DataFrame) -> DataFrame:
         F.max(F.struct(*[F.col(c) for c in order])).alias("_v"), F.count(F.lit(1)).alias("n_rows")
     )
     return g.select("incident_id", *[F.col(f"_v.{c}").alias(c) for c in TYPED_COLUMNS if c != "incident_id"], "n_rows")
+
+
+def open_incidents_peak(raw: DataFrame) -> DataFrame:
+    """Per county: incidents, the most that were open at once, when that was first so and for how many minutes in all.
+
+    Rows of a county with the same incident_id are one incident, open from its
+    earliest start until just before its latest end; rows without both times,
+    or that do not end after they start, do not count.  Running totals are taken
+    over days first and then within each day, so no task holds a whole county.
+    """
+    timed = raw.select("county", "incident_id", parse_incident_time("start_time").alias("start"), parse_incident_time("end_time").alias("end"))
+    incidents = timed.where("end > start").groupBy("county", "incident_id").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    changes = incidents.select(
+        "county",
+        F.inline(F.array(
+            F.struct(F.col("start").alias("moment"), F.lit(1).alias("change"), F.lit(1).alias("begun")),
+            F.struct(F.col("end").alias("moment"), F.lit(-1).alias("change"), F.lit(0).alias("begun")),
+        )),
+    )
+    moments = changes.groupBy("county", "moment").agg(F.sum("change").alias("change"), F.sum("begun").alias("begun")).withColumn("day", F.to_date("moment"))
+
+    by_day = Window.partitionBy("county").orderBy("day")
+    days = moments.groupBy("county", "day").agg(F.sum("change").alias("change"), F.min("moment").alias("first")).select(
+        F.col("county").alias("_county"),
+        F.col("day").alias("_day"),
+        (F.sum("change").over(by_day) - F.col("change")).alias("before"),
+        F.lead("first").over(by_day).alias("next_day"),
+    )
+    in_day = Window.partitionBy("county", "day").orderBy("moment")
+    levels = moments.join(days, F.col("county").eqNullSafe(F.col("_county")) & (F.col("day") == F.col("_day"))).select(
+        "county",
+        "moment",
+        "begun",
+        (F.col("before") + F.sum("change").over(in_day)).alias("open"),
+        F.coalesce(F.lead("moment").over(in_day), "next_day").alias("until"),
+    )
+    minutes = ((F.unix_seconds("until") - F.unix_seconds("moment")) / 60).cast("long")
+    per_level = levels.groupBy("county", "open").agg(F.sum("begun").alias("begun"), F.min("moment").alias("since"), F.sum(minutes).alias("minutes"))
+    peaks = per_level.groupBy("county").agg(F.sum("begun").alias("incidents"), F.max(F.struct("open", "since", "minutes")).alias("peak"))
+    return peaks.select("county", "incidents", F.col("peak.open").alias("peak_open"), F.col("peak.since").alias("peak_start"), F.col("peak.minutes").alias("peak_minutes"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roadcast.functions.keys import road_key
 from roadcast.functions.numbers import rounded_mean_1dp
-from roadcast.functions.scoring import FROST_LIMIT_C, PRECIP_LIMIT_MM, WIND_LIMIT_KMH, weather_code_points
+from roadcast.functions.scoring import FROST_LIMIT_C, PRECIP_LIMIT_MM, WIND_LIMIT_KMH, RiskRules, weather_code_points
 from roadcast.functions.times import parse_iso_utc
 from roadcast.operators import incidents as inc
 from roadcast.operators.latest import READING_ORDER, latest_per_key
@@ -463,3 +463,27 @@ def corridor_alert_history(spark: SparkSession, tables_dir: str, region: str = "
     """The alert prompt each matched corridor would have had at every refresh that changed its reading."""
     rows = risk.refresh_rows(inputs.readings(spark, tables_dir), inputs.priors(spark, tables_dir))
     return rows.select("landed_file", "corridor", "road", "ts", "risk_score", prompt_column(region).alias("prompt"))
+
+
+# Heavier weight on snow, wind and frost, less on history.
+WINTER_RULES = RiskRules(
+    code_bands=((50, (71, 73, 75, 77, 85, 86)), (30, (95, 96, 99)), (25, (45, 48))),
+    wind_limit_kmh=30,
+    wind_points=15,
+    precip_limit_mm=2,
+    precip_points=15,
+    frost_points=20,
+    incidents_per_point=100,
+    history_cap=30,
+    score_cap=90,
+)
+
+
+def risk_rule_trial(spark: SparkSession, tables_dir: str, rules: RiskRules = WINTER_RULES) -> DataFrame:
+    """Every scored corridor's score and rank beside those under other scoring rules."""
+    return reports.rule_trial(corridor_risk(spark, tables_dir), rules)
+
+
+def open_incidents_peak(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per county, the most incidents open at the same time and when."""
+    return inc.open_incidents_peak(inputs.raw_incidents(spark, tables_dir))
