@@ -29,6 +29,8 @@ ANCHOR = 16
 SORTED_AT_ONCE = 200_000
 #: Bytes of text that a task hashes at a time, if no single text has more.
 HASHED_AT_ONCE = 500_000
+#: Ranges of hashes for each shuffle partition; a task holds one range at a time.
+RANGES_PER_PARTITION = 8
 #: Fragments in a batch that a task sends on.
 CUT_AT_ONCE = 20_000
 
@@ -128,7 +130,7 @@ def _open_fragments(docs: DataFrame, length: int) -> DataFrame:
     Whole fragments are compared by two hashes first, within a batch of texts
     and then in ranges of hashes, so that of copied text nothing but these moves.
     """
-    parts = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = RANGES_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     small = np.uint8 if length < 256 else np.uint16
     names = {"anchors": np.uint64, "wholes": np.uint64, "ids": np.int64, "starts": np.int32, "counts": small, "places": small}
 
