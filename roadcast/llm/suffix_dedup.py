@@ -124,6 +124,15 @@ def _told_by_hash(anchors: np.ndarray, wholes: np.ndarray, ids: np.ndarray) -> t
     return gone, open_
 
 
+def _planes(numbers: np.ndarray) -> bytes:
+    """The numbers' first bytes, then their second ones and so on, which shuffle files compress better."""
+    return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+
+
+def _from_planes(data: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
 def _open_fragments(docs: DataFrame, length: int) -> DataFrame:
     """id and `fragments`: what is left to do for its text, as numbers that `_unpacked` reads.
 
@@ -154,14 +163,17 @@ def _open_fragments(docs: DataFrame, length: int) -> DataFrame:
             out = []
             for own in np.split(order, np.flatnonzero(np.diff(key[order])) + 1):
                 hashes = [b"", b""] if gone[own[0]] else [anchors[own].tobytes(), wholes[own].tobytes()]
-                out.append((int(key[own[0]] // 2), *hashes, *(column[own].tobytes() for column in columns[2:])))
+                out.append((int(key[own[0]] // 2), *hashes, *(_planes(column[own]) for column in columns[2:])))
             yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*out), [pa.int32(), *[pa.binary()] * 6])], ["part", *names])
 
     def compare(group: pa.Table) -> pa.Table:
         rows = group.to_pylist()
-        known, unknown = [row for row in rows if not row["anchors"]], [row for row in rows if row["anchors"]]
-        told = {name: np.frombuffer(b"".join(row[name] for row in known), kind) for name, kind in names.items()}
-        rest = {name: np.frombuffer(b"".join(row[name] for row in unknown), kind) for name, kind in names.items()}
+
+        def joined(rows: list[dict]) -> dict[str, np.ndarray]:
+            hashes = {name: np.frombuffer(b"".join(row[name] for row in rows), names[name]) for name in ("anchors", "wholes")}
+            return hashes | {name: np.concatenate([np.zeros(0, kind), *(_from_planes(row[name], kind) for row in rows)]) for name, kind in names.items() if name not in hashes}
+
+        told, rest = joined([row for row in rows if not row["anchors"]]), joined([row for row in rows if row["anchors"]])
         gone, open_ = _told_by_hash(rest["anchors"], rest["wholes"], rest["ids"])
         ids = np.concatenate([told["ids"], rest["ids"][gone], rest["ids"][open_]])
         start, count, place = (np.concatenate([told[name], rest[name][gone], rest[name][open_]]).astype(np.int64) for name in ("starts", "counts", "places"))
