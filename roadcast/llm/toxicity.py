@@ -1,11 +1,10 @@
 """Toxicity scores from the nearest labelled examples by TF-IDF cosine.
 
-Terms are runs of five bytes of the lower-cased text, so that a stem is found in
-all its forms.  Terms that tell toxic examples apart make up the vocabulary; how
-many documents hold each is counted over the whole corpus.  Examples lie in an
-inverted index whose blocks keep the largest weight of each term.  A text is compared
-with blocks in order of the cosine they could reach, and stops where no
-further block can hold a nearer example, so the nearest examples are exact.
+Every word of a text counts, and where a script has no spaces every pair of
+characters.  Prose shares most of its words whatever its tone, so a term's TF-IDF
+weight is scaled by how surely the labels depend on it; no term is left out.  How
+many documents hold each is counted over the whole corpus.  A text is compared
+with all examples, so the nearest ones are exact.
 """
 
 from __future__ import annotations
@@ -18,157 +17,164 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadcast.llm.texts import eight_bytes, in_pieces, utf8
-
-TERM_BYTES = 5
-TABLE_BITS = 20
-#: Examples in a block of the index.
-BLOCK = 128
-SPACES = bytes.maketrans(b"\t\n\x0b\x0c\r", b"     ")
-#: A term joins the vocabulary if its examples' odds of being toxic are so many times those of all, at this chi-squared value or more.
-LEAST_ODDS, LEAST_CHI_SQUARED = 10, 20
+from roadcast.llm.texts import in_pieces, mix, spread, utf8
+
+#: Bytes that words consist of: letters and digits, and all of characters beyond ASCII.
+IN_WORD = np.array([byte >= 128 or chr(byte).isalnum() for byte in range(256)])
+#: First two bytes of characters of scripts without spaces: Thai to Myanmar, Khmer, and Japanese, Chinese and Korean.
+UNSPACED = [(0xE0B8, 0xE181), (0xE19E, 0xE19F), (0xE381, 0xED9F)]
+BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64))
+BASE = 0x9E3779B97F4A7C15
+#: A term with this chi-squared value between presence and label has a quarter of its full weight.
+HALF_SURE = 20
+#: Terms that at least one example in so many holds are kept as full rows of weights.
+COMMON = 8
 #: Votes that the share of toxic examples has beside those of the nearest ones: few or distant neighbours prove little.
 PRIOR_VOTES = 1.0
 
 
 def term_codes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Every term occurrence of some texts: its code and its text's number."""
-    gap = b" " * TERM_BYTES
-    data = np.frombuffer(gap + gap.join(texts).translate(SPACES).lower() + gap, np.uint8)
-    sizes = np.array([len(text) + TERM_BYTES for text in texts], np.int64)
-    codes = eight_bytes(data)[: int(sizes.sum())] >> np.uint64(64 - 8 * TERM_BYTES)
-    return codes, np.repeat(np.arange(len(texts)), sizes)
+    """Every term occurrence of some texts: its hash and its text's number."""
+    data = np.frombuffer(b" ".join([*texts, b"  "]).lower(), np.uint8)
+    cuts = np.cumsum([0, *(len(text) + 1 for text in texts)])
+    edges = np.flatnonzero(np.diff(IN_WORD[data], prepend=False))
+    first_two = data[:-1].astype(np.uint16) << 8 | data[1:]
+    alone = np.flatnonzero(np.any([(first_two >= low) & (first_two <= high) for low, high in UNSPACED], axis=0))
+    starts = np.concatenate([edges[::2], alone])
+    rows = np.searchsorted(cuts, starts, "right") - 1
+    ends = np.concatenate([edges[1::2], np.minimum(alone + 6, cuts[rows[len(edges) // 2 :] + 1] - 1)])
+    powers = np.cumprod(np.full(len(data), BASE, np.uint64))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_CODES[data] * powers)])
+    # Dividing by the power at its start makes a term's hash the same at every place.
+    inverse = np.cumprod(np.full(len(data), pow(BASE, -1, 1 << 64), np.uint64))
+    return mix((sums[ends] - sums[starts]) * inverse[starts]), rows
 
 
 class Vocabulary:
-    """Terms in code order, found through a table of hashed codes."""
+    """Terms in the order of their hashes."""
 
     def __init__(self, codes: np.ndarray):
-        self.codes = np.sort(codes.astype(np.uint64))
-        self.known = np.zeros(1 << TABLE_BITS, bool)
-        self.known[self._slots(self.codes)] = True
-
-    @staticmethod
-    def _slots(codes: np.ndarray) -> np.ndarray:
-        return codes * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - TABLE_BITS)
+        self.codes = np.unique(codes.astype(np.uint64))
 
     def count(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text, term and number of occurrences, in that order, for the vocabulary's terms."""
         codes, rows = term_codes(texts)
-        some = np.flatnonzero(self.known[self._slots(codes)])
-        codes, rows = codes[some], rows[some]
-        terms = np.searchsorted(self.codes, codes)
+        own, codes = np.unique(codes, return_inverse=True)
+        terms = np.searchsorted(self.codes, own)
         found = terms < len(self.codes)
-        found[found] = self.codes[terms[found]] == codes[found]
-        pairs, counts = np.unique(rows[found] * max(1, len(self.codes)) + terms[found], return_counts=True)
+        found[found] = self.codes[terms[found]] == own[found]
+        terms, known = terms[codes], found[codes]
+        pairs, counts = np.unique(rows[known] * max(1, len(self.codes)) + terms[known], return_counts=True)
         return pairs // max(1, len(self.codes)), pairs % max(1, len(self.codes)), counts
 
 
 @dataclass
 class ExampleIndex:
-    """Distinct example vectors, by term and in blocks, with the labels of the examples that have each."""
+    """Distinct example vectors by term, with the labels of the examples that have each."""
 
     vocabulary: Vocabulary
-    idf: np.ndarray
-    vectors: np.ndarray  # term weights of each vector, a row each
-    block_most: np.ndarray  # largest weight of each term in each block
+    weights: np.ndarray  # of each term: IDF by how surely labels depend on it
+    common: np.ndarray  # each term's row in `full`, -1 for rarer terms
+    full: np.ndarray  # weights of common terms in all vectors
+    starts: np.ndarray  # where each rarer term's run in `holders` and `held` starts, and the last one's end
+    holders: np.ndarray  # vectors that hold the term
+    held: np.ndarray  # its weights there
     examples: np.ndarray  # examples that have the vector
     toxic: np.ndarray  # toxic ones among them
     named: np.ndarray  # smallest id among them
     prior: float
-    without_terms: float
-
-    def score(self, terms: np.ndarray, counts: np.ndarray, nearest: int) -> tuple[float, list[int]]:
-        """Share of toxic votes among the nearest vectors, each weighing its cosine, and the ids that they are named by."""
-        if not len(terms) or not len(self.vectors):
-            return self.without_terms, []
-        weights = (1 + np.log(counts)) * self.idf[terms]
-        weights /= np.sqrt((weights**2).sum())
-        reach = weights @ self.block_most[terms]
-        rows, cosines = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-reach, kind="stable"):
-            if reach[block] <= 0 or len(cosines) == nearest and reach[block] < cosines[-1]:
-                break
-            own = self.vectors[block * BLOCK : (block + 1) * BLOCK, terms] @ weights
-            rows = np.concatenate([rows, np.arange(len(own)) + block * BLOCK])
-            cosines = np.concatenate([cosines, own])
-            best = np.lexsort((rows, -cosines))[:nearest]
-            rows, cosines = rows[best], cosines[best]
-        rows, cosines = rows[cosines > 0], cosines[cosines > 0]
-        votes = cosines**2
+
+    def cosines(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Cosine of a text with every example vector."""
+        weights = (1 + np.log(counts)) * self.weights[terms]
+        weights = (weights / max(np.sqrt((weights**2).sum()), 1e-30)).astype(np.float32)
+        rows = self.common[terms]
+        sizes = self.starts[terms + 1] - self.starts[terms]
+        places = spread(self.starts[terms], sizes)
+        rarer = np.bincount(self.holders[places], self.held[places] * np.repeat(weights, sizes), len(self.examples))
+        return rarer + weights[rows >= 0] @ self.full[rows[rows >= 0]]
+
+    def score(self, terms: np.ndarray, counts: np.ndarray, nearest: int) -> tuple[float, list]:
+        """Share of toxic votes among the nearest vectors, each weighing its squared cosine, and the ids that they are named by."""
+        if not len(terms) or not len(self.examples):
+            return self.prior, []
+        cosines = self.cosines(terms, counts)
+        least = np.partition(cosines, -nearest)[-nearest] if len(cosines) > nearest else 0
+        rows = np.flatnonzero((cosines >= least) & (cosines > 0))
+        rows = rows[np.lexsort((rows, -cosines[rows]))[:nearest]]
+        votes = cosines[rows] ** 2
         share = self.toxic[rows] / self.examples[rows]
         return float((votes @ share + PRIOR_VOTES * self.prior) / (votes.sum() + PRIOR_VOTES)), self.named[rows].tolist()
 
 
-def fit_examples(docs: DataFrame, labels: DataFrame, most_examples: int = 20_000, most_terms: int = 2_000, id_column: str = "doc_id", text_column: str = "text") -> ExampleIndex:
+def fit_examples(docs: DataFrame, labels: DataFrame, most_examples: int = 20_000, id_column: str = "doc_id", text_column: str = "text") -> ExampleIndex:
     """Index of at most `most_examples` labelled rows (id, toxic 0 or 1), chosen by a hash of their ids.
 
-    The index holds at most `most_terms` terms, so its size is bounded whatever
-    the corpus.  Labels without an id, a label or a document are left out; without
-    any example every text scores 0.
+    The index holds all terms of its examples.  Labels without an id, a label or a
+    document are left out; without any example every text scores 0.
     """
     told = labels.select(F.col(id_column).alias("id"), F.col("toxic").cast("int").alias("toxic")).where("id IS NOT NULL AND toxic IN (0, 1)")
     sample = told.orderBy(F.xxhash64("id"), "id", "toxic").limit(most_examples)
     chosen = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    examples = chosen.join(F.broadcast(sample), "id")
+    kind = chosen.schema["id"].dataType.simpleString()
 
-    def per_term(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_pieces(batches, "text"):
             codes, rows = term_codes(utf8(batch["text"]))
-            order = np.lexsort((rows, codes))
+            order = np.lexsort((codes, rows))
             codes, rows = codes[order], rows[order]
-            once = np.concatenate([[True], (codes[1:] != codes[:-1]) | (rows[1:] != rows[:-1])])
-            codes, toxic = codes[once], batch["toxic"].to_numpy()[rows[once]]
-            at = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]]))
-            yield pa.RecordBatch.from_arrays([pa.array(codes[at].astype(np.int64)), pa.array(np.diff(np.append(at, len(codes)))), pa.array(np.add.reduceat(toxic, at).astype(np.int64))], ["term", "n", "toxic"])
-
-    total, toxic = examples.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    prior = toxic / max(1, total)
-    n, t = F.col("n"), F.col("toxic")
-    odds = (t + 0.5) / (n - t + 0.5) * ((1 - prior) / max(prior, 1e-9))
-    chi_squared = (t - n * prior) ** 2 / (n * max(prior * (1 - prior), 1e-9)) * total / F.greatest(total - n, F.lit(1))
-    terms = (
-        examples.mapInArrow(per_term, "term long, n long, toxic long").groupBy("term").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
-        .where((odds >= LEAST_ODDS) & (chi_squared >= LEAST_CHI_SQUARED)).orderBy(chi_squared.desc(), "term").limit(most_terms)
-    )
-    vocabulary = Vocabulary(np.array([row["term"] for row in terms.collect()], np.uint64))
+            at = np.flatnonzero(np.concatenate([np.ones(min(1, len(codes)), bool), (codes[1:] != codes[:-1]) | (rows[1:] != rows[:-1])]))
+            cuts = np.searchsorted(rows[at], np.arange(batch.num_rows + 1)).astype(np.int32)
+            terms, counts = pa.array(codes[at].view(np.int64)), pa.array(np.diff(np.append(at, len(codes))).astype(np.int32))
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["toxic"], pa.ListArray.from_arrays(cuts, terms), pa.ListArray.from_arrays(cuts, counts)], ["id", "toxic", "terms", "counts"])
+
+    examples = chosen.join(F.broadcast(sample), "id").mapInArrow(vectors, f"id {kind}, toxic int, terms array<long>, counts array<int>")
+    same = examples.groupBy("terms", "counts").agg(F.min("id").alias("id"), F.count("*").alias("n"), F.sum("toxic").alias("toxic")).toArrow().sort_by("id")
+    n, toxic = same["n"].to_numpy().astype(np.int64), same["toxic"].to_numpy().astype(np.int64)
+    total, prior = int(n.sum()), float(toxic.sum() / max(1, n.sum()))
+    lists = same["terms"].combine_chunks()
+    codes = lists.flatten().to_numpy().view(np.uint64)
+    counts = same["counts"].combine_chunks().flatten().to_numpy()
+    rows = np.repeat(np.arange(len(n)), np.diff(lists.offsets.to_numpy()))
+    vocabulary = Vocabulary(codes)
+    size = len(vocabulary.codes)
+    terms = np.searchsorted(vocabulary.codes, codes)
 
     def with_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, documents = np.zeros(len(vocabulary.codes), np.int64), 0
+        held, documents = np.zeros(size, np.int64), 0
         for batch in in_pieces(batches, "text"):
-            held += np.bincount(vocabulary.count(utf8(batch["text"]))[1], minlength=len(held))
+            held += np.bincount(vocabulary.count(utf8(batch["text"]))[1], minlength=size)
             documents += batch.num_rows
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(-1, len(held))), pa.array(np.append(documents, held))], ["term", "n"])
-
-    frequency = {row["term"]: row["n"] for row in chosen.mapInArrow(with_terms, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()}
-    held = np.array([frequency.get(term, 0) for term in range(len(vocabulary.codes))])
-    idf = np.log((1 + frequency.get(-1, 0)) / (1 + held)) + 1
-
-    def vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_pieces(batches, "text"):
-            rows, terms, counts = vocabulary.count(utf8(batch["text"]))
-            cuts = np.searchsorted(rows, np.arange(batch.num_rows + 1)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([batch["id"], batch["toxic"], pa.ListArray.from_arrays(cuts, pa.array(terms)), pa.ListArray.from_arrays(cuts, pa.array(counts))], ["id", "toxic", "terms", "counts"])
-
-    kind = chosen.schema["id"].dataType.simpleString()
-    same = examples.mapInArrow(vectors, f"id {kind}, toxic int, terms array<long>, counts array<long>").groupBy("terms", "counts").agg(F.min("id").alias("id"), F.count("*").alias("n"), F.sum("toxic").alias("toxic"))
-    rows = sorted((tuple(row["terms"]), tuple(row["counts"]), row["id"], row["n"], row["toxic"]) for row in same.collect())
-    empty = [row for row in rows if not row[0]]
-    rows = [row for row in rows if row[0]]
-    matrix = np.zeros((len(rows), len(vocabulary.codes)), np.float32)
-    for at, (terms, counts, *_) in enumerate(rows):
-        weights = (1 + np.log(counts)) * idf[list(terms)]
-        matrix[at, list(terms)] = weights / np.sqrt((weights**2).sum())
-    most = np.stack([matrix[start : start + BLOCK].max(axis=0) for start in range(0, len(rows), BLOCK)], axis=1) if rows else np.zeros((len(vocabulary.codes), 0), np.float32)
-    columns = [np.array([row[place] for row in rows]) for place in (3, 4, 2)]
-    return ExampleIndex(vocabulary, idf, matrix, most, *columns, prior, (empty[0][4] + prior) / (empty[0][3] + 1) if empty else prior)
+        some = np.flatnonzero(held)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(-1, some)), pa.array(np.append(documents, held[some]))], ["term", "n"])
+
+    found = chosen.mapInArrow(with_terms, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    frequency = np.zeros(size + 1, np.int64)  # the last is the number of documents
+    frequency[found["term"].to_numpy()] = found["n"].to_numpy()
+    holding, bad = np.bincount(terms, n[rows], size), np.bincount(terms, toxic[rows], size)
+    chi_squared = (bad - holding * prior) ** 2 / np.maximum(holding * prior * (1 - prior), 1e-9) * total / np.maximum(total - holding, 1)
+    weights = (np.log((1 + frequency[-1]) / (1 + frequency[:-1])) + 1) * (chi_squared / (chi_squared + HALF_SURE)) ** 2
+
+    values = (1 + np.log(counts)) * weights[terms]
+    values = (values / np.maximum(np.sqrt(np.bincount(rows, values**2, len(n))), 1e-30)[rows]).astype(np.float32)
+    holders = np.bincount(terms, minlength=size)
+    often = np.flatnonzero(holders * COMMON >= len(n))
+    common = np.full(size, -1)
+    common[often] = np.arange(len(often))
+    full = np.zeros((len(often), len(n)), np.float32)
+    among = common[terms] >= 0
+    full[common[terms[among]], rows[among]] = values[among]
+    terms, rows, values = terms[~among], rows[~among], values[~among]
+    order = np.argsort(terms, kind="stable")
+    starts = np.searchsorted(terms[order], np.arange(size + 1))
+    return ExampleIndex(vocabulary, weights, common, full, starts, rows[order].astype(np.int32), values[order], n, toxic, np.array(same["id"].to_pylist()), prior)
 
 
 def score_toxicity(docs: DataFrame, index: ExampleIndex, nearest: int = 25, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """id, score (0 to 1, higher: more likely toxic) and evidence (ids of the nearest examples) of every whole text.
 
-    A text without a telling term, as NULL and empty ones, scores as the
-    examples without one do.  Repeated rows give repeated results.
+    A text that shares no term with an example, as NULL and empty ones, scores as
+    many as the examples' share of toxic ones.  Repeated rows give repeated results.
     """
     held = docs.sparkSession.sparkContext.broadcast(index)
 

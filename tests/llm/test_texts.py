@@ -4,6 +4,7 @@ import io
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -119,16 +120,42 @@ def test_toxicity_learns_from_examples_and_finds_the_nearest(spark):
     held_out = [(at % 5 == 0, got[at]["score"] >= 0.3) for at in range(400, 600)]
     assert all(found for toxic, found in held_out if toxic) and held_out.count((False, True)) <= 5
     assert got[600]["score"] == got[601]["score"] < 0.3
-    rows, terms, counts = index.vocabulary.count([texts[405].encode()])
-    weights = np.zeros(len(index.vocabulary.codes))
-    weights[terms] = (1 + np.log(counts)) * index.idf[terms]
-    cosines = index.vectors @ (weights / np.linalg.norm(weights))
-    best = np.lexsort((np.arange(len(cosines)), -cosines))[:25]
-    assert got[405]["evidence"] == index.named[best[cosines[best] > 0]].tolist()
+    weight = dict(zip(index.vocabulary.codes.tolist(), index.weights))
+
+    def vector(text):
+        counts = Counter(code for code in toxicity.term_codes([text.encode()])[0].tolist() if code in weight)
+        own = {code: (1 + np.log(count)) * weight[code] for code, count in counts.items()}
+        return {code: value / np.linalg.norm(list(own.values())) for code, value in own.items()}
+
+    asked = vector(texts[405])
+    cosines = [sum(value * asked.get(code, 0) for code, value in vector(text).items()) for text in texts[:400]]
+    assert np.allclose([cosines[at] for at in got[405]["evidence"]], sorted(cosines, reverse=True)[:25], atol=1e-5)
     none = toxicity.fit_examples(docs, labels.limit(0))
     assert {row["score"] for row in toxicity.score_toxicity(docs, none).collect()} == {0.0}
 
 
+def test_toxic_texts_are_found_by_words_that_clean_ones_hold_at_times(spark):
+    draw = random.Random(5)
+    words = ["".join(draw.choices("abcdefgh", k=4)) for _ in range(300)]
+    # Made-up stems stand for insults; each clean text holds one of them.
+    insults = ["zorkel", "quibnut", "wumpsy", "yotrin", "snivor", "plozzy"]
+    mixed = lambda own: " ".join(draw.sample(own, len(own)))
+    texts = [mixed([*draw.choices(words, k=30), *draw.sample(insults, 1 if at % 5 else 4)]) for at in range(1000)]
+    docs = docs_of(spark, texts)
+    labels = spark.createDataFrame([(at, int(at % 5 == 0)) for at in range(800)], "doc_id long, toxic int")
+    got = {row["doc_id"]: row["score"] >= 0.3 for row in toxicity.score_toxicity(docs, toxicity.fit_examples(docs, labels)).collect()}
+    assert sum(got[at] for at in range(800, 1000, 5)) >= 38
+    assert sum(got[at] for at in range(800, 1000) if at % 5) <= 16
+
+
+def test_terms_are_words_or_pairs_of_characters_without_spaces():
+    codes, rows = toxicity.term_codes([b"One, two. ONE!", b"", "été (one)".encode(), "你好吗".encode(), "说你好".encode()])
+    by_text = [codes[rows == at].tolist() for at in range(5)]
+    assert [len(own) for own in by_text] == [3, 0, 2, 4, 4]
+    assert by_text[0][0] == by_text[0][2] == by_text[2][1] != by_text[0][1]
+    assert len(set(by_text[3]) & set(by_text[4])) == 1
+
+
 def test_fingerprints_tell_edited_texts_from_others(spark):
     draw = random.Random(6)
     words = ["".join(draw.choices("abcdefgh", k=5)) for _ in range(2000)]
