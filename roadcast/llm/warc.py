@@ -70,10 +70,11 @@ def write_archives(pages: DataFrame, folder: str, archives: int | None = None) -
     records.  A task that runs again replaces its file.
     """
     kept = pages.where("page_id IS NOT NULL").select(F.col("page_id").cast("long").alias("page_id"), F.coalesce("url", F.lit("")).alias("url"), F.coalesce("html", F.lit("")).alias("html"))
-    digests = kept.select("page_id", F.sha1(F.col("html").cast("binary")).alias("digest"))
+    kept = kept.withColumn("digest", F.unhex(F.sha1(F.col("html").cast("binary"))))
+    digests = kept.select("page_id", "digest")
     originals = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("least")).where("least < refers_to").drop("least")
-    revisits = digests.join(originals, "digest").where("page_id < refers_to").select("page_id", "refers_to").distinct()
-    marked = kept.join(revisits, "page_id", "left")
+    revisits = digests.join(originals, "digest").where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
+    marked = kept.join(revisits, ["page_id", "digest"], "left").drop("digest")
     marked = marked.repartition(archives) if archives else marked
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

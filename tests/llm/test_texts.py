@@ -81,6 +81,13 @@ def test_archives_give_back_every_page(spark, scratch):
         assert (row["record_type"], row["refers_to"], row["payload"]) == (("response", None, payload) if at == last else ("revisit", last, None))
 
 
+def test_pages_with_one_id_keep_their_own_payloads(spark, scratch):
+    pages = spark.createDataFrame([(1, "u", "same"), (1, "u", "other"), (2, "u", "same")], "page_id long, url string, html string")
+    files = write_archives(pages, f"file://{scratch}/archive").checkpoint()
+    got = {(row["page_id"], row["refers_to"], row["payload"]) for row in read_archives(spark, files).collect()}
+    assert got == {(1, 2, None), (1, None, b"other"), (2, None, b"same")}
+
+
 def test_damaged_records_fail():
     good = record(1, "http://made-up.example/", b"payload", None)
     assert [block[-7:] for _, block in read_records(io.BytesIO(good + good))] == [b"payload"] * 2
