@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from roadcast.llm.byte_bpe import decode_tokens, encode_texts, read_ranks
 from roadcast.llm.conversations import format_conversations
 from roadcast.llm.decontaminate import find_benchmark_items
+from roadcast.llm.exact_dedup import find_copies, remember_texts
 from roadcast.llm.histogram_sort import shard_by_bytes
 from roadcast.llm.repeated_passages import remove_repeated_passages
 from roadcast.llm.simhash import near_duplicates
 from roadcast.llm.suffix_dedup import remove_repeated_bytes
+from roadcast.llm.term_search import search_items
 from roadcast.llm.texts import corpus_table, shared_folder
 from roadcast.llm.toxicity import fit_examples, score_toxicity
 from roadcast.llm.warc import read_archives, write_archives
@@ -94,6 +96,21 @@ def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document and the copy of its text that stays, after a stream has read all documents into its state."""
+    corpus_table(spark, tables_dir, "documents")
+    # As a pattern, a stream takes a single file as well as a folder.
+    path = f"{tables_dir.rstrip('/')}/documents.parquet*"
+    state = remember_texts(spark, path, f"{shared_folder(spark).rstrip('/')}/seen-{uuid.uuid4().hex}")
+    found = find_copies(spark, path, state)
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that share the most telling terms with each benchmark item."""
+    return search_items(corpus_table(spark, tables_dir, "documents"), corpus_table(spark, tables_dir, "benchmark"), k=50)
+
+
 def _removed(spans):
     """Words or bytes in spans of first and end place."""
     return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span[1] - span[0])
