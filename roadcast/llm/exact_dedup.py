@@ -22,7 +22,11 @@ from roadcast.llm.texts import shared_folder
 
 #: Copies of one text that are compared with it in one task's share of the join.
 COPIES_PER_SLICE = 5000
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk; without allocation ahead, many small stores take no more disk than their rows need.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def one_space(text: Column) -> Column:
@@ -58,15 +62,18 @@ def remember_texts(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     seen = _marked(reader.parquet(path), normal, digest).groupBy("digest").agg(F.min("entry").alias("first"), F.count("*").alias("n_copies"))
-    provider = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(provider)
-    spark.conf.set(provider, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
-        query = seen.writeStream.outputMode("update").format("noop").option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        seen.writeStream.outputMode("update").format("noop").option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+        state = spark.read.format("statestore").load(checkpoint)
     finally:
-        spark.conf.set(provider, before)
-    query.awaitTermination()
-    state = spark.read.format("statestore").load(checkpoint)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
     first, n_copies = (F.col("value")[name] for name in state.schema["value"].dataType.names)
     return state.select(F.col("key.digest").alias("digest"), first.alias("first"), n_copies.alias("n_copies"))
 
