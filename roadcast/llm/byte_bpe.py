@@ -207,19 +207,27 @@ def decode_tokens(encoded: DataFrame, ranks: dict[bytes, int], id_column: str =
 
     No tokens, or NULL, decode to no bytes; an id outside the vocabulary fails.
     """
-    size = max(ranks.values()) + 1
-    by_id = [b""] * size
+    by_id = [b""] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
         by_id[rank] = token
-    table = encoded.sparkSession.sparkContext.broadcast(by_id)
+    sizes = np.array([len(token) for token in by_id], np.int64)
+    table = encoded.sparkSession.sparkContext.broadcast((np.frombuffer(b"".join(by_id), np.uint8), np.cumsum(sizes) - sizes, sizes))
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token_of = table.value.__getitem__
+        data, starts, sizes = table.value
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                texts = [b"".join(map(token_of, ids or ())) for ids in part[tokens_column].to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())], [*part.schema.names, "decoded"])
+                lists = part[tokens_column]
+                ids = lists.flatten().to_numpy(False)
+                if len(ids) and ids.min() < 0:
+                    raise IndexError(f"{ids.min()} is no token id")
+                ends = np.concatenate([[0], np.cumsum(sizes[ids])])
+                # A NULL list has no tokens, so its text ends where it starts.
+                offsets = ends[np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy(False))])]
+                texts = data[spread(starts[ids], sizes[ids])]
+                decoded = pa.LargeBinaryArray.from_buffers(pa.large_binary(), part.num_rows, [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(texts)])
+                yield pa.RecordBatch.from_arrays([*part.columns, decoded.cast(pa.binary())], [*part.schema.names, "decoded"])
 
     kept = encoded.drop("decoded")
     schema = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in kept.schema.fields)

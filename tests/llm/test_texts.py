@@ -38,6 +38,20 @@ def test_tokens_equal_the_reference_tokenizer_and_decode(spark):
         assert row["tokens"] == known.encode_ordinary(text) and row["decoded"] == text.encode()
 
 
+def test_known_token_ids(spark):
+    # Ids that the public tokenizer of this vocabulary gives, written out.
+    known = {"Hello world": [15496, 995], "I don't know.": [40, 836, 470, 760, 13], "  two  spaces ": [220, 734, 220, 9029, 220], "": [], "été": [25125, 2634]}
+    ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    docs = spark.createDataFrame(list(enumerate(known)), "doc_id long, text string")
+    assert {text: row["tokens"] for text, row in zip(known, encode_texts(docs, ranks).orderBy("doc_id").collect())} == known
+
+
+def test_tokens_decode_without_lists_or_ids(spark):
+    ranks = {bytes([value]): value for value in range(256)} | {b"ab": 256}
+    rows = spark.createDataFrame([(1, None), (2, [256, 97]), (3, []), (4, [195, 169])], "doc_id long, tokens array<int>").coalesce(1)
+    assert [bytes(row["decoded"]) for row in decode_tokens(rows, ranks).orderBy("doc_id").collect()] == [b"", b"aba", b"", "é".encode()]
+
+
 def test_shards_are_even_gapless_and_keep_copies_together(spark):
     draw = random.Random(1)
     texts = [*ODD[:5], *("w" * draw.randrange(1, 400) for _ in range(600)), *["copy of one text"] * 400]
