@@ -85,6 +85,8 @@ def shard_by_bytes(docs: DataFrame, shards: int, ranges_per_shard: int = 4, tole
         if first == last:
             return F.lit(first)
         middle = (first + last) // 2
+        if cuts[middle][0] >= 1 << KEY_BITS - 1:  # beyond the largest key
+            return place(first, middle)
         return F.when(F.col("__key") < cuts[middle][0], place(first, middle)).otherwise(place(middle + 1, last))
 
     firsts = [0, *(rows for _, rows in cuts)]

@@ -69,6 +69,11 @@ def test_shards_are_even_gapless_and_keep_copies_together(spark):
     assert shard_by_bytes(spark.createDataFrame([], "doc_id long, text string"), 3).count() == 0
 
 
+def test_a_boundary_beyond_the_largest_key(spark):
+    # This text's key lies in the topmost span.
+    assert [row["slot"] for row in shard_by_bytes(docs_of(spark, ["text 5955"]).limit(1), 40).collect()] == [0]
+
+
 def test_conversations_keep_the_longest_snapshot(spark):
     # Made-up chat turns.
     chat = [("user", "hi"), ("assistant", "hello"), ("user", "bye")]
