@@ -22,21 +22,13 @@ def road_key(name: ColumnOrName) -> Column:
     return F.regexp_replace(F.upper(col(name)), KEY_DROP_PATTERN, "")
 
 
-def key_substrings(key: ColumnOrName, min_len: int = MIN_ROAD_KEY_LENGTH) -> Column:
-    """Distinct substrings of ``key`` that have at least ``min_len`` characters.
+def key_parts(key: ColumnOrName, size: int = MIN_ROAD_KEY_LENGTH) -> Column:
+    """Every stretch of `size` characters of the key as an array of (at, part); empty for a shorter key.
 
-    A road key lies inside a corridor key exactly when it equals one of the
-    corridor key's substrings, so exploding this array turns the containment
-    test into an equi-join.  The array has at most L*(L+1)/2 entries for a key
-    of length L; corridor names are short labels, so this stays small.
+    A road key that lies inside a corridor key starts with one of these parts, at
+    the place where it lies.  Joining on the part leaves few pairs to compare in
+    full, and the array grows with the key's length alone.
     """
     k = col(key)
-    n = F.length(k)
-    m = F.lit(min_len)
-    subs = F.flatten(
-        F.transform(
-            F.sequence(F.lit(1), n - m + 1),
-            lambda i: F.transform(F.sequence(m, n - i + 1), lambda ln: F.substring(k, i, ln)),
-        )
-    )
-    return F.when(n >= m, F.array_distinct(subs)).otherwise(F.array().cast("array<string>"))
+    places = F.when(F.length(k) >= size, F.sequence(F.lit(1), F.length(k) - size + 1)).otherwise(F.array().cast("array<int>"))
+    return F.transform(places, lambda at: F.struct(at.alias("at"), F.substring(k, at, F.lit(size)).alias("part")))

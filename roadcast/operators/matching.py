@@ -5,18 +5,19 @@ key (``roadcast.functions.keys``), ignoring token boundaries: ``SR-18``
 lies inside ``SR-180``.  Among a corridor's matches the most specific wins:
 longest road text, then most incidents, then the smallest road.
 
-The containment test is run as an equi-join: every distinct substring of a
-corridor key (of at least the minimum length) is exploded and joined to the
-road keys.  That is exact, needs no nested-loop join and no candidate cap,
-and lets the optimizer pick a broadcast or shuffle join from sizes.
+The containment test is run as an equi-join: every stretch of the minimum length
+in a corridor key is joined to the road keys that begin with it, and a pair counts
+where the whole road key first lies at that place.  That is exact, needs no
+nested-loop join and no candidate cap, grows with the length of a name and not its
+square, and lets the optimizer pick a broadcast or shuffle join from sizes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadcast.functions.keys import MIN_ROAD_KEY_LENGTH, key_substrings, road_key
+from roadcast.functions.keys import MIN_ROAD_KEY_LENGTH, key_parts, road_key
 
 
 def match_order():
@@ -42,19 +43,21 @@ def containment_join(
     Returns the corridor and prior columns plus ``corridor_key`` and
     ``road_key``.  Roads whose key is shorter than ``min_len`` never match.
     """
-    subs = corridors.select(
-        "*",
-        road_key(corridor_col).alias("corridor_key"),
-    ).select("*", F.explode(key_substrings("corridor_key", min_len)).alias("_sub"))
+    parts = corridors.withColumn("corridor_key", road_key(corridor_col)).select("*", F.inline(key_parts("corridor_key", min_len)))
     keyed = priors.select("*", road_key(road_col).alias("road_key")).where(F.length("road_key") >= min_len)
-    return subs.join(keyed, subs["_sub"] == keyed["road_key"], "inner").drop("_sub")
+    return parts.join(keyed, lies_at("corridor_key", "road_key", min_len)).drop("at", "part")
+
+
+def lies_at(corridor_key: str, road_key: str, min_len: int) -> Column:
+    """Join condition: the road key first lies in the corridor key at the place `at`, where the part `part` is."""
+    return (F.col("part") == F.substring(road_key, 1, min_len)) & (F.position(road_key, corridor_key) == F.col("at"))
 
 
 def rank_matches(pairs: DataFrame, corridor_col: str = "corridor") -> DataFrame:
     """Number each corridor's candidate roads from 1, most specific first.
 
     The window partitions by corridor; its rows are that corridor's matching
-    roads, at most the number of substrings of its key.
+    roads.
     """
     w = Window.partitionBy(corridor_col).orderBy(*match_order())
     return pairs.withColumn("match_rank", F.row_number().over(w))
@@ -69,7 +72,7 @@ def best_road_match(
 ) -> DataFrame:
     """Each corridor row with its most specific prior road and the prior's columns.
 
-    One pass: every corridor row's key substrings (an empty one for a key
+    One pass: the parts of every corridor row's key (an empty one for a key
     that is too short) are left-joined to the prior road keys and ranked per
     corridor, matched roads first.  The corridor rows' own columns are carried
     through, so the newest readings can be matched directly.  With
@@ -77,13 +80,11 @@ def best_road_match(
     otherwise they are dropped.
     """
     prior_cols = [c for c in priors.columns if c not in corridors.columns]
-    subs = corridors.select(
-        "*", F.explode_outer(key_substrings(road_key(corridor_col), min_len)).alias("_sub")
-    )
+    parts = corridors.withColumn("_key", road_key(corridor_col)).select("*", F.inline_outer(key_parts("_key", min_len)))
     keyed = priors.select(*prior_cols, road_key("road").alias("_road_key")).where(F.length("_road_key") >= min_len)
-    pairs = subs.join(keyed, subs["_sub"] == keyed["_road_key"], "left")
+    pairs = parts.join(keyed, lies_at("_key", "_road_key", min_len), "left")
     w = Window.partitionBy(corridor_col).orderBy(F.col("road").isNull().asc(), *match_order())
     best = pairs.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
     if not keep_unmatched:
         best = best.where(F.col("road").isNotNull())
-    return best.drop("_sub", "_road_key", "_rank")
+    return best.drop("_key", "at", "part", "_road_key", "_rank")

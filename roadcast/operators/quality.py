@@ -7,43 +7,33 @@ from pyspark.sql import functions as F
 
 from roadcast.functions.keys import road_key
 from roadcast.functions.times import minutes_between, parse_iso_utc
-from roadcast.sources.readings import json_object, parse_reading, response_outcome
+from roadcast.sources.readings import READING_SCHEMA, STRICT_JSON, only_object, response_outcome
 
 VALUE_COLUMNS = ("lat", "lon", "temp_c", "precip_mm", "wind_kmh", "weather_code")
 # Reasons a landed line is quarantined, in the order they are tested.
 REJECT_REASONS = ("malformed", "missing_ts", "unknown_corridor", "bad_code")
 
 
-def reject_reason(typed: str = "_typed", obj: str = "_obj", known: str = "_known") -> F.Column:
-    """First failing check of a landed line, NULL when it passes all.
-
-    ``typed`` is the line parsed with the fixed reading schema, ``obj`` the
-    line as a JSON object of raw member texts (NULL when it is not one), and
-    ``known`` is true when the parsed corridor names a monitored corridor
-    exactly (case, spaces and accents count).
-    """
-    o = F.col(obj)
-    t = F.col(typed)
-    code_present = F.map_contains_key(o, "weather_code") & o.getItem("weather_code").isNotNull()
-    return (
-        F.when(o.isNull(), F.lit("malformed"))
-        .when(t.getField("ts").isNull(), F.lit("missing_ts"))
-        .when(~F.coalesce(F.col(known), F.lit(False)), F.lit("unknown_corridor"))
-        .when(code_present & t.getField("weather_code").isNull(), F.lit("bad_code"))
-    )
-
-
 def with_reject_reason(lines: DataFrame, corridors: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``reason`` (NULL for valid lines) to landed lines.
+    """Add the eight reading columns and ``reason`` to landed lines: the first check that fails, NULL for valid lines.
 
-    Each line is parsed once by each parser; the known-corridor test is an
-    equi-join against the monitored corridor names, a small dimension the
-    optimizer can broadcast.
+    A line must be exactly one JSON object, have a ts, name a monitored corridor
+    exactly (case, spaces and accents count), and its weather code, if any, must
+    be written as an integer.  The known-corridor test is an equi-join against
+    the monitored names, a small dimension that the optimizer can broadcast.
     """
     names = corridors.select(F.col("corridor").alias("_name")).distinct().withColumn("_known", F.lit(True))
-    parsed = lines.select("*", parse_reading(line_col).alias("_typed"), json_object(line_col).alias("_obj"))
-    joined = parsed.join(names, F.col("_typed.corridor") == names["_name"], "left")
-    return joined.withColumn("reason", reject_reason()).drop("_typed", "_obj", "_name", "_known")
+    parsed = lines.select("*", F.inline_outer(F.transform(only_object(line_col, READING_SCHEMA), lambda r: F.struct(r.alias("_r")))))
+    joined = parsed.join(names, F.col("_r.corridor") == names["_name"], "left")
+    # Read only where no integer was found: has the line a code at all?
+    code_text = F.from_json(line_col, "weather_code STRING", STRICT_JSON).getField("weather_code")
+    reason = (
+        F.when(F.col("_r").isNull(), F.lit("malformed"))
+        .when(F.col("_r.ts").isNull(), F.lit("missing_ts"))
+        .when(F.col("_known").isNull(), F.lit("unknown_corridor"))
+        .when(F.col("_r.weather_code").isNull() & code_text.isNotNull(), F.lit("bad_code"))
+    )
+    return joined.select(*lines.columns, "_r.*", reason.alias("reason"))
 
 
 def quarantine_lines(lines: DataFrame, corridors: DataFrame, store, table: str = "reading_quarantine") -> DataFrame:

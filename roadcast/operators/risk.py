@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadcast.functions.scoring import risk_score, threshold_points, weather_code_points
 from roadcast.functions.times import parse_iso_utc
+from roadcast.operators.asof import latest_before
+from roadcast.operators.incidents import road_priors
 from roadcast.operators.latest import READING_ORDER, latest_per_corridor, latest_per_key
 from roadcast.operators.matching import best_road_match
 
@@ -64,18 +68,57 @@ def reading_risk_scores(readings: DataFrame, priors: DataFrame) -> DataFrame:
     return scored.select("landed_file", "line_no", "corridor", "road", "risk_score")
 
 
-def hourly_risk_history(readings: DataFrame, priors: DataFrame) -> DataFrame:
+def hourly_risk_history(readings: DataFrame, priors: DataFrame, start: datetime | None = None) -> DataFrame:
     """Score of each matched corridor per hour, from the hour's newest reading.
 
-    Lines whose ts does not read as an ISO time are left out.
+    Lines whose ts does not read as an ISO time are left out, and with ``start``
+    the hours before it.
     """
     timed = readings.where(F.col("corridor").isNotNull()).withColumn("_t", parse_iso_utc("ts")).where(F.col("_t").isNotNull())
     timed = timed.withColumn("hour_start", F.date_trunc("hour", "_t"))
+    if start is not None:
+        timed = timed.where(F.col("hour_start") >= F.lit(start))
     per_hour = latest_per_key(timed, ["corridor", "hour_start"], READING_ORDER)
     matches = corridor_matches(timed, priors)
     return score_readings(per_hour, matches).select("corridor", "hour_start", "road", "ts", "risk_score")
 
 
+def incident_weather(incidents: DataFrame, matches: DataFrame, readings: DataFrame, max_age: timedelta = timedelta(hours=1)) -> DataFrame:
+    """Enriched incidents on matched corridors' roads with the corridor's weather when they began.
+
+    ``matches`` gives each corridor's road; a road of several corridors gives a row
+    for each.  The weather is the corridor's latest reading taken not after the
+    start and at most ``max_age`` before it, whenever it landed; without one the
+    weather columns are NULL.  Incidents without a start time are left out.
+    """
+    on_road = incidents.where(F.col("start_time").isNotNull()).withColumn("road", F.upper("road_inc"))
+    begun = on_road.join(matches.select("corridor", "road"), "road").select("incident_id", "corridor", "road", "start_time", "duration_min", "incident_category")
+    timed = readings.select("corridor", parse_iso_utc("ts").alias("taken_at"), *READING_ORDER)
+    found = latest_before(begun, timed, "corridor", "start_time", "taken_at", max_age)
+    weather = [F.col(f"state.{name}").alias(name) for name in ("temp_c", "precip_mm", "wind_kmh", "weather_code")]
+    return found.select(*begun.columns, F.col("state.ts").alias("reading_ts"), *weather)
+
+
+def score_backtest(readings: DataFrame, incidents: DataFrame, start: datetime) -> DataFrame:
+    """How many incidents followed past corridor hours, by bands of ten points of their risk score.
+
+    Hours from ``start`` on are scored with the road history known at ``start``;
+    what began on the corridor's road in the hour after is counted, each incident
+    id once.  Incidents that begin at or after ``start`` change no score.
+    """
+    known = road_priors(incidents.where(F.col("start_time") < F.lit(start)))
+    hours = hourly_risk_history(readings, known, start)
+    # An incident with several rows counts once for each hour that one of them begins in.
+    ids = incidents.where(F.col("start_time") >= F.lit(start)).select(F.upper("road_inc").alias("road"), F.date_trunc("hour", "start_time").alias("_hour"), "incident_id").distinct()
+    begun = ids.groupBy("road", "_hour").agg(F.count("*").alias("_begun"))
+    after = hours.select("road", (F.col("hour_start") + F.expr("INTERVAL 1 HOUR")).alias("_hour"), (F.floor(F.col("risk_score") / 10) * 10).cast("int").alias("score_band"))
+    outcome = after.join(begun, ["road", "_hour"], "left").withColumn("_begun", F.coalesce("_begun", F.lit(0)))
+    bands = outcome.groupBy("score_band").agg(
+        F.count("*").alias("corridor_hours"), F.sum("_begun").alias("incidents"), F.count(F.when(F.col("_begun") > 0, 1)).alias("hours_with_incident")
+    )
+    return bands.withColumn("incidents_per_hour", F.col("incidents") / F.col("corridor_hours"))
+
+
 def refresh_rows(readings: DataFrame, priors: DataFrame) -> DataFrame:
     """Replay landed files in order; one scored row whenever a file brings a corridor a newer reading.
 

@@ -8,6 +8,8 @@ the fixed landed-reading schema); matching reads ``corridors``.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from roadcast.functions.numbers import rounded_mean_1dp
 from roadcast.functions.scoring import FROST_LIMIT_C, PRECIP_LIMIT_MM, WIND_LIMIT_KMH, RiskRules, weather_code_points
 from roadcast.functions.times import parse_iso_utc
 from roadcast.operators import incidents as inc
+from roadcast.operators.durations import forecast_durations
 from roadcast.operators.latest import READING_ORDER, latest_per_key
 from roadcast.operators import quality, reports, risk
 from roadcast.operators.latest import latest_per_corridor as _latest_per_corridor
@@ -487,3 +490,19 @@ def risk_rule_trial(spark: SparkSession, tables_dir: str, rules: RiskRules = WIN
 def open_incidents_peak(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per county, the most incidents open at the same time and when."""
     return inc.open_incidents_peak(inputs.raw_incidents(spark, tables_dir))
+
+
+def incident_weather_at_start(spark: SparkSession, tables_dir: str, max_age: timedelta = timedelta(hours=1)) -> DataFrame:
+    """Every incident on a matched corridor's road with the weather reading in force when it began."""
+    matches = best_road_match(spark, tables_dir)
+    return risk.incident_weather(inputs.enriched_incidents(spark, tables_dir), matches, inputs.readings(spark, tables_dir), max_age)
+
+
+def risk_score_backtest(spark: SparkSession, tables_dir: str, start: datetime = datetime(2024, 9, 1, tzinfo=timezone.utc)) -> DataFrame:
+    """Incidents in the hour after each scored corridor hour from ``start`` on, by score band."""
+    return risk.score_backtest(inputs.readings(spark, tables_dir), inputs.enriched_incidents(spark, tables_dir), start)
+
+
+def incident_duration_forecast(spark: SparkSession, tables_dir: str, cutoff: datetime = datetime(2024, 7, 1, tzinfo=timezone.utc)) -> DataFrame:
+    """Predicted duration of every incident from ``cutoff`` on, learned from earlier ones."""
+    return forecast_durations(inputs.enriched_incidents(spark, tables_dir), cutoff)

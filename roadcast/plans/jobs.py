@@ -9,16 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadcast.functions.keys import MIN_ROAD_KEY_LENGTH
-from roadcast.functions.scoring import (
-    FROST_LIMIT_C,
-    HISTORY_CAP,
-    INCIDENTS_PER_POINT,
-    PRECIP_LIMIT_MM,
-    SCORE_CAP,
-    THRESHOLD_POINTS,
-    WEATHER_CODE_BANDS,
-    WIND_LIMIT_KMH,
-)
+from roadcast.functions.scoring import DEFAULT_RULES, RiskRules
 from roadcast.operators.incidents import enrich_incidents, enrich_with_rules, road_priors, type_incidents
 from roadcast.operators.text_models import TextModel, risk_alerts
 from roadcast.session import configure_session
@@ -91,31 +82,23 @@ def build_incident_history(
     return HistoryBuild(raw, typed, enriched, priors, counts)
 
 
-def _substrings_sql(key: str, min_len: int) -> str:
-    return (
-        f"CASE WHEN length({key}) >= {min_len} THEN array_distinct(flatten(transform("
-        f"sequence(1, length({key}) - {min_len} + 1), i -> transform(sequence({min_len}, length({key}) - i + 1), "
-        f"n -> substring({key}, i, n))))) ELSE array() END"
-    )
-
-
-def _score_sql() -> str:
-    bands = " ".join(f"WHEN weather_code IN ({', '.join(map(str, codes))}) THEN {pts}" for pts, codes in WEATHER_CODE_BANDS)
+def _score_sql(rules: RiskRules) -> str:
+    bands = " ".join(f"WHEN weather_code IN ({', '.join(map(str, codes))}) THEN {pts}" for pts, codes in rules.code_bands)
     return (
-        f"CAST(least({SCORE_CAP}, least({HISTORY_CAP}, floor(coalesce(incident_count, 0) / {INCIDENTS_PER_POINT}))"
+        f"CAST(least({rules.score_cap}, least({rules.history_cap}, floor(coalesce(incident_count, 0) / {rules.incidents_per_point}))"
         f" + CASE {bands} ELSE 0 END"
-        f" + CASE WHEN wind_kmh > {WIND_LIMIT_KMH} THEN {THRESHOLD_POINTS} ELSE 0 END"
-        f" + CASE WHEN precip_mm > {PRECIP_LIMIT_MM} THEN {THRESHOLD_POINTS} ELSE 0 END"
-        f" + CASE WHEN temp_c < {FROST_LIMIT_C} THEN {THRESHOLD_POINTS} ELSE 0 END) AS INT)"
+        f" + CASE WHEN wind_kmh > {rules.wind_limit_kmh} THEN {rules.wind_points} ELSE 0 END"
+        f" + CASE WHEN precip_mm > {rules.precip_limit_mm} THEN {rules.precip_points} ELSE 0 END"
+        f" + CASE WHEN temp_c < {rules.frost_limit_c} THEN {rules.frost_points} ELSE 0 END) AS INT)"
     )
 
 
-def corridor_risk_sql(readings_table: str, priors_table: str, min_len: int = MIN_ROAD_KEY_LENGTH) -> str:
+def corridor_risk_sql(readings_table: str, priors_table: str, min_len: int = MIN_ROAD_KEY_LENGTH, rules: RiskRules = DEFAULT_RULES) -> str:
     """Spark SQL of corridor risk over stored readings and priors tables.
 
     Same rules as ``roadcast.operators.risk.corridor_risk``: newest reading
     per corridor by ``max(struct(...))``, road containment as an equi-join on
-    exploded corridor-key substrings, most specific road first.
+    parts of the corridor key, most specific road first.
     """
     return f"""
 WITH latest AS (
@@ -126,9 +109,9 @@ WITH latest AS (
   )
 ),
 keyed AS (
-  SELECT l.*, sub FROM (
+  SELECT l.*, at FROM (
     SELECT *, regexp_replace(upper(corridor), '[^A-Z0-9]', '') AS corridor_key FROM latest
-  ) l LATERAL VIEW explode({_substrings_sql('corridor_key', min_len)}) s AS sub
+  ) l LATERAL VIEW explode(CASE WHEN length(corridor_key) >= {min_len} THEN sequence(1, length(corridor_key) - {min_len} + 1) END) s AS at
 ),
 prior_keys AS (
   SELECT road, incident_count, avg_duration_min, regexp_replace(upper(road), '[^A-Z0-9]', '') AS road_key
@@ -138,21 +121,22 @@ ranked AS (
   SELECT k.corridor, p.road, k.ts, k.temp_c, k.precip_mm, k.wind_kmh, k.weather_code,
     p.incident_count, p.avg_duration_min,
     row_number() OVER (PARTITION BY k.corridor ORDER BY length(p.road) DESC, p.incident_count DESC, p.road ASC) AS match_rank
-  FROM keyed k JOIN prior_keys p ON k.sub = p.road_key AND length(p.road_key) >= {min_len}
+  FROM keyed k JOIN prior_keys p ON substring(k.corridor_key, k.at, {min_len}) = substring(p.road_key, 1, {min_len})
+    AND position(p.road_key, k.corridor_key) = k.at AND length(p.road_key) >= {min_len}
 )
 SELECT corridor, road, ts, temp_c, precip_mm, wind_kmh, weather_code, incident_count, avg_duration_min,
-  {_score_sql()} AS risk_score
+  {_score_sql(rules)} AS risk_score
 FROM ranked WHERE match_rank = 1"""
 
 
-def define_corridor_risk_view(spark: SparkSession, store: TableStore, names: TableNames = TableNames()) -> DataFrame:
-    """Name the corridor risk over the stored readings and priors tables.
+def define_corridor_risk_view(spark: SparkSession, store: TableStore, names: TableNames = TableNames(), rules: RiskRules = DEFAULT_RULES) -> DataFrame:
+    """Name the corridor risk over the stored readings and priors tables, scored by the given rules.
 
     The view stores its SQL, so every read reflects readings appended since,
     without redefining it.
     """
     store.ensure_schema(spark)
-    sql = corridor_risk_sql(store.name(names.readings), store.name(names.priors))
+    sql = corridor_risk_sql(store.name(names.readings), store.name(names.priors), rules=rules)
     spark.sql(f"CREATE OR REPLACE VIEW {store.name(names.risk_view)} AS {sql}")
     return spark.table(store.name(names.risk_view))
 

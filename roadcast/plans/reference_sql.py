@@ -630,3 +630,34 @@ SELECT reviewer, count(*) AS n_reviews, count(*) FILTER (WHERE category = latest
   count(*) FILTER (WHERE category = latest) / count(*) AS agreement
 FROM incident_labels JOIN latest_label USING (incident_id)
 GROUP BY 1"""
+
+INCIDENT_WEATHER_AT_START_SQL = "WITH " + _CORRIDOR_MATCH_CHAIN + "," + _READINGS + "," + _TIMED + """,
+begun AS (
+  SELECT row_number() OVER () AS id, e.*, b.corridor, b.road FROM enriched e JOIN best b ON upper(e.road_inc) = b.road
+  WHERE e.start_time IS NOT NULL
+),
+in_force AS (
+  SELECT * FROM (
+    SELECT b.id, r.ts, r.temp_c, r.precip_mm, r.wind_kmh, r.weather_code, row_number() OVER (PARTITION BY b.id
+      ORDER BY r.t DESC, r.ts DESC NULLS LAST, r.temp_c DESC NULLS LAST, r.precip_mm DESC NULLS LAST, r.wind_kmh DESC NULLS LAST,
+      r.weather_code DESC NULLS LAST, r.lat DESC NULLS LAST, r.lon DESC NULLS LAST) AS rn
+    FROM begun b JOIN timed r ON r.corridor = b.corridor AND r.t BETWEEN b.start_time - INTERVAL 1 HOUR AND b.start_time) WHERE rn = 1
+)
+SELECT incident_id, corridor, road, start_time, duration_min, incident_category, ts AS reading_ts, temp_c, precip_mm, wind_kmh, weather_code
+FROM begun LEFT JOIN in_force USING (id)"""
+
+RISK_SCORE_BACKTEST_SQL = _HOURLY_CHAIN.replace(
+    "FROM typed WHERE description IS NOT NULL", "FROM typed WHERE description IS NOT NULL AND start_time < TIMESTAMP '2024-09-01'"
+) + """,
+begun AS (
+  SELECT upper(road_inc) AS road, date_trunc('hour', start_time) AS hour_begun, count(DISTINCT incident_id) AS n
+  FROM typed WHERE description IS NOT NULL AND start_time >= TIMESTAMP '2024-09-01' GROUP BY 1, 2
+),
+outcome AS (
+  SELECT CAST(risk_score // 10 * 10 AS INTEGER) AS score_band, coalesce(b.n, 0) AS n
+  FROM hourly h LEFT JOIN begun b ON b.road = h.road AND b.hour_begun = h.hour_start + INTERVAL 1 HOUR
+  WHERE h.hour_start >= TIMESTAMP '2024-09-01'
+)
+SELECT score_band, count(*) AS corridor_hours, CAST(sum(n) AS BIGINT) AS incidents,
+  count(*) FILTER (WHERE n > 0) AS hours_with_incident, sum(n) / count(*) AS incidents_per_hour
+FROM outcome GROUP BY 1"""

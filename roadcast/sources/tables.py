@@ -1,20 +1,19 @@
 """Incident CSV loading and named catalog tables.
 
 Tables are stored as Parquet (or any format the session supports, such as
-Delta when installed) at an explicit location under a base folder, and
-registered in the session catalog under ``<schema>.<name>``.  Overwrites
-replace rows and columns.
+Delta when installed) under a base folder and registered in the session catalog
+under ``<schema>.<name>``.  A replacement is written to a folder of its own before
+the table's name points to it, so results read earlier stay readable.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadcast.sources.files import child_names
-
 # The nine columns the typing step uses; any others in the export are dropped there.
 INCIDENT_COLUMNS = (
     "incident_id",
@@ -77,45 +76,31 @@ class TableStore:
     def overwrite(self, df: DataFrame, table: str) -> DataFrame:
         """Replace the table's rows and columns with ``df``; return the stored table.
 
-        ``df`` must not read the table it replaces; use ``replace_from_self``
-        for that case.  Only a table this store registered (or an empty or
-        missing folder) is replaced: files found at the table's folder without
-        a table of that name are left alone and the call fails.
+        ``df`` may read the table that it replaces.  A failure while writing leaves
+        the table as it was.  The files of earlier versions stay for readers that
+        hold them; removing them is left to whoever runs the storage.
         """
-        spark = df.sparkSession
+        spark, name = df.sparkSession, self.name(table)
         self.ensure_schema(spark)
-        self._check_replaceable(spark, table)
-        (
-            df.write.format(self.format)
-            .mode("overwrite")
-            .option("overwriteSchema", "true")
-            .option("path", self.path(table))
-            .saveAsTable(self.name(table))
-        )
-        return spark.table(self.name(table))
-
-    def replace_from_self(self, spark: SparkSession, build, table: str) -> DataFrame:
-        """Replace a table with a query over that same table.
-
-        ``build`` maps the current table to its replacement.  The result is
-        first stored as a staging table, then copied over the target, because
-        a table cannot be overwritten while it is being read.  Not atomic: a
-        failure between the two steps leaves the staging table in place.
-        """
-        staged = self.overwrite(build(spark.table(self.name(table))), f"{table}__staging")
-        return self.overwrite(staged, table)
-
-    def _check_replaceable(self, spark: SparkSession, table: str) -> None:
-        if spark.catalog.tableExists(self.name(table)):
-            return
-        if child_names(spark, self.path(table)):
-            raise FileExistsError(f"{self.path(table)} holds files that are not the table {self.name(table)}; not replacing them")
+        folder = f"{self.path(table)}/version-{uuid.uuid4().hex}"
+        df.write.format(self.format).save(folder)
+        if spark.catalog.tableExists(name):
+            if spark.table(name).schema == spark.read.format(self.format).load(folder).schema:
+                spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+                spark.catalog.refreshTable(name)
+                return spark.table(name)
+            spark.sql(f"DROP TABLE {name}")
+        spark.catalog.createTable(name, path=folder, source=self.format)
+        return spark.table(name)
 
     def append(self, df: DataFrame, table: str) -> DataFrame:
-        spark = df.sparkSession
+        spark, name = df.sparkSession, self.name(table)
         self.ensure_schema(spark)
-        df.write.format(self.format).mode("append").option("path", self.path(table)).saveAsTable(self.name(table))
-        return spark.table(self.name(table))
+        writer = df.write.format(self.format).mode("append")
+        if not spark.catalog.tableExists(name):
+            writer = writer.option("path", f"{self.path(table)}/version-{uuid.uuid4().hex}")
+        writer.saveAsTable(name)
+        return spark.table(name)
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         return spark.table(self.name(table))

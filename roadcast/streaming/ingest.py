@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roadcast.functions.times import parse_iso_utc
 from roadcast.operators.quality import with_reject_reason
 from roadcast.session import configure_session
-from roadcast.sources.readings import READING_COLUMNS, parse_reading
+from roadcast.sources.readings import READING_COLUMNS, parse_reading_lines
 from roadcast.sources.tables import TableStore
 
 
@@ -34,14 +34,13 @@ def reading_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
     """The landing folder as a stream of readings with the fixed schema.
 
     Files are read line by line and each line is parsed with
-    ``roadcast.sources.readings.parse_reading``, the same expression the
+    ``roadcast.sources.readings.parse_reading_lines``, the same parser the
     batch datasets use, so a line gives exactly one row either way: a line
     that is not a JSON object (blank ones included) gives a row of NULLs, and
     a weather code written as ``61.0`` is NULL while the rest of the line
     stays.
     """
-    parsed = line_stream(spark, landing_dir, max_files_per_trigger).select(parse_reading("line").alias("_r"))
-    return parsed.select(*[F.col(f"_r.{c}").alias(c) for c in READING_COLUMNS])
+    return parse_reading_lines(line_stream(spark, landing_dir, max_files_per_trigger), keep=())
 
 
 def line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -152,7 +151,7 @@ def ingest_with_quarantine(
 ) -> StreamingQuery:
     """Stream landed lines: valid ones to the readings table, invalid ones to the quarantine table.
 
-    Each line is judged by ``roadcast.operators.quality.reject_reason``
+    Each line is judged by ``roadcast.operators.quality.with_reject_reason``
     (malformed, missing_ts, unknown_corridor, bad_code) against the monitored
     corridors, a static table joined to every micro-batch.  A batch replayed
     after a failure replaces its earlier attempt in both tables.
@@ -162,8 +161,7 @@ def ingest_with_quarantine(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         judged = with_reject_reason(batch, corridors).persist()
         try:
-            parsed = judged.where(F.col("reason").isNull()).select(parse_reading("line").alias("_r")).select("_r.*")
-            replace_batch(parsed, batch_id, store, table)
+            replace_batch(judged.where(F.col("reason").isNull()).select(*READING_COLUMNS), batch_id, store, table)
             rejects = judged.where(F.col("reason").isNotNull()).select("landed_file", "line", "reason")
             replace_batch(rejects, batch_id, store, quarantine_table)
         finally:

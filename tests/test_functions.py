@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from roadcast.functions.keys import key_substrings, road_key
+from roadcast.functions.keys import key_parts, road_key
 from roadcast.functions.numbers import plain_number_text, rounded_mean_1dp
 from roadcast.functions.rules import keyword_category
 from roadcast.functions.scoring import risk_score
@@ -120,13 +120,11 @@ def test_road_key_laws(spark):
     assert [r[0] for r in again] == keys
 
 
-def test_key_substrings_equal_brute_force(spark):
+def test_key_parts_equal_brute_force(spark):
     words = ["SR180", "I84EASTPORT", "AB", "ABC", "AAAA", ""]
     df = spark.createDataFrame([(w,) for w in words], "k string")
-    got = {r["k"]: sorted(r["s"]) for r in df.select("k", key_substrings("k", 3).alias("s")).collect()}
-    for w in words:
-        brute = sorted({w[i:j] for i in range(len(w)) for j in range(i + 3, len(w) + 1)})
-        assert got[w] == brute
+    got = {r["k"]: [tuple(part) for part in r["s"]] for r in df.select("k", key_parts("k", 3).alias("s")).collect()}
+    assert got == {w: [(i + 1, w[i : i + 3]) for i in range(len(w) - 2)] for w in words}
 
 
 def test_flatten_responses_defaults(spark):

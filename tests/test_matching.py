@@ -66,3 +66,13 @@ def test_results_do_not_depend_on_partitioning(spark):
     a = {tuple(r) for r in best_road_match(corr, pri).collect()}
     b = {tuple(r) for r in best_road_match(corr.repartition(5), pri.repartition(3, F.col("road"))).collect()}
     assert a == b
+
+
+def test_a_very_long_corridor_name_matches_as_usual(spark):
+    name = "Old Mill Road " * 300 + "SR-18"
+    corridors = spark.createDataFrame([(name,), ("SR-180",), ("AB",)], "corridor string")
+    priors = spark.createDataFrame([("SR-18", 5), ("MILL ROAD OLD MILL", 6), ("SR-181", 7), ("ab", 9)], "road string, incident_count long")
+    pairs = containment_join(corridors, priors).select("corridor", "road").collect()
+    assert sorted(map(tuple, pairs)) == sorted([(name, "SR-18"), (name, "MILL ROAD OLD MILL"), ("SR-180", "SR-18")])
+    best = {r["corridor"]: r["road"] for r in best_road_match(corridors, priors, keep_unmatched=True).collect()}
+    assert best == {name: "MILL ROAD OLD MILL", "SR-180": "SR-18", "AB": None}

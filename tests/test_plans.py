@@ -36,3 +36,10 @@ def test_flagship_prunes_columns_and_partial_aggregates(spark):
     assert "ReadSchema: struct<road_inc:string,start_time:string,end_time:string,description:string>" in formatted
     assert "partial_max" in formatted
     assert "NestedLoop" not in text
+
+
+@pytest.mark.parametrize("name", ["late_readings", "latest_per_corridor", "hourly_risk_history", "corridor_risk", "reading_gaps"])
+def test_each_scan_parses_its_lines_once(spark, name):
+    plan = getattr(datasets, name)(spark, tables("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    scans = [line for line in plan.splitlines() if "Relation" in line and "line#" in line]
+    assert plan.count("from_json(") == len(scans) > 0

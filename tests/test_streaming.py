@@ -194,7 +194,7 @@ def test_new_checkpoint_on_an_existing_log_wins(spark, scratch):
 def test_lines_that_are_not_one_json_object_give_nulls(spark, scratch):
     good = json.dumps(reading("2024-10-01T10:00:00"))
     # Deliberately damaged lines, made up for this test.
-    bad = [good + " trailing", good + good, f"{good},{good}", good.replace('"', "'"), good.replace("5.0", "NaN"), "", "[1]", f"[{good}]"]
+    bad = [good + " trailing", good + good, f"{good},{good}", good.replace('"', "'"), good.replace("5.0", "NaN"), "", "[1]", f"[{good}]", f"{good}]", f"{good}] junk", f"{good}][{good}", f"{good}}}", "null"]
     batch = parse_reading_lines(_lines_df(spark, [("weather_1.json", [good, *bad])])).orderBy("line_no").collect()
     assert [r["ts"] for r in batch] == ["2024-10-01T10:00:00"] + [None] * len(bad)
     assert all(r[c] is None for r in batch[1:] for c in READING_COLUMNS)

@@ -3,6 +3,8 @@
 import os
 import uuid
 
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from roadcast.plans.jobs import PRIORS_TABLE, READINGS_TABLE, build_incident_history, define_corridor_risk_view, run_traffic_risk
@@ -52,15 +54,28 @@ def test_csv_reads_text_keeps_spaces_and_nulls_empty(spark, scratch):
     assert rows[1]["n_tmc"] is None and rows[2]["description"] is None and rows[2]["county"] is None
 
 
-def test_overwrite_replaces_columns_and_self_replacement_stages(spark, scratch):
+def test_overwrite_replaces_columns_and_may_read_the_table(spark, scratch):
     store = store_in(scratch)
     store.overwrite(spark.range(5).withColumn("x", F.lit(1)), "t")
     store.overwrite(spark.range(2).withColumn("y", F.lit("a")), "t")
     t = store.read(spark, "t")
     assert t.columns == ["id", "y"] and t.count() == 2
-    replaced = store.replace_from_self(spark, lambda cur: cur.withColumn("z", F.col("id") * 10), "t")
+    replaced = store.overwrite(t.withColumn("z", F.col("id") * 10), "t")
     assert sorted(r["z"] for r in replaced.collect()) == [0, 10]
     assert store.read(spark, "t").columns == ["id", "y", "z"]
+    # What was read before the replacements still reads.
+    assert t.count() == 2 and t.columns == ["id", "y"]
+
+
+def test_results_outlive_a_rerun_and_failures_leave_the_table(spark, scratch):
+    store = store_in(scratch)
+    first = store.overwrite(spark.range(5), "t")
+    second = store.overwrite(spark.range(3), "t")
+    assert (first.count(), second.count(), store.read(spark, "t").count()) == (5, 3, 3)
+    with pytest.raises(PySparkException):
+        store.overwrite(spark.range(9).select(F.when(F.col("id") == 8, F.raise_error(F.lit("made to fail"))).otherwise(F.col("id")).cast("long").alias("id")), "t")
+    assert store.read(spark, "t").count() == 3
+    assert store.append(spark.range(2), "t").count() == 5
 
 
 def test_history_build_reruns_to_equal_tables(spark, scratch):
@@ -131,16 +146,12 @@ def test_whole_job_keeps_failed_model_calls_visible(spark, scratch):
     assert (crash["incident_category"], crash["model_error"], crash["extracted_fields"].asDict()) == ("Collision", None, {"lanes": "30"})
 
 
-def test_overwrite_refuses_foreign_files(spark, scratch):
+def test_overwrite_leaves_foreign_files_alone(spark, scratch):
     store = store_in(scratch)
     os.makedirs(store.path("t"))
     with open(os.path.join(store.path("t"), "keep.txt"), "w") as f:
         f.write("not a table")
-    try:
-        store.overwrite(spark.range(1), "t")
-        raise AssertionError("overwrite replaced files it did not make")
-    except FileExistsError:
-        pass
+    assert store.overwrite(spark.range(1), "t").count() == 1
     assert os.path.exists(os.path.join(store.path("t"), "keep.txt"))
 
 
