@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadcast.sources.readings import READING_COLUMNS
@@ -48,3 +48,24 @@ def latest_per_corridor(readings: DataFrame) -> DataFrame:
     """
     latest = latest_per_key(readings.where(F.col("corridor").isNotNull()), ["corridor"], READING_ORDER)
     return latest.select(*READING_COLUMNS)
+
+
+# Characters of a file name that name its stretch of files; landed files are named by their time in
+# seconds, so a stretch is about a day.  Names of another kind make longer or shorter ones.
+STRETCH_NAME_LENGTH = 13
+
+
+def with_greatest_before(per_file: DataFrame, value: str, name: str) -> DataFrame:
+    """Add ``name``: the greatest ``value`` of the corridor in earlier files, by file name; NULL without any.
+
+    per_file: a row for each corridor and landed_file.  The greatest value of each
+    stretch of files is carried on first and then refined within the stretch, so no
+    task holds all files of a corridor.
+    """
+    before = lambda *keys: Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    rows = per_file.withColumn("_stretch", F.left("landed_file", F.lit(STRETCH_NAME_LENGTH)))
+    stretches = rows.groupBy("corridor", "_stretch").agg(F.max(value).alias("_most"))
+    carried = stretches.select("corridor", "_stretch", F.max("_most").over(before("corridor").orderBy("_stretch")).alias("_carried"))
+    within = F.max(value).over(before("corridor", "_stretch").orderBy("landed_file"))
+    joined = rows.withColumn("_within", within).join(carried, ["corridor", "_stretch"])
+    return joined.withColumn(name, F.greatest("_within", "_carried")).drop("_stretch", "_within", "_carried")

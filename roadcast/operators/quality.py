@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from roadcast.functions.keys import road_key
 from roadcast.functions.times import minutes_between, parse_iso_utc
-from roadcast.sources.readings import READING_SCHEMA, STRICT_JSON, only_object, response_outcome
+from roadcast.operators.latest import with_greatest_before
+from roadcast.sources.readings import READING_COLUMNS, READING_SCHEMA, STRICT_JSON, only_object, response_outcome
 
 VALUE_COLUMNS = ("lat", "lon", "temp_c", "precip_mm", "wind_kmh", "weather_code")
 # Reasons a landed line is quarantined, in the order they are tested.
@@ -42,6 +43,54 @@ def quarantine_lines(lines: DataFrame, corridors: DataFrame, store, table: str =
     return store.overwrite(judged.select("landed_file", "line_no", "line", "reason"), table)
 
 
+def repair_lines(rejected: DataFrame, corridors: DataFrame, line_col: str = "line") -> DataFrame:
+    """Rejected lines that pass every check once their corridor or weather code is written as usual.
+
+    A corridor that names none takes the name that equals it but for letter case
+    and outer spaces, if exactly one does.  A code that is a whole number but not
+    written as an integer, like ``61.0``, becomes that integer.  Returns the
+    columns of ``rejected`` and the eight reading columns.
+    """
+    names = corridors.select(F.col("corridor").alias("_name")).distinct()
+    folded = lambda name: F.lower(F.trim(name))
+    alike = names.groupBy(folded("_name").alias("_folded")).agg(F.min("_name").alias("_only"), F.count("*").alias("_names")).where("_names = 1")
+    read = rejected.select("*", F.inline_outer(F.transform(only_object(line_col, READING_SCHEMA), lambda r: F.struct(r.alias("_r")))))
+    corridor = F.col("_r.corridor")
+    named = read.where("_r.ts IS NOT NULL").join(names, corridor == F.col("_name"), "left").join(alike, folded(corridor) == F.col("_folded"), "left")
+
+    # A text is no number here, so a code in quotes stays as it is.
+    written = F.from_json(line_col, "weather_code STRING", STRICT_JSON).getField("weather_code")
+    number = F.from_json(line_col, "weather_code DOUBLE", STRICT_JSON).getField("weather_code")
+    whole = F.when((number == F.floor(number)) & number.between(-(2**31), 2**31 - 1), number.cast("int"))
+    repaired = {"corridor": F.coalesce("_name", "_only"), "weather_code": F.coalesce("_r.weather_code", whole)}
+    columns = [repaired.get(name, F.col(f"_r.{name}")).alias(name) for name in READING_COLUMNS]
+    passes = F.col("corridor").isNotNull() & (F.col("weather_code").isNotNull() | F.col("_no_code"))
+    return named.select(*rejected.columns, *columns, written.isNull().alias("_no_code")).where(passes).drop("_no_code")
+
+
+def repair_quarantine(corridors: DataFrame, store, readings_table: str, quarantine_table: str = "reading_quarantine") -> DataFrame:
+    """Move repairable lines from the quarantine to the readings table; return all readings that were repaired.
+
+    Both tables name a line by landed_file and line_no; ``repaired_from`` in the
+    readings table holds the reason that a repaired line was rejected for.  Lines
+    are added before they leave the quarantine, and those already added are left
+    out, so a run that failed in between can be repeated, and a rerun adds nothing.
+    """
+    line, spark = ["landed_file", "line_no"], corridors.sparkSession
+    rejected = store.read(spark, quarantine_table)
+    repaired = repair_lines(rejected, corridors).select(*line, *READING_COLUMNS, F.col("reason").alias("repaired_from")).persist()
+    try:
+        added = store.read(spark, readings_table).where("repaired_from IS NOT NULL").select(*line)
+        new = repaired.join(added, line, "left_anti")
+        if not new.isEmpty():
+            store.append(new, readings_table)
+        if not repaired.isEmpty():
+            store.overwrite(rejected.join(repaired.select(*line), line, "left_anti"), quarantine_table)
+    finally:
+        repaired.unpersist()
+    return store.read(spark, readings_table).where("repaired_from IS NOT NULL")
+
+
 def line_rejects(lines: DataFrame, corridors: DataFrame) -> DataFrame:
     """One row per landed line that fails a check, with the first failing reason."""
     return with_reject_reason(lines, corridors).where(F.col("reason").isNotNull()).select("landed_file", "line_no", "reason")
@@ -61,14 +110,13 @@ def reading_duplicates(readings: DataFrame) -> DataFrame:
 def late_readings(readings: DataFrame) -> DataFrame:
     """Lines older than the newest line of the same corridor in an earlier file.
 
-    Files are ordered by name.  The newest ts per (corridor, file) is
-    computed first; a running maximum over earlier files runs on that small
-    table, and the lines are then compared with it through an equi-join.
+    Files are ordered by name.  The newest and oldest ts per (corridor, file) are
+    computed first and compared with earlier files; only files that hold a late
+    line are joined back to their lines.
     """
     keyed = readings.where(F.col("corridor").isNotNull() & F.col("ts").isNotNull())
-    per_file = keyed.groupBy("corridor", "landed_file").agg(F.max("ts").alias("_file_max"))
-    w = Window.partitionBy("corridor").orderBy("landed_file").rowsBetween(Window.unboundedPreceding, -1)
-    before = per_file.withColumn("newest_before", F.max("_file_max").over(w)).drop("_file_max")
+    per_file = keyed.groupBy("corridor", "landed_file").agg(F.max("ts").alias("_newest"), F.min("ts").alias("_oldest"))
+    before = with_greatest_before(per_file, "_newest", "newest_before").where("_oldest < newest_before").drop("_newest", "_oldest")
     joined = keyed.join(before, ["corridor", "landed_file"])
     return joined.where(F.col("ts") < F.col("newest_before")).select("landed_file", "line_no", "corridor", "ts", "newest_before")
 

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadcast.functions.scoring import risk_score, threshold_points, weather_code_points
 from roadcast.functions.times import parse_iso_utc
 from roadcast.operators.asof import latest_before
 from roadcast.operators.incidents import road_priors
-from roadcast.operators.latest import READING_ORDER, latest_per_corridor, latest_per_key
+from roadcast.operators.latest import READING_ORDER, latest_per_corridor, latest_per_key, with_greatest_before
 from roadcast.operators.matching import best_road_match
 
 RISK_COLUMNS = (
@@ -123,8 +123,7 @@ def refresh_rows(readings: DataFrame, priors: DataFrame) -> DataFrame:
     """Replay landed files in order; one scored row whenever a file brings a corridor a newer reading.
 
     For each file and matched corridor the file's newest line is compared with
-    the newest line of all earlier files (a running maximum over files,
-    partitioned by corridor, on one row per file and corridor).  Late and
+    the newest line of all earlier files, on one row per file and corridor.  Late and
     repeated lines give no row; the last row per corridor equals its
     ``corridor_risk`` row.  Rows carry the reading, the match and the score.
     """
@@ -132,8 +131,7 @@ def refresh_rows(readings: DataFrame, priors: DataFrame) -> DataFrame:
     per_file = lines.groupBy("landed_file", "corridor").agg(
         F.max(F.struct(*[F.col(c) for c in READING_ORDER])).alias("_best")
     )
-    w = Window.partitionBy("corridor").orderBy("landed_file").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = per_file.withColumn("_before", F.max("_best").over(w))
+    ranked = with_greatest_before(per_file, "_best", "_before")
     fresh = ranked.where(F.col("_before").isNull() | (F.col("_best") > F.col("_before")))
     fresh = fresh.select("landed_file", "corridor", *[F.col(f"_best.{c}").alias(c) for c in READING_ORDER])
     return score_readings(fresh, corridor_matches(lines, priors))

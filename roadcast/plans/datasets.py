@@ -191,6 +191,13 @@ def landing_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.line_rejects(inputs.reading_lines(spark, tables_dir), inputs.corridors(spark, tables_dir))
 
 
+def quarantine_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected landed lines that pass once corridor and weather code are written as usual."""
+    lines, corridors = inputs.reading_lines(spark, tables_dir), inputs.corridors(spark, tables_dir)
+    rejected = quality.with_reject_reason(lines, corridors).where(F.col("reason").isNotNull()).select(*lines.columns)
+    return quality.repair_lines(rejected, corridors).drop("line")
+
+
 def stale_corridors(spark: SparkSession, tables_dir: str, max_age: str = "1 hour") -> DataFrame:
     return quality.stale_corridors(inputs.corridors(spark, tables_dir), inputs.readings(spark, tables_dir), max_age)
 

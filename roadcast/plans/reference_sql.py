@@ -661,3 +661,21 @@ outcome AS (
 SELECT score_band, count(*) AS corridor_hours, CAST(sum(n) AS BIGINT) AS incidents,
   count(*) FILTER (WHERE n > 0) AS hours_with_incident, sum(n) / count(*) AS incidents_per_hour
 FROM outcome GROUP BY 1"""
+
+QUARANTINE_REPAIR_SQL = _with(_READINGS) + """,
+alike AS (SELECT lower(trim(corridor)) AS folded, min(corridor) AS name FROM (SELECT DISTINCT corridor FROM corridors) GROUP BY 1 HAVING count(*) = 1),
+judged AS (
+  SELECT r.*, l.line, r.corridor IN (SELECT corridor FROM corridors) AS known,
+    CASE WHEN json_valid(l.line) THEN json_type(l.line, '$.weather_code') END AS kind
+  FROM readings r JOIN reading_lines l USING (landed_file, line_no) WHERE r.ts IS NOT NULL
+),
+repaired AS (
+  SELECT j.* REPLACE (
+    CASE WHEN known THEN j.corridor ELSE a.name END AS corridor,
+    CASE WHEN kind = 'DOUBLE' AND CAST(json_extract(line, '$.weather_code') AS DOUBLE) % 1 = 0
+      THEN CAST(CAST(json_extract(line, '$.weather_code') AS DOUBLE) AS INTEGER) ELSE weather_code END AS weather_code)
+  FROM judged j LEFT JOIN alike a ON a.folded = lower(trim(j.corridor))
+  WHERE NOT coalesce(known, false) OR (weather_code IS NULL AND coalesce(kind, 'NULL') <> 'NULL')
+)
+SELECT landed_file, line_no, ts, corridor, lat, lon, temp_c, precip_mm, wind_kmh, weather_code FROM repaired
+WHERE corridor IS NOT NULL AND (weather_code IS NOT NULL OR coalesce(kind, 'NULL') = 'NULL')"""

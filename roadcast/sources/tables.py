@@ -10,10 +10,13 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadcast.sources.files import child_names
+
 # The nine columns the typing step uses; any others in the export are dropped there.
 INCIDENT_COLUMNS = (
     "incident_id",
@@ -27,6 +30,9 @@ INCIDENT_COLUMNS = (
     "weather",
 )
 
+# Folder name of the partition whose value is NULL.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def read_parquet_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read ``<base_dir>/<name>.parquet``."""
@@ -102,6 +108,29 @@ class TableStore:
         writer.saveAsTable(name)
         return spark.table(name)
 
+    def replace_partitions(self, df: DataFrame, table: str, by: str) -> DataFrame:
+        """Replace the partitions of column ``by`` that ``df`` has rows of; return the stored table.
+
+        Other partitions keep their files.  ``df`` may read the table.  New files are
+        written first, a few for each partition as its size asks for, and then each
+        partition is pointed to its own, so results read earlier stay readable.
+        """
+        spark, name = df.sparkSession, self.name(table)
+        self.ensure_schema(spark)
+        folder = f"{self.path(table)}/version-{uuid.uuid4().hex}"
+        df.hint("rebalance", by).write.format(self.format).partitionBy(by).save(folder)
+        if not spark.catalog.tableExists(name):
+            columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in df.schema)
+            spark.sql(f"CREATE TABLE {name} ({columns}) USING {self.format} PARTITIONED BY ({by}) LOCATION '{self.path(table)}/partitions'")
+        for part in child_names(spark, folder):
+            if part.startswith(f"{by}="):
+                value = unquote(part[len(by) + 1 :])
+                key = f"{by} = NULL" if value == NULL_PARTITION else f"{by} = '{value}'"
+                spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({key}) LOCATION '{folder}/{part}'")
+                spark.sql(f"ALTER TABLE {name} PARTITION ({key}) SET LOCATION '{folder}/{part}'")
+        spark.catalog.refreshTable(name)
+        return spark.table(name)
+
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         return spark.table(self.name(table))
 

@@ -4,9 +4,10 @@ Each view is a streaming aggregation whose state holds one row per key
 (corridor, or corridor and hour).  Changed rows are emitted in update mode
 and appended by micro-batch to an upsert log (a folder for each streaming
 query and batch, overwritten on replay, so a retried batch is not counted
-twice); ``read_upsert_log`` merges the log into the current view by taking
-each key's row from the batch written last.  Restarting on the same checkpoint
-restores the state and reads only files not yet processed.
+twice).  Every few batches one also takes in all rows that still count, so
+``read_upsert_log`` reads that batch and the few after it, however long the stream
+has run.  It takes each key's row from the batch written last.  Restarting on the
+same checkpoint restores the state and reads only files not yet processed.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from roadcast.functions.times import parse_iso_utc
 from roadcast.operators.latest import READING_ORDER
 from roadcast.operators.matching import best_road_match
 from roadcast.operators.risk import RISK_COLUMNS
-from roadcast.sources.files import child_names
+from roadcast.sources.files import child_names, exists
 from roadcast.sources.readings import READING_COLUMNS
 from roadcast.streaming.ingest import stream_id, trigger_options
 
@@ -31,24 +32,42 @@ from roadcast.streaming.ingest import stream_id, trigger_options
 MATCH_COLUMNS = ("road", "incident_count", "avg_duration_min")
 
 
+# Every so many batches, one holds the whole view.
+MERGE_EVERY = 10
+# A batch's folder ends so if it holds the whole view.
+WHOLE = "-whole"
+LOG_COLUMNS = ("_written_at", "_batch_id")
+
+
 def start_upsert_log(
     updates: DataFrame,
     log_path: str,
     checkpoint: str,
+    keys: Sequence[str],
     trigger: str | dict = "availableNow",
     state_partitions: int | None = None,
+    merge_every: int = MERGE_EVERY,
 ) -> StreamingQuery:
     """Run an aggregating stream in update mode into an upsert log folder.
 
-    ``state_partitions`` sets the state store's partition count for a new
-    checkpoint (default: the session's shuffle partitions); a restarted query
-    keeps the count recorded in its checkpoint.  A stream with a new checkpoint
-    on an existing log adds to it, and its rows win over older ones.
+    ``keys`` name a row of the view.  ``state_partitions`` sets the state store's
+    partition count for a new checkpoint (default: the session's shuffle
+    partitions); a restarted query keeps the count recorded in its checkpoint.
+    A stream with a new checkpoint on an existing log adds to it, and its rows
+    win over older ones.  Every ``merge_every`` batches one stores the whole view;
+    the folders that it stands for are no longer read and may be removed.
     """
+    log = log_path.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("_written_at", F.current_timestamp())
-        rows.write.mode("overwrite").parquet(f"{log_path.rstrip('/')}/stream_id={stream_id(batch)}/batch_id={batch_id}")
+        rows = batch.withColumns({"_written_at": F.current_timestamp(), "_batch_id": F.lit(batch_id).cast("long")})
+        folder = f"{log}/stream-{stream_id(batch)}/{batch_id:012}"
+        if (batch_id + 1) % merge_every == 0:
+            # A batch that is tried again does not build on its own earlier attempt.
+            if earlier := _counting_folders(batch.sparkSession, log, without=folder):
+                rows = newest_rows(batch.sparkSession.read.parquet(*earlier).unionByName(rows), keys)
+            folder += WHOLE
+        rows.write.mode("overwrite").parquet(folder)
 
     spark = updates.sparkSession
     key = "spark.sql.shuffle.partitions"
@@ -67,22 +86,36 @@ def start_upsert_log(
         spark.conf.set(key, before)
 
 
+def newest_rows(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's row from the batch written last, with the log's own columns."""
+    values = [c for c in log.columns if c not in (*keys, *LOG_COLUMNS)]
+    newest = F.max(F.struct(*LOG_COLUMNS, *values)).alias("_v")
+    return log.groupBy(*keys).agg(newest).select(*[F.col(c) if c in keys else F.col(f"_v.{c}").alias(c) for c in log.columns])
+
+
+def _counting_folders(spark: SparkSession, log: str, without: str | None = None) -> list[str]:
+    """The complete batches to read: of each stream the last one with the whole view, and those after it."""
+    found = []
+    for stream in child_names(spark, log):
+        if stream.startswith("stream-"):
+            folders = sorted(f"{log}/{stream}/{name}" for name in child_names(spark, f"{log}/{stream}"))
+            if without:
+                folders = [folder for folder in folders if folder.removesuffix(WHOLE) != without]
+            start = max((at for at, folder in enumerate(folders) if folder.endswith(WHOLE) and exists(spark, f"{folder}/_SUCCESS")), default=0)
+            found += [folder for folder in folders[start:] if exists(spark, f"{folder}/_SUCCESS")]
+    return found
+
+
 def read_upsert_log(spark: SparkSession, log_path: str, keys: Sequence[str], schema: StructType | None = None) -> DataFrame:
     """Current rows of an upsert log: each key's row from the latest batch that changed it.
 
     ``schema`` (the updates stream's schema) lets a log that has no batch yet
     read as an empty view instead of failing.
     """
-    if schema is not None and not _has_batches(spark, log_path):
+    folders = _counting_folders(spark, log_path.rstrip("/"))
+    if schema is not None and not folders:
         return spark.createDataFrame([], schema)
-    log = spark.read.parquet(log_path)
-    values = [c for c in log.columns if c not in (*keys, "_written_at", "stream_id", "batch_id")]
-    newest = F.max(F.struct(F.col("_written_at"), F.col("batch_id"), *[F.col(c) for c in values])).alias("_v")
-    return log.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
-
-
-def _has_batches(spark: SparkSession, path: str) -> bool:
-    return any(name.startswith("stream_id=") for name in child_names(spark, path))
+    return newest_rows(spark.read.parquet(*folders), keys).drop(*LOG_COLUMNS)
 
 
 def latest_reading_updates(readings: DataFrame) -> DataFrame:

@@ -81,7 +81,7 @@ def test_stateful_views_equal_batch_after_every_prefix(spark, scratch):
             ("precip", state.precip_timeseries_updates, ["corridor", "bucket_start"]),
             ("counts", state.readings_per_corridor_updates, ["corridor"]),
         ]:
-            drain(state.start_upsert_log(build(reading_stream(spark, landing)), f"{scratch}/{label}", f"{scratch}/chk_{label}"))
+            drain(state.start_upsert_log(build(reading_stream(spark, landing)), f"{scratch}/{label}", f"{scratch}/chk_{label}", keys, merge_every=2))
         batch = parse_reading_lines(_lines_df(spark, files[:k]))
         got = state.read_upsert_log(spark, f"{scratch}/latest", ["corridor"]).select(*READING_COLUMNS)
         assert sorted(got.collect()) == sorted(latest_per_corridor(batch).collect())
@@ -145,7 +145,7 @@ def test_empty_landing_reads_as_empty_view(spark, scratch):
     landing = f"{scratch}/landing"
     os.makedirs(landing)
     updates = state.latest_reading_updates(reading_stream(spark, landing))
-    drain(state.start_upsert_log(updates, f"{scratch}/log", f"{scratch}/chk"))
+    drain(state.start_upsert_log(updates, f"{scratch}/log", f"{scratch}/chk", ["corridor"]))
     view = state.read_upsert_log(spark, f"{scratch}/log", ["corridor"], updates.schema)
     assert view.count() == 0 and view.columns == updates.columns
 
@@ -158,7 +158,7 @@ def test_risk_stream_keeps_newest_reading_when_priors_change(spark, scratch):
     def drain_with(count):
         priors = spark.createDataFrame([("I-84", count, 30.0, 7, ["Collision"])], schema)
         updates = state.corridor_risk_updates(reading_stream(spark, landing), state.corridor_matches(corridors, priors))
-        drain(state.start_upsert_log(updates, f"{scratch}/log", f"{scratch}/chk"))
+        drain(state.start_upsert_log(updates, f"{scratch}/log", f"{scratch}/chk", ["corridor"]))
         return state.read_upsert_log(spark, f"{scratch}/log", ["corridor"]).collect()
 
     land(landing, [reading("2024-10-01T11:00:00")])
@@ -177,7 +177,7 @@ def test_state_partitions_follow_the_argument(spark, scratch):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     for wanted, stores in ((3, 3), (None, int(before))):
         updates = state.readings_per_corridor_updates(reading_stream(spark, landing))
-        drain(state.start_upsert_log(updates, f"{scratch}/log{wanted}", f"{scratch}/chk{wanted}", state_partitions=wanted))
+        drain(state.start_upsert_log(updates, f"{scratch}/log{wanted}", f"{scratch}/chk{wanted}", ["corridor"], state_partitions=wanted))
         assert spark.conf.get("spark.sql.shuffle.partitions") == before
         assert len([d for d in os.listdir(f"{scratch}/chk{wanted}/state/0") if d.isdigit()]) == stores
 
@@ -187,7 +187,7 @@ def test_new_checkpoint_on_an_existing_log_wins(spark, scratch):
         for time in times:
             land(f"{scratch}/landing{part}", [reading(time)])
             updates = state.latest_reading_updates(reading_stream(spark, f"{scratch}/landing{part}"))
-            drain(state.start_upsert_log(updates, f"{scratch}/log", f"{scratch}/chk{part}"))
+            drain(state.start_upsert_log(updates, f"{scratch}/log", f"{scratch}/chk{part}", ["corridor"]))
     assert [r["ts"] for r in state.read_upsert_log(spark, f"{scratch}/log", ["corridor"]).collect()] == ["2024-10-01T12:00:00"]
 
 
@@ -202,3 +202,26 @@ def test_lines_that_are_not_one_json_object_give_nulls(spark, scratch):
     store = TableStore(f"t_{uuid.uuid4().hex[:8]}", f"{scratch}/tables")
     drain(ingest_readings(spark, f"{scratch}/landing", store, f"{scratch}/chk"))
     assert sorted(str(r["ts"]) for r in store.read(spark, "weather_live").collect()) == ["2024-10-01T10:00:00"] + ["None"] * len(bad)
+
+
+def test_reading_a_view_costs_no_more_as_batches_pile_up(spark, scratch):
+    newest, files = {}, []
+    for batch in range(9):
+        # Each batch changes one of three corridors, so the others' rows come from earlier batches.
+        corridor = f"I-{batch % 3}"
+        newest[corridor] = f"2024-10-01T{batch:02}:00:00"
+        land(f"{scratch}/landing", [reading(newest[corridor], corridor)])
+        updates = state.latest_reading_updates(reading_stream(spark, f"{scratch}/landing"))
+
+        def run():
+            drain(state.start_upsert_log(updates, f"{scratch}/log", f"{scratch}/chk", ["corridor"], state_partitions=1, merge_every=3))
+
+        run()
+        if batch == 5:  # a merged batch whose commit was lost runs again
+            for name in ("5", ".5.crc"):
+                os.remove(f"{scratch}/chk/commits/{name}")
+            run()
+        view = state.read_upsert_log(spark, f"{scratch}/log", ["corridor"])
+        assert {row["corridor"]: row["ts"] for row in view.collect()} == newest
+        files.append(len({os.path.dirname(path) for path in view.inputFiles()}))
+    assert max(files) <= 3 and files[8] == 1

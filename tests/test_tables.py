@@ -192,3 +192,27 @@ def test_jobs_take_table_names(spark, scratch):
     build = build_incident_history(spark, write_csv(f"{scratch}/csv", CSV_LINES * 3), store, names=names)
     assert build.row_counts["priors"] == 1
     assert spark.catalog.tableExists(store.name("priors_x")) and not spark.catalog.tableExists(store.name(PRIORS_TABLE))
+
+
+def test_quarantine_repair_can_be_repeated(spark, scratch):
+    from roadcast.operators.quality import quarantine_lines, repair_quarantine
+
+    store = store_in(scratch)
+    corridors = spark.createDataFrame([("I-84 (Eastport)",), ("SR-18",), ("sr-18",)], "corridor string")
+    line = lambda corridor, code: f'{{"ts":"2024-10-01T10:00:00","corridor":"{corridor}","weather_code":{code}}}'
+    # Made-up lines; the first three can be repaired, the rest are malformed, ambiguous, unknown, no whole number, text, without ts.
+    lines = [line("i-84 (eastport) ", 61), line("I-84 (Eastport)", "61.0"), line(" I-84 (EASTPORT)", "6.1e1"), "{", line("Sr-18", 1), line("I-9", 1),
+             line("SR-18", 3.5), line("SR-18", '"61.0"'), '{"corridor":"SR-18"}', line("SR-18", "1e300")]
+    landed = spark.createDataFrame([("f", at, text) for at, text in enumerate(lines)], "landed_file string, line_no int, line string")
+    rejected = quarantine_lines(landed, corridors, store)
+    assert rejected.count() == len(lines)
+    store.overwrite(spark.createDataFrame([], "landed_file string, line_no int, ts string, corridor string, lat double, lon double, temp_c double, "
+                                              "precip_mm double, wind_kmh double, weather_code int, repaired_from string"), "readings")
+    want = [(at, "I-84 (Eastport)", 61) for at in range(3)]
+    for attempt in range(3):
+        if attempt == 1:  # as if the first run had failed before the quarantine was cleared
+            store.overwrite(rejected, "reading_quarantine")
+        got = repair_quarantine(corridors, store, "readings").select("line_no", "corridor", "weather_code").collect()
+        assert sorted(map(tuple, got)) == want
+        left = store.read(spark, "reading_quarantine").select("line_no", "reason").collect()
+        assert sorted(map(tuple, left)) == list(enumerate(["malformed", "unknown_corridor", "unknown_corridor", "bad_code", "bad_code", "missing_ts", "bad_code"], 3))
