@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadcast.functions.extract import extract_fields
+from roadcast.functions.keys import road_key
 from roadcast.functions.numbers import rounded_mean_1dp
 from roadcast.functions.rules import keyword_category
 from roadcast.functions.times import duration_minutes, parse_incident_time, time_text_fails
@@ -297,6 +298,42 @@ def latest_versions(typed: DataFrame) -> DataFrame:
     return g.select("incident_id", *[F.col(f"_v.{c}").alias(c) for c in TYPED_COLUMNS if c != "incident_id"], "n_rows")
 
 
+# What decides between versions of an incident, each greatest first and NULL lowest.
+VERSION_ORDER = ("end_time", "start_time", "road_inc", "direction", "description", "weather_raw")
+
+
+def newest_versions(incidents: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """One row per incident_id: the version with the greatest end time, then start time and texts, then the columns ``also``.
+
+    The other columns follow from these.  Versions combine map-side, so an incident
+    that is repeated very often costs no more than others.
+    """
+    order = [*VERSION_ORDER, *also]
+    rest = [name for name in incidents.columns if name not in ("incident_id", *order)]
+    newest = F.max_by(F.struct(*order, *rest), F.struct(*order)).alias("_v")
+    return incidents.groupBy("incident_id").agg(newest).select(*[F.col(name) if name == "incident_id" else F.col(f"_v.{name}") for name in incidents.columns])
+
+
+def secondary_incidents(history: DataFrame) -> DataFrame:
+    """Incidents that began while an earlier collision on the same road was still open.
+
+    history: one row per incident_id, enriched.  Roads are the same if their keys
+    are; incidents without both times in order, or without a road key, do not count.
+    Collisions are laid out over the hours they were open in, so an incident meets
+    only those of its road and hour, and a busy road is split by time.
+    """
+    timed = history.withColumn("road_key", road_key("road_inc")).where("end_time > start_time AND road_key <> ''")
+    hour = lambda moment: F.date_trunc("hour", moment)
+    hours_open = F.explode(F.sequence(hour("start_time"), hour("end_time"), F.expr("INTERVAL 1 HOUR"))).alias("_hour")
+    collisions = timed.where("incident_category = 'Collision'").select("road_key", hours_open, F.col("incident_id").alias("primary_id"), F.col("start_time").alias("_start"), F.col("end_time").alias("_end"))
+    begun = timed.select("incident_id", "road_key", "start_time", "incident_category", hour("start_time").alias("_hour"))
+    open_then = begun.join(collisions, ["road_key", "_hour"]).where("_start < start_time AND start_time < _end")
+    # Minutes since the collision began; the least, then the smallest id, is the primary one.
+    minutes = ((F.unix_seconds("start_time") - F.unix_seconds("_start")) / 60).cast("long").alias("minutes_after")
+    found = open_then.groupBy("incident_id", "road_key", "start_time", "incident_category").agg(F.min(F.struct(minutes, "primary_id")).alias("_p"), F.count("*").alias("open_collisions"))
+    return found.select("incident_id", "road_key", "start_time", "incident_category", "_p.primary_id", "_p.minutes_after", "open_collisions")
+
+
 def open_incidents_peak(raw: DataFrame) -> DataFrame:
     """Per county: incidents, the most that were open at once, when that was first so and for how many minutes in all.
 

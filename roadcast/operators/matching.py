@@ -53,6 +53,20 @@ def lies_at(corridor_key: str, road_key: str, min_len: int) -> Column:
     return (F.col("part") == F.substring(road_key, 1, min_len)) & (F.position(road_key, corridor_key) == F.col("at"))
 
 
+def unmonitored_roads(corridors: DataFrame, priors: DataFrame, min_len: int = MIN_ROAD_KEY_LENGTH) -> DataFrame:
+    """Roads with history whose key lies in no corridor's key, ranked by incidents, then key.
+
+    Priors with one key are one road; ``spellings`` holds their texts.  Keys shorter
+    than ``min_len``, which no corridor could match, are left out.
+    """
+    keyed = priors.withColumn("road_key", road_key("road")).where(F.length("road_key") >= min_len)
+    roads = keyed.groupBy("road_key").agg(F.sum("incident_count").alias("incidents"), F.array_sort(F.collect_list("road")).alias("spellings"))
+    parts = corridors.select(road_key("corridor").alias("_key")).distinct().select("_key", F.inline(key_parts("_key", min_len)))
+    unseen = roads.join(parts, lies_at("_key", "road_key", min_len), "left_anti")
+    # One row for each road name, so the ranking fits one task.
+    return unseen.withColumn("rank", F.row_number().over(Window.orderBy(F.col("incidents").desc(), "road_key")))
+
+
 def rank_matches(pairs: DataFrame, corridor_col: str = "corridor") -> DataFrame:
     """Number each corridor's candidate roads from 1, most specific first.
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from roadcast.functions.keys import road_key
 from roadcast.functions.numbers import rounded_mean_1dp
+from roadcast.functions.rules import keyword_category
 from roadcast.functions.scoring import FROST_LIMIT_C, PRECIP_LIMIT_MM, WIND_LIMIT_KMH, RiskRules, weather_code_points
 from roadcast.functions.times import parse_iso_utc
 from roadcast.operators import incidents as inc
@@ -26,6 +27,7 @@ from roadcast.operators.matching import best_road_match as _best_road_match
 from roadcast.operators.matching import containment_join as _containment_join
 from roadcast.operators.matching import rank_matches as _rank_matches
 from roadcast.operators.matching import road_keys
+from roadcast.operators.matching import unmonitored_roads as _unmonitored_roads
 from roadcast.operators.text_models import alert_prompts as _alert_prompts
 from roadcast.operators.text_models import prompt_column
 from roadcast.operators.text_models import classify_with_model, latest_reviews, train_category_model, training_pairs
@@ -513,3 +515,15 @@ def risk_score_backtest(spark: SparkSession, tables_dir: str, start: datetime =
 def incident_duration_forecast(spark: SparkSession, tables_dir: str, cutoff: datetime = datetime(2024, 7, 1, tzinfo=timezone.utc)) -> DataFrame:
     """Predicted duration of every incident from ``cutoff`` on, learned from earlier ones."""
     return forecast_durations(inputs.enriched_incidents(spark, tables_dir), cutoff)
+
+
+def secondary_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents that began while an earlier collision on their road was still open."""
+    described = inputs.typed_incidents(spark, tables_dir).where(F.col("description").isNotNull()).withColumnRenamed("weather", "weather_raw")
+    newest = inc.newest_versions(described)
+    return inc.secondary_incidents(newest.withColumn("incident_category", keyword_category("description")))
+
+
+def unmonitored_roads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Roads with incident history that no monitored corridor stands for, most incidents first."""
+    return _unmonitored_roads(inputs.corridors(spark, tables_dir), inputs.priors(spark, tables_dir))

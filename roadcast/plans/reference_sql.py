@@ -679,3 +679,31 @@ repaired AS (
 )
 SELECT landed_file, line_no, ts, corridor, lat, lon, temp_c, precip_mm, wind_kmh, weather_code FROM repaired
 WHERE corridor IS NOT NULL AND (weather_code IS NOT NULL OR coalesce(kind, 'NULL') = 'NULL')"""
+
+_NEWEST = """
+newest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY incident_id ORDER BY end_time DESC NULLS LAST, start_time DESC NULLS LAST,
+      road_inc DESC NULLS LAST, direction DESC NULLS LAST, description DESC NULLS LAST, weather_raw DESC NULLS LAST) AS rn
+    FROM enriched) WHERE rn = 1
+)"""
+
+SECONDARY_INCIDENTS_SQL = _with(_TYPED, _ENRICHED, _NEWEST) + """,
+timed AS (SELECT *, regexp_replace(upper(road_inc), '[^A-Z0-9]', '', 'g') AS road_key FROM newest WHERE end_time > start_time),
+pairs AS (
+  SELECT i.incident_id, i.road_key, i.start_time, i.incident_category, c.incident_id AS primary_id, c.start_time AS since,
+    count(*) OVER (PARTITION BY i.incident_id) AS open_collisions,
+    row_number() OVER (PARTITION BY i.incident_id ORDER BY c.start_time DESC, c.incident_id) AS rn
+  FROM timed i JOIN timed c ON c.road_key = i.road_key AND c.incident_category = 'Collision' AND c.start_time < i.start_time AND i.start_time < c.end_time
+  WHERE i.road_key <> ''
+)
+SELECT incident_id, road_key, start_time, incident_category, primary_id, date_diff('minute', since, start_time) AS minutes_after, open_collisions
+FROM pairs WHERE rn = 1"""
+
+UNMONITORED_ROADS_SQL = _with(_TYPED, _ENRICHED, _PRIORS) + """,
+roads AS (
+  SELECT regexp_replace(upper(road), '[^A-Z0-9]', '', 'g') AS road_key, CAST(sum(incident_count) AS BIGINT) AS incidents, list_sort(list(road)) AS spellings
+  FROM priors GROUP BY 1
+)
+SELECT road_key, incidents, spellings, CAST(row_number() OVER (ORDER BY incidents DESC, road_key) AS INTEGER) AS rank FROM roads
+WHERE length(road_key) >= 3 AND NOT EXISTS (SELECT 1 FROM corridors WHERE contains(regexp_replace(upper(corridor), '[^A-Z0-9]', '', 'g'), road_key))"""

@@ -122,12 +122,18 @@ class TableStore:
         if not spark.catalog.tableExists(name):
             columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in df.schema)
             spark.sql(f"CREATE TABLE {name} ({columns}) USING {self.format} PARTITIONED BY ({by}) LOCATION '{self.path(table)}/partitions'")
+        known = {row[0] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        new = ""
         for part in child_names(spark, folder):
             if part.startswith(f"{by}="):
                 value = unquote(part[len(by) + 1 :])
-                key = f"{by} = NULL" if value == NULL_PARTITION else f"{by} = '{value}'"
-                spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({key}) LOCATION '{folder}/{part}'")
-                spark.sql(f"ALTER TABLE {name} PARTITION ({key}) SET LOCATION '{folder}/{part}'")
+                key = f"PARTITION ({by} = NULL)" if value == NULL_PARTITION else f"PARTITION ({by} = '{value}')"
+                if part in known:
+                    spark.sql(f"ALTER TABLE {name} {key} SET LOCATION '{folder}/{part}'")
+                else:
+                    new += f" {key} LOCATION '{folder}/{part}'"
+        if new:
+            spark.sql(f"ALTER TABLE {name} ADD{new}")
         spark.catalog.refreshTable(name)
         return spark.table(name)
 
