@@ -184,10 +184,8 @@ def _nodes(table: pa.Table, common_before: int, continued: bool) -> dict[str, np
     for side, hashes in enumerate(rolling):
         out[f"node{side}"] = (hashes[end] ^ hashes[starts[left]]).view(np.int64)
         out[f"above{side}"] = (hashes[above] ^ hashes[starts[left]]).view(np.int64)
-    out["whole"] = pa.array(np.where(lengths[left] == depth, left, -1)).to_numpy()
-    whole = table["whole"].combine_chunks()
-    ends = out["whole"]
-    out["whole"] = whole.take(pa.array(np.maximum(ends, 0), mask=ends < 0))
+    # Where a conversation ends here, it is the interval's first row.
+    out["whole"] = table["whole"].combine_chunks().take(pa.array(left, mask=lengths[left] != depth))
     return out
 
 

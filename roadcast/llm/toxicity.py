@@ -3,8 +3,13 @@
 Every word of a text counts, and where a script has no spaces every pair of
 characters.  Prose shares most of its words whatever its tone, so a term's TF-IDF
 weight is scaled by how surely the labels depend on it; no term is left out.  How
-many documents hold each is counted over the whole corpus.  A text is compared
-with all examples, so the nearest ones are exact.
+many documents hold each is counted over the whole corpus.
+
+The nearest examples are exact, though a text is not compared with all of every
+example.  Similar examples form blocks, and the index knows each term's largest
+weight in each block.  Terms are added up in the order of what they can still
+contribute, until the rest cannot matter much; an example is compared in full only
+if its block's bound on the rest could lift it among the nearest.
 """
 
 from __future__ import annotations
@@ -28,7 +33,13 @@ BASE = 0x9E3779B97F4A7C15
 #: A term with this chi-squared value between presence and label has a quarter of its full weight.
 HALF_SURE = 20
 #: Terms that at least one example in so many holds are kept as full rows of weights.
-COMMON = 8
+COMMON = 16
+#: Blocks of similar examples.
+BLOCKS = 16
+#: Cosine that the terms which are not added up for every example may contribute at most.
+SLACK = 0.01
+#: Texts whose common terms are multiplied with all examples at a time.
+TEXTS_AT_ONCE = 256
 #: Votes that the share of toxic examples has beside those of the nearest ones: few or distant neighbours prove little.
 PRIOR_VOTES = 1.0
 
@@ -69,14 +80,12 @@ class Vocabulary:
 
 
 @dataclass
-class ExampleIndex:
+class Examples:
     """Distinct example vectors by term, with the labels of the examples that have each."""
 
     vocabulary: Vocabulary
     weights: np.ndarray  # of each term: IDF by how surely labels depend on it
-    common: np.ndarray  # each term's row in `full`, -1 for rarer terms
-    full: np.ndarray  # weights of common terms in all vectors
-    starts: np.ndarray  # where each rarer term's run in `holders` and `held` starts, and the last one's end
+    starts: np.ndarray  # where each term's run in `holders` and `held` starts, and the last one's end
     holders: np.ndarray  # vectors that hold the term
     held: np.ndarray  # its weights there
     examples: np.ndarray  # examples that have the vector
@@ -84,33 +93,106 @@ class ExampleIndex:
     named: np.ndarray  # smallest id among them
     prior: float
 
-    def cosines(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Cosine of a text with every example vector."""
-        weights = (1 + np.log(counts)) * self.weights[terms]
-        weights = (weights / max(np.sqrt((weights**2).sum()), 1e-30)).astype(np.float32)
-        rows = self.common[terms]
+    def vectors(self, rows: np.ndarray, terms: np.ndarray, counts: np.ndarray, texts: int) -> np.ndarray:
+        """Weights of the terms of some texts, whose squares add up to 1 for each text."""
+        values = (1 + np.log(counts)) * self.weights[terms]
+        return (values / np.maximum(np.sqrt(np.bincount(rows, values**2, texts)), 1e-30)[rows]).astype(np.float32)
+
+
+class BlockMaxIndex:
+    """Finds the nearest examples of texts; each task builds it from the broadcast examples."""
+
+    def __init__(self, examples: Examples):
+        self.of, self.size = examples, len(examples.examples)
+        holders_of = np.diff(examples.starts)
+        often = np.flatnonzero(holders_of * COMMON >= self.size)
+        self.common = np.full(len(holders_of), -1)
+        self.common[often] = np.arange(len(often))
+        terms = np.repeat(np.arange(len(holders_of)), holders_of)
+        among = self.common[terms] >= 0
+        self.full = np.zeros((len(often), self.size), np.float32)
+        self.full[self.common[terms[among]], examples.holders[among]] = examples.held[among]
+        # Rarer terms by term and by example.
+        terms, self.holders, self.held = terms[~among], examples.holders[~among], examples.held[~among]
+        self.starts = np.searchsorted(terms, np.arange(len(holders_of) + 1))
+        order = np.argsort(self.holders, kind="stable")
+        self.own_terms, self.own_held = terms[order], self.held[order]
+        self.own_starts = np.searchsorted(self.holders[order], np.arange(self.size + 1))
+        self.asked = np.zeros(len(holders_of), np.float32)
+
+        self.block = self._blocks()
+        cells, at = np.unique(terms * BLOCKS + self.block[self.holders], return_inverse=True)
+        most = np.zeros(len(cells), np.float32)
+        np.maximum.at(most, at, self.held)
+        self.most = np.zeros((len(holders_of), BLOCKS), np.float32)
+        self.most.ravel()[cells] = most
+        self.most_of_all = self.most.max(axis=1)
+
+    def _blocks(self) -> np.ndarray:
+        """Each example's block: that of the most similar of some examples spread over all."""
+        leaders = np.linspace(0, self.size - 1, BLOCKS).astype(np.int64)
+        likeness = self.full[:, leaders].T @ self.full
+        for row, leader in zip(likeness, leaders):
+            own = slice(self.own_starts[leader], self.own_starts[leader + 1])
+            row += self._added(np.zeros(own.stop - own.start, np.int64), self.own_terms[own], self.own_held[own], 1)[0]
+        return likeness.argmax(axis=0)
+
+    def _added(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, texts: int) -> np.ndarray:
+        """What some rarer terms contribute to the cosines of each text (row) with all examples."""
         sizes = self.starts[terms + 1] - self.starts[terms]
         places = spread(self.starts[terms], sizes)
-        rarer = np.bincount(self.holders[places], self.held[places] * np.repeat(weights, sizes), len(self.examples))
-        return rarer + weights[rows >= 0] @ self.full[rows[rows >= 0]]
-
-    def score(self, terms: np.ndarray, counts: np.ndarray, nearest: int) -> tuple[float, list]:
-        """Share of toxic votes among the nearest vectors, each weighing its squared cosine, and the ids that they are named by."""
-        if not len(terms) or not len(self.examples):
-            return self.prior, []
-        cosines = self.cosines(terms, counts)
-        least = np.partition(cosines, -nearest)[-nearest] if len(cosines) > nearest else 0
-        rows = np.flatnonzero((cosines >= least) & (cosines > 0))
-        rows = rows[np.lexsort((rows, -cosines[rows]))[:nearest]]
-        votes = cosines[rows] ** 2
-        share = self.toxic[rows] / self.examples[rows]
-        return float((votes @ share + PRIOR_VOTES * self.prior) / (votes.sum() + PRIOR_VOTES)), self.named[rows].tolist()
-
-
-def fit_examples(docs: DataFrame, labels: DataFrame, most_examples: int = 20_000, id_column: str = "doc_id", text_column: str = "text") -> ExampleIndex:
-    """Index of at most `most_examples` labelled rows (id, toxic 0 or 1), chosen by a hash of their ids.
-
-    The index holds all terms of its examples.  Labels without an id, a label or a
+        cells = np.repeat(rows * self.size, sizes) + self.holders[places]
+        return np.bincount(cells, self.held[places] * np.repeat(weights, sizes), texts * self.size).reshape(texts, self.size).astype(np.float32)
+
+    def nearest(self, texts: list[bytes], most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text the nearest examples, best first, and their cosines, which are above 0."""
+        rows, terms, counts = self.of.vocabulary.count(texts)
+        weights = self.of.vectors(rows, terms, counts, len(texts))
+        common = self.common[terms]
+        rarer = np.flatnonzero(common < 0)
+        # Rarer terms by text, those that can contribute most first, and what each and those after it can add.
+        reach = weights[rarer] * self.most_of_all[terms[rarer]]
+        order = np.lexsort((-reach, rows[rarer]))
+        rarer, sums = rarer[order], np.concatenate([[0], np.cumsum(reach[order], dtype=np.float64)])
+        ends = np.searchsorted(rows[rarer], np.arange(len(texts) + 1))
+        added = sums[ends[rows[rarer] + 1]] - sums[:-1] > SLACK
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            stop = min(start + TEXTS_AT_ONCE, len(texts))
+            asked = np.zeros((stop - start, len(self.full)), np.float32)
+            own = np.flatnonzero((rows >= start) & (rows < stop) & (common >= 0))
+            asked[rows[own] - start, common[own]] = weights[own]
+            some = slice(ends[start], ends[stop])
+            first = rarer[some][added[some]]
+            cosines = asked @ self.full + self._added(rows[first] - start, terms[first], weights[first], stop - start)
+            for text in range(start, stop):
+                left = rarer[ends[text] : ends[text + 1]][~added[ends[text] : ends[text + 1]]]
+                yield self._best(cosines[text - start], terms[left], weights[left], most)
+
+    def _best(self, cosines: np.ndarray, terms: np.ndarray, weights: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+        """The nearest examples, given the cosines without the contributions of some terms."""
+        least = np.partition(cosines, -most)[-most] if self.size > most else 0
+        bounds = weights @ self.most[terms]
+        # Sums of many small numbers in another order differ a little.
+        rows = np.flatnonzero(cosines >= least - 1e-5 - bounds.max(initial=0))
+        rows = rows[cosines[rows] + bounds[self.block[rows]] >= least - 1e-5]
+        self.asked[terms] = weights
+        own = zip(self.own_starts[rows].tolist(), self.own_starts[rows + 1].tolist())
+        found = cosines[rows] + np.array([self.own_held[a:b] @ self.asked.take(self.own_terms[a:b], mode="clip") for a, b in own], np.float32)
+        self.asked[terms] = 0
+        order = np.lexsort((rows, -found))[:most]
+        order = order[found[order] > 0]
+        return rows[order], found[order]
+
+    def score(self, rows: np.ndarray, cosines: np.ndarray) -> float:
+        """Share of toxic votes among the nearest examples, each weighing its squared cosine."""
+        votes, share = cosines**2, self.of.toxic[rows] / self.of.examples[rows]
+        return float((votes @ share + PRIOR_VOTES * self.of.prior) / (votes.sum() + PRIOR_VOTES))
+
+
+def fit_examples(docs: DataFrame, labels: DataFrame, most_examples: int = 20_000, id_column: str = "doc_id", text_column: str = "text") -> Examples:
+    """At most `most_examples` labelled rows (id, toxic 0 or 1), chosen by a hash of their ids.
+
+    All terms of the examples are kept.  Labels without an id, a label or a
     document are left out; without any example every text scores 0.
     """
     told = labels.select(F.col(id_column).alias("id"), F.col("toxic").cast("int").alias("toxic")).where("id IS NOT NULL AND toxic IN (0, 1)")
@@ -157,33 +239,24 @@ def fit_examples(docs: DataFrame, labels: DataFrame, most_examples: int = 20_000
 
     values = (1 + np.log(counts)) * weights[terms]
     values = (values / np.maximum(np.sqrt(np.bincount(rows, values**2, len(n))), 1e-30)[rows]).astype(np.float32)
-    holders = np.bincount(terms, minlength=size)
-    often = np.flatnonzero(holders * COMMON >= len(n))
-    common = np.full(size, -1)
-    common[often] = np.arange(len(often))
-    full = np.zeros((len(often), len(n)), np.float32)
-    among = common[terms] >= 0
-    full[common[terms[among]], rows[among]] = values[among]
-    terms, rows, values = terms[~among], rows[~among], values[~among]
     order = np.argsort(terms, kind="stable")
     starts = np.searchsorted(terms[order], np.arange(size + 1))
-    return ExampleIndex(vocabulary, weights, common, full, starts, rows[order].astype(np.int32), values[order], n, toxic, np.array(same["id"].to_pylist()), prior)
+    return Examples(vocabulary, weights, starts, rows[order].astype(np.int32), values[order], n, toxic, np.array(same["id"].to_pylist()), prior)
 
 
-def score_toxicity(docs: DataFrame, index: ExampleIndex, nearest: int = 25, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def score_toxicity(docs: DataFrame, examples: Examples, nearest: int = 25, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """id, score (0 to 1, higher: more likely toxic) and evidence (ids of the nearest examples) of every whole text.
 
     A text that shares no term with an example, as NULL and empty ones, scores as
     many as the examples' share of toxic ones.  Repeated rows give repeated results.
     """
-    held = docs.sparkSession.sparkContext.broadcast(index)
+    held = docs.sparkSession.sparkContext.broadcast(examples)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = held.value
+        index = BlockMaxIndex(own) if len(own.examples) else None
         for batch in in_pieces(batches, "text"):
-            rows, terms, counts = own.vocabulary.count(utf8(batch["text"]))
-            cuts = np.searchsorted(rows, np.arange(batch.num_rows + 1))
-            found = [own.score(terms[a:b], counts[a:b], nearest) for a, b in zip(cuts[:-1], cuts[1:])]
+            found = [(index.score(*near), own.named[near[0]].tolist()) for near in index.nearest(utf8(batch["text"]), nearest)] if index else [(own.prior, [])] * batch.num_rows
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array([share for share, _ in found], pa.float64()), pa.array([ids for _, ids in found], pa.list_(batch["id"].type))], ["id", "score", "evidence"])
 
     chosen = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))

@@ -153,9 +153,11 @@ def test_toxicity_learns_from_examples_and_finds_the_nearest(spark):
         own = {code: (1 + np.log(count)) * weight[code] for code, count in counts.items()}
         return {code: value / np.linalg.norm(list(own.values())) for code, value in own.items()}
 
-    asked = vector(texts[405])
-    cosines = [sum(value * asked.get(code, 0) for code, value in vector(text).items()) for text in texts[:400]]
-    assert np.allclose([cosines[at] for at in got[405]["evidence"]], sorted(cosines, reverse=True)[:25], atol=1e-5)
+    examples = [vector(text) for text in texts[:400]]
+    for text in range(0, 600, 15):
+        asked = vector(texts[text])
+        cosines = [sum(value * asked.get(code, 0) for code, value in example.items()) for example in examples]
+        assert np.allclose([cosines[at] for at in got[text]["evidence"]], sorted(cosines, reverse=True)[:25], atol=1e-5)
     none = toxicity.fit_examples(docs, labels.limit(0))
     assert {row["score"] for row in toxicity.score_toxicity(docs, none).collect()} == {0.0}
 
