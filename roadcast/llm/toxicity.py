@@ -39,7 +39,9 @@ BLOCKS = 16
 #: Cosine that the terms which are not added up for every example may contribute at most.
 SLACK = 0.01
 #: Texts whose common terms are multiplied with all examples at a time.
-TEXTS_AT_ONCE = 256
+TEXTS_AT_ONCE = 64
+#: Weights that are sorted into blocks at a time.
+TERMS_AT_ONCE = 500_000
 #: Votes that the share of toxic examples has beside those of the nearest ones: few or distant neighbours prove little.
 PRIOR_VOTES = 1.0
 
@@ -108,24 +110,24 @@ class BlockMaxIndex:
         often = np.flatnonzero(holders_of * COMMON >= self.size)
         self.common = np.full(len(holders_of), -1)
         self.common[often] = np.arange(len(often))
-        terms = np.repeat(np.arange(len(holders_of)), holders_of)
+        terms = np.repeat(np.arange(len(holders_of), dtype=np.int32), holders_of)
         among = self.common[terms] >= 0
         self.full = np.zeros((len(often), self.size), np.float32)
         self.full[self.common[terms[among]], examples.holders[among]] = examples.held[among]
         # Rarer terms by term and by example.
         terms, self.holders, self.held = terms[~among], examples.holders[~among], examples.held[~among]
-        self.starts = np.searchsorted(terms, np.arange(len(holders_of) + 1))
+        self.starts = np.searchsorted(terms, np.arange(len(holders_of) + 1, dtype=np.int32))
         order = np.argsort(self.holders, kind="stable")
         self.own_terms, self.own_held = terms[order], self.held[order]
-        self.own_starts = np.searchsorted(self.holders[order], np.arange(self.size + 1))
+        del order, among
+        self.own_starts = np.cumsum(np.bincount(self.holders + 1, minlength=self.size + 1))
         self.asked = np.zeros(len(holders_of), np.float32)
 
         self.block = self._blocks()
-        cells, at = np.unique(terms * BLOCKS + self.block[self.holders], return_inverse=True)
-        most = np.zeros(len(cells), np.float32)
-        np.maximum.at(most, at, self.held)
         self.most = np.zeros((len(holders_of), BLOCKS), np.float32)
-        self.most.ravel()[cells] = most
+        for start in range(0, len(terms), TERMS_AT_ONCE):
+            some = slice(start, start + TERMS_AT_ONCE)
+            np.maximum.at(self.most.ravel(), terms[some] * np.int64(BLOCKS) + self.block[self.holders[some]], self.held[some])
         self.most_of_all = self.most.max(axis=1)
 
     def _blocks(self) -> np.ndarray:
