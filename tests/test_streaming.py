@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from roadcast.operators.latest import latest_per_corridor
 from roadcast.operators.quality import precip_timeseries
 from roadcast.operators.risk import corridor_risk
+from roadcast.session import LISTING_TASKS
 from roadcast.sources.readings import READING_COLUMNS, parse_reading_lines
 from roadcast.sources.tables import TableStore
 from roadcast.streaming import state
@@ -225,3 +226,15 @@ def test_reading_a_view_costs_no_more_as_batches_pile_up(spark, scratch):
         assert {row["corridor"]: row["ts"] for row in view.collect()} == newest
         files.append(len({os.path.dirname(path) for path in view.inputFiles()}))
     assert max(files) <= 3 and files[8] == 1
+
+
+def test_many_landed_files_take_few_listing_tasks(spark, scratch):
+    n_files = LISTING_TASKS + 50
+    for n in range(n_files):
+        land(f"{scratch}/landing", [reading(f"2024-10-01T10:00:00.{n:06}")])
+    store = TableStore(f"t_{uuid.uuid4().hex[:8]}", f"{scratch}/tables")
+    query = drain(ingest_readings(spark, f"{scratch}/landing", store, f"{scratch}/chk"))
+    assert store.read(spark, "weather_live").count() == n_files
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup(str(query.runId)) for stage in tracker.getJobInfo(job).stageIds]
+    assert stages and max(stage.numTasks for stage in stages) <= LISTING_TASKS
