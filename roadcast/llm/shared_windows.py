@@ -54,6 +54,15 @@ def minimizers(hashes: np.ndarray, width: int) -> np.ndarray:
     return np.flatnonzero(_sliding(np.concatenate([edge, least, edge]), width, np.maximum) == hashes)
 
 
+def part_of(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """Which of `parts` near-equal parts each hash belongs to.
+
+    Minimizers have small hashes, so these are mixed again; as they are, most would
+    fall into the first few parts.
+    """
+    return (mix(hashes) >> np.uint64(32)).astype(np.int64) * parts >> 32
+
+
 def _compared(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each window: the smallest id that has its hash, and whether several ids have it."""
     order = np.lexsort((ids, hashes))
@@ -85,7 +94,7 @@ def shared_windows(docs: DataFrame, windows: Callable[[pa.RecordBatch], tuple[np
             least, several = _compared(hashes, ids)
             # The smallest id speaks for its hash; the others are known to share theirs.
             speaks = ids == least
-            part = np.where(speaks, (hashes >> np.uint64(32)).astype(np.int64) * parts >> 32, ids % parts)
+            part = np.where(speaks, part_of(hashes, parts), ids % parts)
             order = np.argsort(2 * part + ~speaks, kind="stable")
             cuts = np.flatnonzero(np.diff((2 * part + ~speaks)[order])) + 1
             out = [

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadcast.llm.shared_windows import BATCH_BYTES, minimizers
+from roadcast.llm.shared_windows import BATCH_BYTES, minimizers, part_of
 from roadcast.llm.texts import eight_bytes, in_pieces, mix, spread, utf8
 
 ANCHOR = 16
@@ -158,7 +158,7 @@ def _open_fragments(docs: DataFrame, length: int) -> DataFrame:
             columns = [np.concatenate(column).astype(kind) for column, kind in zip(zip(*found), names.values())]
             anchors, wholes, ids = columns[:3]
             gone, _ = _told_by_hash(anchors, wholes, ids)
-            key = 2 * np.where(gone, ids % parts, (anchors >> np.uint64(32)).astype(np.int64) * parts >> 32) + gone
+            key = 2 * np.where(gone, ids % parts, part_of(anchors, parts)) + gone
             order = np.argsort(key, kind="stable")
             out = []
             for own in np.split(order, np.flatnonzero(np.diff(key[order])) + 1):

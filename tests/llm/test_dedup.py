@@ -9,6 +9,7 @@ import xxhash
 
 from roadcast.llm.components import smallest_reachable
 from roadcast.llm.repeated_passages import remove_repeated_passages
+from roadcast.llm.shared_windows import minimizers, part_of
 from roadcast.llm.simhash import near_duplicates, near_links, simhash
 from roadcast.llm.suffix_dedup import remove_repeated_bytes
 
@@ -73,6 +74,12 @@ def test_repeated_bytes_equal_brute_force(spark):
         assert row["kept"] == bytes(byte for byte, out in zip(own, gone) if not out)
 
 
+def test_minimizers_fill_all_parts_alike():
+    hashes = np.random.default_rng(1).integers(0, 2**64, 400_000, np.uint64)
+    sizes = np.bincount(part_of(hashes[minimizers(hashes, 35)], 64), minlength=64)
+    assert sizes.max() < 1.3 * sizes.mean() and sizes.min() > 0.7 * sizes.mean()
+
+
 def test_rows_without_id_are_kept_whole(spark):
     text = "one two three four five six seven eight nine ten eleven twelve thirteen"
     docs = spark.createDataFrame([(1, text), (None, text), (None, text)], "doc_id long, text string")
