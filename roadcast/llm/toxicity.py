@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,8 +40,10 @@ BLOCKS = 16
 #: Cosine that the terms which are not added up for every example may contribute at most.
 SLACK = 0.01
 #: Texts whose common terms are multiplied with all examples at a time.
-TEXTS_AT_ONCE = 64
-#: Weights that are sorted into blocks at a time.
+TEXTS_AT_ONCE = 16
+#: Bytes of text whose terms are hashed at a time; hashing takes about 50 times as many.
+HASHED_AT_ONCE = 500_000
+#: Weights that are put in order at a time.
 TERMS_AT_ONCE = 500_000
 #: Votes that the share of toxic examples has beside those of the nearest ones: few or distant neighbours prove little.
 PRIOR_VOTES = 1.0
@@ -63,11 +66,25 @@ def term_codes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return mix((sums[ends] - sums[starts]) * inverse[starts]), rows
 
 
+def into_groups(keys: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order of some rows by key, and their places after the rows that each key's group has so far.
+
+    `ends`, where the next row of each key goes, moves on.  Taking rows in portions
+    sorts all of them by key without holding more than a portion twice.
+    """
+    order = np.argsort(keys, kind="stable")
+    at = np.flatnonzero(np.diff(keys[order], prepend=-1))
+    own, sizes = keys[order[at]], np.diff(np.append(at, len(keys)))
+    places = spread(ends[own], sizes)
+    ends[own] += sizes
+    return order, places
+
+
 class Vocabulary:
     """Terms in the order of their hashes."""
 
     def __init__(self, codes: np.ndarray):
-        self.codes = np.unique(codes.astype(np.uint64))
+        self.codes = np.unique(codes.astype(np.uint64, copy=False))
 
     def count(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text, term and number of occurrences, in that order, for the vocabulary's terms."""
@@ -110,26 +127,37 @@ class BlockMaxIndex:
         often = np.flatnonzero(holders_of * COMMON >= self.size)
         self.common = np.full(len(holders_of), -1)
         self.common[often] = np.arange(len(often))
-        terms = np.repeat(np.arange(len(holders_of), dtype=np.int32), holders_of)
-        among = self.common[terms] >= 0
         self.full = np.zeros((len(often), self.size), np.float32)
-        self.full[self.common[terms[among]], examples.holders[among]] = examples.held[among]
-        # Rarer terms by term and by example.
-        terms, self.holders, self.held = terms[~among], examples.holders[~among], examples.held[~among]
-        self.starts = np.searchsorted(terms, np.arange(len(holders_of) + 1, dtype=np.int32))
-        order = np.argsort(self.holders, kind="stable")
-        self.own_terms, self.own_held = terms[order], self.held[order]
-        del order, among
-        self.own_starts = np.cumsum(np.bincount(self.holders + 1, minlength=self.size + 1))
+        for row, term in enumerate(often):
+            own = slice(examples.starts[term], examples.starts[term + 1])
+            self.full[row, examples.holders[own]] = examples.held[own]
+        # Rarer terms by example; the examples have them by term.
+        sizes = np.zeros(self.size + 1, np.int64)
+        for _, holders, _ in self._rarer():
+            sizes[1:] += np.bincount(holders, minlength=self.size)
+        self.own_starts = np.cumsum(sizes)
+        self.own_terms, self.own_held = np.empty(self.own_starts[-1], np.int32), np.empty(self.own_starts[-1], np.float32)
+        ends = self.own_starts[:-1].copy()
+        for terms, holders, held in self._rarer():
+            order, places = into_groups(holders, ends)
+            self.own_terms[places], self.own_held[places] = terms[order], held[order]
         self.asked = np.zeros(len(holders_of), np.float32)
 
         self.block = self._blocks()
         self.most = np.zeros((len(holders_of), BLOCKS), np.float32)
-        for start in range(0, len(terms), TERMS_AT_ONCE):
-            some = slice(start, start + TERMS_AT_ONCE)
-            np.maximum.at(self.most.ravel(), terms[some] * np.int64(BLOCKS) + self.block[self.holders[some]], self.held[some])
+        for terms, holders, held in self._rarer():
+            np.maximum.at(self.most.ravel(), terms * BLOCKS + self.block[holders], held)
         self.most_of_all = self.most.max(axis=1)
 
+    def _rarer(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Terms that have no full row, in portions: term, example and weight."""
+        for start in range(0, len(self.of.holders), TERMS_AT_ONCE):
+            stop = min(start + TERMS_AT_ONCE, len(self.of.holders))
+            first, last = np.searchsorted(self.of.starts, [start, stop - 1], "right") - 1
+            terms = np.repeat(np.arange(first, last + 1), np.diff(np.clip(self.of.starts[first : last + 2], start, stop)))
+            rarer = self.common[terms] < 0
+            yield terms[rarer], self.of.holders[start:stop][rarer], self.of.held[start:stop][rarer]
+
     def _blocks(self) -> np.ndarray:
         """Each example's block: that of the most similar of some examples spread over all."""
         leaders = np.linspace(0, self.size - 1, BLOCKS).astype(np.int64)
@@ -141,10 +169,11 @@ class BlockMaxIndex:
 
     def _added(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, texts: int) -> np.ndarray:
         """What some rarer terms contribute to the cosines of each text (row) with all examples."""
-        sizes = self.starts[terms + 1] - self.starts[terms]
-        places = spread(self.starts[terms], sizes)
-        cells = np.repeat(rows * self.size, sizes) + self.holders[places]
-        return np.bincount(cells, self.held[places] * np.repeat(weights, sizes), texts * self.size).reshape(texts, self.size).astype(np.float32)
+        starts = self.of.starts[terms]
+        sizes = self.of.starts[terms + 1] - starts
+        places = spread(starts, sizes)
+        cells = np.repeat(rows * self.size, sizes) + self.of.holders[places]
+        return np.bincount(cells, self.of.held[places] * np.repeat(weights, sizes), texts * self.size).reshape(texts, self.size).astype(np.float32)
 
     def nearest(self, texts: list[bytes], most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each text the nearest examples, best first, and their cosines, which are above 0."""
@@ -203,7 +232,7 @@ def fit_examples(docs: DataFrame, labels: DataFrame, most_examples: int = 20_000
     kind = chosen.schema["id"].dataType.simpleString()
 
     def vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_pieces(batches, "text"):
+        for batch in in_pieces(batches, "text", HASHED_AT_ONCE):
             codes, rows = term_codes(utf8(batch["text"]))
             order = np.lexsort((codes, rows))
             codes, rows = codes[order], rows[order]
@@ -213,20 +242,34 @@ def fit_examples(docs: DataFrame, labels: DataFrame, most_examples: int = 20_000
             yield pa.RecordBatch.from_arrays([batch["id"], batch["toxic"], pa.ListArray.from_arrays(cuts, terms), pa.ListArray.from_arrays(cuts, counts)], ["id", "toxic", "terms", "counts"])
 
     examples = chosen.join(F.broadcast(sample), "id").mapInArrow(vectors, f"id {kind}, toxic int, terms array<long>, counts array<int>")
-    same = examples.groupBy("terms", "counts").agg(F.min("id").alias("id"), F.count("*").alias("n"), F.sum("toxic").alias("toxic")).toArrow().sort_by("id")
-    n, toxic = same["n"].to_numpy().astype(np.int64), same["toxic"].to_numpy().astype(np.int64)
+    same = examples.groupBy("terms", "counts").agg(F.min("id").alias("id"), F.count("*").alias("n"), F.sum("toxic").alias("toxic")).toArrow()
+    by_id = pc.sort_indices(same["id"]).to_numpy()
+    n, toxic = (same[name].to_numpy().astype(np.int64) for name in ("n", "toxic"))
     total, prior = int(n.sum()), float(toxic.sum() / max(1, n.sum()))
-    lists = same["terms"].combine_chunks()
-    codes = lists.flatten().to_numpy().view(np.uint64)
-    counts = same["counts"].combine_chunks().flatten().to_numpy()
-    rows = np.repeat(np.arange(len(n)), np.diff(lists.offsets.to_numpy()))
-    vocabulary = Vocabulary(codes)
+    number = np.empty(len(by_id), np.int32)  # of each vector, in the order of their ids
+    number[by_id] = np.arange(len(by_id))
+    named = np.array(same["id"].take(by_id).to_pylist())
+    batches = same.select(["terms", "counts"]).to_batches()
+    del same
+    vocabulary = Vocabulary(np.concatenate([np.zeros(0, np.uint64), *(np.unique(batch["terms"].flatten().to_numpy().view(np.uint64)) for batch in batches)]))
     size = len(vocabulary.codes)
-    terms = np.searchsorted(vocabulary.codes, codes)
+    holding, bad, sizes = np.zeros(size), np.zeros(size), np.zeros(size + 1, np.int64)
+    portions, first = [], 0
+    while batches:
+        # Each batch goes when its terms have become numbers, which take half the memory.
+        batch = batches.pop(0)
+        terms = np.searchsorted(vocabulary.codes, batch["terms"].flatten().to_numpy().view(np.uint64)).astype(np.int32)
+        rows = np.repeat(np.arange(batch.num_rows), batch["terms"].value_lengths().to_numpy())
+        vectors = slice(first, first := first + batch.num_rows)
+        holding += np.bincount(terms, n[vectors][rows], size)
+        bad += np.bincount(terms, toxic[vectors][rows], size)
+        sizes[1:] += np.bincount(terms, minlength=size)
+        portions.append((number[vectors], batch["terms"].value_lengths().to_numpy().copy(), terms, batch["counts"].flatten().to_numpy().copy()))
+        del batch
 
     def with_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, documents = np.zeros(size, np.int64), 0
-        for batch in in_pieces(batches, "text"):
+        for batch in in_pieces(batches, "text", HASHED_AT_ONCE):
             held += np.bincount(vocabulary.count(utf8(batch["text"]))[1], minlength=size)
             documents += batch.num_rows
         some = np.flatnonzero(held)
@@ -235,15 +278,19 @@ def fit_examples(docs: DataFrame, labels: DataFrame, most_examples: int = 20_000
     found = chosen.mapInArrow(with_terms, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
     frequency = np.zeros(size + 1, np.int64)  # the last is the number of documents
     frequency[found["term"].to_numpy()] = found["n"].to_numpy()
-    holding, bad = np.bincount(terms, n[rows], size), np.bincount(terms, toxic[rows], size)
     chi_squared = (bad - holding * prior) ** 2 / np.maximum(holding * prior * (1 - prior), 1e-9) * total / np.maximum(total - holding, 1)
     weights = (np.log((1 + frequency[-1]) / (1 + frequency[:-1])) + 1) * (chi_squared / (chi_squared + HALF_SURE)) ** 2
 
-    values = (1 + np.log(counts)) * weights[terms]
-    values = (values / np.maximum(np.sqrt(np.bincount(rows, values**2, len(n))), 1e-30)[rows]).astype(np.float32)
-    order = np.argsort(terms, kind="stable")
-    starts = np.searchsorted(terms[order], np.arange(size + 1))
-    return Examples(vocabulary, weights, starts, rows[order].astype(np.int32), values[order], n, toxic, np.array(same["id"].to_pylist()), prior)
+    starts = np.cumsum(sizes)
+    holders, held, ends = np.empty(starts[-1], np.int32), np.empty(starts[-1], np.float32), starts[:-1].copy()
+    while portions:
+        vectors, lengths, terms, counts = portions.pop()
+        rows = np.repeat(np.arange(len(lengths)), lengths)
+        values = (1 + np.log(counts)) * weights[terms]
+        values = (values / np.maximum(np.sqrt(np.bincount(rows, values**2, len(lengths))), 1e-30)[rows]).astype(np.float32)
+        order, places = into_groups(terms, ends)
+        holders[places], held[places] = vectors[rows[order]], values[order]
+    return Examples(vocabulary, weights, starts, holders, held, n[by_id], toxic[by_id], named, prior)
 
 
 def score_toxicity(docs: DataFrame, examples: Examples, nearest: int = 25, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -252,12 +299,15 @@ def score_toxicity(docs: DataFrame, examples: Examples, nearest: int = 25, id_co
     A text that shares no term with an example, as NULL and empty ones, scores as
     many as the examples' share of toxic ones.  Repeated rows give repeated results.
     """
-    held = docs.sparkSession.sparkContext.broadcast(examples)
+    # What a task adds to the list stays with its Python process, so each process builds the index once.
+    held = docs.sparkSession.sparkContext.broadcast([examples])
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = held.value
-        index = BlockMaxIndex(own) if len(own.examples) else None
-        for batch in in_pieces(batches, "text"):
+        own = held.value[0]
+        if len(held.value) == 1:
+            held.value.append(BlockMaxIndex(own) if len(own.examples) else None)
+        index = held.value[1]
+        for batch in in_pieces(batches, "text", HASHED_AT_ONCE):
             found = [(index.score(*near), own.named[near[0]].tolist()) for near in index.nearest(utf8(batch["text"]), nearest)] if index else [(own.prior, [])] * batch.num_rows
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array([share for share, _ in found], pa.float64()), pa.array([ids for _, ids in found], pa.list_(batch["id"].type))], ["id", "score", "evidence"])
 

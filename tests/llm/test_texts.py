@@ -3,6 +3,7 @@
 import io
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -195,3 +196,24 @@ def test_fingerprints_tell_edited_texts_from_others(spark):
     marks = [got[at]["mark"] for at in range(200)]
     assert min(likeness(marks, [got[at]["edited_mark"] for at in range(200)])) > max(likeness(marks, marks[1:] + marks[:1]))
     assert got[200]["mark"] == got[201]["mark"] == got[202]["mark"] and list(likeness([got[200]["mark"]], [got[201]["mark"]])) == [1.0]
+
+
+def test_fitting_examples_holds_few_copies_of_their_terms(spark):
+    draw = random.Random(4)
+    words = [f"w{at}" for at in range(3000)]
+    docs = spark.createDataFrame([(at, " ".join(draw.sample(words, 400))) for at in range(800)], "doc_id long, text string").repartition(4)
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "50")
+    tracemalloc.start()
+    try:
+        examples = toxicity.fit_examples(docs, docs.selectExpr("doc_id", "doc_id % 3 div 2 AS toxic"))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+        spark.conf.set(key, before)
+    assert len(examples.holders) == 800 * 400 and most < 30 * len(examples.holders)
+    for term in (0, 1500, 2999):
+        own = slice(examples.starts[term], examples.starts[term + 1])
+        assert len(set(examples.holders[own])) == len(examples.holders[own]) > 0
+    assert np.allclose(np.bincount(examples.holders, examples.held**2), 1, atol=1e-4)
