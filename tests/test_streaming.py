@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from roadcast.operators.latest import latest_per_corridor
 from roadcast.operators.quality import precip_timeseries
 from roadcast.operators.risk import corridor_risk
-from roadcast.session import LISTING_TASKS
+from roadcast.session import LISTING_TASKS, configure_session
+from roadcast.sources.landing import read_landing
 from roadcast.sources.readings import READING_COLUMNS, parse_reading_lines
 from roadcast.sources.tables import TableStore
 from roadcast.streaming import state
@@ -238,3 +239,11 @@ def test_many_landed_files_take_few_listing_tasks(spark, scratch):
     tracker = spark.sparkContext.statusTracker()
     stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup(str(query.runId)) for stage in tracker.getJobInfo(job).stageIds]
     assert stages and max(stage.numTasks for stage in stages) <= LISTING_TASKS
+
+
+def test_a_task_reads_many_landed_files(spark, scratch):
+    for n in range(600):
+        land(f"{scratch}/landing", [reading(f"2024-10-01T10:00:00.{n:06}")])
+    configure_session(spark)
+    landed = read_landing(spark, f"{scratch}/landing")
+    assert landed.count() == 600 and landed.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism + 1
