@@ -25,6 +25,9 @@ from roadcast.llm.shared_windows import BATCH_BYTES, minimizers, part_of
 from roadcast.llm.texts import eight_bytes, in_pieces, mix, spread, utf8
 
 ANCHOR = 16
+#: Bytes of an anchor's hash that are sent, the lowest ones, as anchors have small hashes.  Two
+#: anchors that agree in these only cost a comparison of text; equal fragments have another hash too.
+ANCHOR_HASH_BYTES = 6
 #: Suffixes that a task sorts at a time, if no single anchor has more.
 SORTED_AT_ONCE = 200_000
 #: Bytes of text that a task hashes at a time, if no single text has more.
@@ -129,8 +132,13 @@ def _planes(numbers: np.ndarray) -> bytes:
     return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
 
 
-def _from_planes(data: bytes, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+def _from_planes(data: bytes, kind: type, planes: int | None = None) -> np.ndarray:
+    """The numbers, of which only the first `planes` bytes may have been kept."""
+    size = np.dtype(kind).itemsize
+    kept = np.frombuffer(data, np.uint8).reshape(planes or size, -1)
+    out = np.zeros((kept.shape[1], size), np.uint8)
+    out[:, : len(kept)] = kept.T
+    return out.view(kind).ravel()
 
 
 def _open_fragments(docs: DataFrame, length: int) -> DataFrame:
@@ -162,7 +170,7 @@ def _open_fragments(docs: DataFrame, length: int) -> DataFrame:
             order = np.argsort(key, kind="stable")
             out = []
             for own in np.split(order, np.flatnonzero(np.diff(key[order])) + 1):
-                hashes = [b"", b""] if gone[own[0]] else [anchors[own].tobytes(), wholes[own].tobytes()]
+                hashes = [b"", b""] if gone[own[0]] else [_planes(anchors[own])[: ANCHOR_HASH_BYTES * len(own)], wholes[own].tobytes()]
                 out.append((int(key[own[0]] // 2), *hashes, *(_planes(column[own]) for column in columns[2:])))
             yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*out), [pa.int32(), *[pa.binary()] * 6])], ["part", *names])
 
@@ -170,8 +178,9 @@ def _open_fragments(docs: DataFrame, length: int) -> DataFrame:
         rows = group.to_pylist()
 
         def joined(rows: list[dict]) -> dict[str, np.ndarray]:
-            hashes = {name: np.frombuffer(b"".join(row[name] for row in rows), names[name]) for name in ("anchors", "wholes")}
-            return hashes | {name: np.concatenate([np.zeros(0, kind), *(_from_planes(row[name], kind) for row in rows)]) for name, kind in names.items() if name not in hashes}
+            wholes = np.frombuffer(b"".join(row["wholes"] for row in rows), np.uint64)
+            sent = {name: ANCHOR_HASH_BYTES if name == "anchors" else None for name in names if name != "wholes"}
+            return {"wholes": wholes} | {name: np.concatenate([np.zeros(0, names[name]), *(_from_planes(row[name], names[name], planes) for row in rows)]) for name, planes in sent.items()}
 
         told, rest = joined([row for row in rows if not row["anchors"]]), joined([row for row in rows if row["anchors"]])
         gone, open_ = _told_by_hash(rest["anchors"], rest["wholes"], rest["ids"])

@@ -7,11 +7,13 @@ import numpy as np
 import pytest
 import xxhash
 
+from roadcast.llm import suffix_dedup
 from roadcast.llm.components import smallest_reachable
 from roadcast.llm.repeated_passages import remove_repeated_passages
 from roadcast.llm.shared_windows import minimizers, part_of
 from roadcast.llm.simhash import near_duplicates, near_links, simhash
 from roadcast.llm.suffix_dedup import remove_repeated_bytes
+from roadcast.session import ship_package
 
 SCHEMA = "doc_id long, text string, id string, kept int, simhash int, removed string"
 
@@ -74,6 +76,16 @@ def test_repeated_bytes_equal_brute_force(spark):
         assert row["kept"] == bytes(byte for byte, out in zip(own, gone) if not out)
 
 
+def test_anchors_that_are_taken_for_each_other_change_nothing(spark, monkeypatch):
+    ship_package()
+    docs = frame(spark, made_up_texts())
+    found = lambda: sorted(map(str, remove_repeated_bytes(docs, length=26).collect()))
+    want = found()
+    # With one byte of their hashes most anchors meet others.
+    monkeypatch.setattr(suffix_dedup, "ANCHOR_HASH_BYTES", 1)
+    assert found() == want
+
+
 def test_minimizers_fill_all_parts_alike():
     hashes = np.random.default_rng(1).integers(0, 2**64, 400_000, np.uint64)
     sizes = np.bincount(part_of(hashes[minimizers(hashes, 35)], 64), minlength=64)
