@@ -299,15 +299,14 @@ def score_toxicity(docs: DataFrame, examples: Examples, nearest: int = 25, id_co
     A text that shares no term with an example, as NULL and empty ones, scores as
     many as the examples' share of toxic ones.  Repeated rows give repeated results.
     """
-    # What a task adds to the list stays with its Python process, so each process builds the index once.
-    held = docs.sparkSession.sparkContext.broadcast([examples])
+    held = docs.sparkSession.sparkContext.broadcast(examples)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = held.value[0]
-        if len(held.value) == 1:
-            held.value.append(BlockMaxIndex(own) if len(own.examples) else None)
-        index = held.value[1]
+        own, index = held.value, None
         for batch in in_pieces(batches, "text", HASHED_AT_ONCE):
+            # The index goes with its task: Spark keeps idle Python processes, which would hold theirs beside those at work.
+            if index is None and len(own.examples):
+                index = BlockMaxIndex(own)
             found = [(index.score(*near), own.named[near[0]].tolist()) for near in index.nearest(utf8(batch["text"]), nearest)] if index else [(own.prior, [])] * batch.num_rows
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array([share for share, _ in found], pa.float64()), pa.array([ids for _, ids in found], pa.list_(batch["id"].type))], ["id", "score", "evidence"])
 

@@ -58,6 +58,20 @@ def test_whole_run_encodes_what_is_left(spark, folder):
     assert all(row["text"] == originals[row["doc_id"]] for row in rows if row["doc_id"] and row["doc_id"] < 300)
 
 
+def test_dropping_documents_does_not_shuffle_texts(spark, folder):
+    docs = corpus_table(spark, folder, "documents")
+    # Spark cannot tell how many rows come from an RDD.
+    dropped = spark.createDataFrame(spark.sparkContext.parallelize([(101,), (101,), (300,)]), "doc_id long")
+    left = corpus_pipeline.without(docs, dropped)
+    assert left.count() == docs.count() - 2
+    assert "hashpartitioning" not in left._jdf.queryExecution().executedPlan().toString()
+
+
+def test_encoding_takes_one_python_process_for_a_task(spark, folder):
+    encoded = corpus_pipeline.encode(spark, corpus_table(spark, folder, "documents"), folder)
+    assert encoded._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+
+
 def test_empty_tables(spark, scratch):
     for name, columns in {"documents": SCHEMA, "labels": "doc_id long, quality int, toxic int", "benchmark": "item_id long, text string"}.items():
         spark.createDataFrame([], columns).write.parquet(f"{scratch}/{name}.parquet")
