@@ -39,8 +39,10 @@ COMMON = 16
 BLOCKS = 16
 #: Cosine that the terms which are not added up for every example may contribute at most.
 SLACK = 0.01
-#: Texts whose common terms are multiplied with all examples at a time.
-TEXTS_AT_ONCE = 16
+#: Texts whose common terms are multiplied with all examples at a time; more of them read the examples' weights less often.
+TEXTS_AT_ONCE = 64
+#: Values in a group, of which only the largest is looked at first when searching for the largest of all.
+GROUP = 64
 #: Bytes of text whose terms are hashed at a time; hashing takes about 50 times as many.
 HASHED_AT_ONCE = 500_000
 #: Weights that are put in order at a time.
@@ -49,21 +51,27 @@ TERMS_AT_ONCE = 500_000
 PRIOR_VOTES = 1.0
 
 
+def powers(base: int, size: int) -> np.ndarray:
+    """`base` to the powers 1 to `size`, as products of far and near ones: those do not wait for each other."""
+    near = np.cumprod(np.full(1024, base, np.uint64))
+    far = np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(size // 1024, near[-1])]))
+    return np.multiply.outer(far, near).ravel()[:size]
+
+
 def term_codes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Every term occurrence of some texts: its hash and its text's number."""
     data = np.frombuffer(b" ".join([*texts, b"  "]).lower(), np.uint8)
     cuts = np.cumsum([0, *(len(text) + 1 for text in texts)])
     edges = np.flatnonzero(np.diff(IN_WORD[data], prepend=False))
-    first_two = data[:-1].astype(np.uint16) << 8 | data[1:]
-    alone = np.flatnonzero(np.any([(first_two >= low) & (first_two <= high) for low, high in UNSPACED], axis=0))
+    alone = np.flatnonzero(data >= UNSPACED[0][0] >> 8)
+    first_two = data[alone].astype(np.uint16) << 8 | data[alone + 1]
+    alone = alone[np.any([(first_two >= low) & (first_two <= high) for low, high in UNSPACED], axis=0)]
     starts = np.concatenate([edges[::2], alone])
-    rows = np.searchsorted(cuts, starts, "right") - 1
+    rows = np.concatenate([np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(some, cuts))) for some in (edges[::2], alone)])
     ends = np.concatenate([edges[1::2], np.minimum(alone + 6, cuts[rows[len(edges) // 2 :] + 1] - 1)])
-    powers = np.cumprod(np.full(len(data), BASE, np.uint64))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_CODES[data] * powers)])
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_CODES[data] * powers(BASE, len(data)))])
     # Dividing by the power at its start makes a term's hash the same at every place.
-    inverse = np.cumprod(np.full(len(data), pow(BASE, -1, 1 << 64), np.uint64))
-    return mix((sums[ends] - sums[starts]) * inverse[starts]), rows
+    return mix((sums[ends] - sums[starts]) * powers(pow(BASE, -1, 1 << 64), len(data))[starts]), rows
 
 
 def into_groups(keys: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -72,7 +80,8 @@ def into_groups(keys: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
     `ends`, where the next row of each key goes, moves on.  Taking rows in portions
     sorts all of them by key without holding more than a portion twice.
     """
-    order = np.argsort(keys, kind="stable")
+    # Short keys are put in order several times as fast.
+    order = np.argsort(keys.astype(np.uint16) if len(ends) <= 1 << 16 else keys, kind="stable")
     at = np.flatnonzero(np.diff(keys[order], prepend=-1))
     own, sizes = keys[order[at]], np.diff(np.append(at, len(keys)))
     places = spread(ends[own], sizes)
@@ -80,6 +89,18 @@ def into_groups(keys: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
     return order, places
 
 
+def largest(values: np.ndarray, nth: int) -> float:
+    """The `nth` largest value.
+
+    At least `nth` values reach the `nth` largest of the groups' maxima, so only those that do are put in order.
+    """
+    whole = len(values) // GROUP * GROUP
+    if whole >= nth * GROUP:
+        tops = values[:whole].reshape(GROUP, -1).max(axis=0)
+        values = values[values >= np.partition(tops, -nth)[-nth]]
+    return np.partition(values, -nth)[-nth]
+
+
 class Vocabulary:
     """Terms in the order of their hashes."""
 
@@ -164,16 +185,17 @@ class BlockMaxIndex:
         likeness = self.full[:, leaders].T @ self.full
         for row, leader in zip(likeness, leaders):
             own = slice(self.own_starts[leader], self.own_starts[leader + 1])
-            row += self._added(np.zeros(own.stop - own.start, np.int64), self.own_terms[own], self.own_held[own], 1)[0]
+            row += self._added(self.own_terms[own], self.own_held[own])
         return likeness.argmax(axis=0)
 
-    def _added(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, texts: int) -> np.ndarray:
-        """What some rarer terms contribute to the cosines of each text (row) with all examples."""
-        starts = self.of.starts[terms]
-        sizes = self.of.starts[terms + 1] - starts
-        places = spread(starts, sizes)
-        cells = np.repeat(rows * self.size, sizes) + self.of.holders[places]
-        return np.bincount(cells, self.of.held[places] * np.repeat(weights, sizes), texts * self.size).reshape(texts, self.size).astype(np.float32)
+    def _added(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """What some rarer terms contribute to a text's cosines with all examples."""
+        if not len(terms):
+            return np.zeros(self.size, np.float32)
+        starts, ends = self.of.starts[terms], self.of.starts[terms + 1]
+        runs = [slice(*run) for run in zip(starts.tolist(), ends.tolist())]
+        shares = np.concatenate([self.of.held[run] for run in runs]) * np.repeat(weights, ends - starts)
+        return np.bincount(np.concatenate([self.of.holders[run] for run in runs]), shares, self.size).astype(np.float32)
 
     def nearest(self, texts: list[bytes], most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each text the nearest examples, best first, and their cosines, which are above 0."""
@@ -192,16 +214,14 @@ class BlockMaxIndex:
             asked = np.zeros((stop - start, len(self.full)), np.float32)
             own = np.flatnonzero((rows >= start) & (rows < stop) & (common >= 0))
             asked[rows[own] - start, common[own]] = weights[own]
-            some = slice(ends[start], ends[stop])
-            first = rarer[some][added[some]]
-            cosines = asked @ self.full + self._added(rows[first] - start, terms[first], weights[first], stop - start)
-            for text in range(start, stop):
-                left = rarer[ends[text] : ends[text + 1]][~added[ends[text] : ends[text + 1]]]
-                yield self._best(cosines[text - start], terms[left], weights[left], most)
+            for text, cosines in zip(range(start, stop), asked @ self.full):
+                own, first = rarer[ends[text] : ends[text + 1]], added[ends[text] : ends[text + 1]]
+                cosines += self._added(terms[own[first]], weights[own[first]])
+                yield self._best(cosines, terms[own[~first]], weights[own[~first]], most)
 
     def _best(self, cosines: np.ndarray, terms: np.ndarray, weights: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
         """The nearest examples, given the cosines without the contributions of some terms."""
-        least = np.partition(cosines, -most)[-most] if self.size > most else 0
+        least = largest(cosines, most) if self.size > most else 0
         bounds = weights @ self.most[terms]
         # Sums of many small numbers in another order differ a little.
         rows = np.flatnonzero(cosines >= least - 1e-5 - bounds.max(initial=0))

@@ -163,6 +163,13 @@ def test_toxicity_learns_from_examples_and_finds_the_nearest(spark):
     assert {row["score"] for row in toxicity.score_toxicity(docs, none).collect()} == {0.0}
 
 
+def test_largest_values_are_found_by_groups():
+    rng = np.random.default_rng(3)
+    for size in (25, 26, 1599, 1600, 1601, 20_000):
+        for values in (rng.random(size), rng.integers(0, 3, size), np.zeros(size), np.arange(size)):
+            assert toxicity.largest(values, 25) == np.sort(values)[-25]
+
+
 def test_toxic_texts_are_found_by_words_that_clean_ones_hold_at_times(spark):
     draw = random.Random(5)
     words = ["".join(draw.choices("abcdefgh", k=4)) for _ in range(300)]
